@@ -1,0 +1,24 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension is shipped to every executor.  A courier or
+# restaurant row is well under 200 bytes, so this stays far below executor memory.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast for a checked-small side; otherwise leave the join to a shuffle.
+
+    Beyond the bound the planner keeps a sort-merge join, and AQE may still turn
+    it into a broadcast from the real shuffle statistics or split skewed keys.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
