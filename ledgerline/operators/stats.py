@@ -74,8 +74,10 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
     prev = F.coalesce(F.col("__prev"), F.col("__prev_day_last"))
     is_start = prev.isNull() | (F.col(ts) > prev + gap)
     rows = rows.withColumn("__start_ts", F.when(is_start, F.col(ts)))
+    # a range frame takes in rows with the same time, so tied rows always see a
+    # start among them whatever order the sort gives ties
     rows = rows.withColumn("__in_day", F.max("__start_ts").over(
-        day_w.rowsBetween(Window.unboundedPreceding, 0)))
+        day_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     # the latest session start of each day, carried forward to later days
     starts = rows.groupBy(key, "__day").agg(F.max("__start_ts").alias("__day_start"))
     starts = starts.withColumn("__carry", F.max("__day_start").over(

@@ -84,14 +84,11 @@ def approx_top_couriers(spark: SparkSession, root: str, share: float = 0.01) ->
     partial count per courier it saw, so even the hottest courier costs a few
     bytes of shuffle.  The counts are exact, well inside the allowed error.
     """
-    log = TB.read_table(spark, root, TB.DELIVERY_LOG)
+    log = TB.read_log(spark, root, TB.DELIVERY_LOG)
     valid = P.parse_deliveries(log).where("valid").select("courier_id")
     counts = valid.groupBy("courier_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = F.sum("rows_estimate").over(Window.partitionBy(F.lit(0)))
-    # one row per courier: the total over them is a window over a small table
-    return (counts.withColumn("__n", total)
-            .where(F.col("rows_estimate") >= F.col("__n") * F.lit(share))
-            .select("courier_id", "rows_estimate"))
+    n = valid.count()
+    return counts.where(F.col("rows_estimate") >= F.lit(n * share))
 
 
 def courier_shift_sessions(spark: SparkSession, root: str, gap_minutes: int = 90) -> DataFrame:

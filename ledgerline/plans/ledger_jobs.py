@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -40,9 +41,13 @@ def publish_ledger(spark: SparkSession, ledger: DataFrame, table: str,
                    warehouse: Warehouse | None = None) -> tuple[Warehouse, int]:
     """Check the ledger's constraints; replace the whole table only when it is clean."""
     wh = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
-    broken = Q.violating_row_count(ledger, M.LEDGER_CONSTRAINTS)
-    if broken == 0:
-        wh.commit({table: ledger})
+    kept = ledger.persist(StorageLevel.MEMORY_AND_DISK)  # checked, then written: computed once
+    try:
+        broken = Q.violating_row_count(kept, M.LEDGER_CONSTRAINTS)
+        if broken == 0:
+            wh.commit({table: kept})
+    finally:
+        kept.unpersist()
     return wh, broken
 
 
@@ -118,16 +123,22 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
         TB.read_table(spark, root, TB.ORDER_LINES),
         TB.read_table(spark, root, TB.TIME_POINTS))
     ledger = lifetime_ledger(spark, root)
-    s_bad = Q.violating_row_count(settlement, M.SETTLEMENT_CONSTRAINTS)
-    l_bad = Q.violating_row_count(ledger, M.LEDGER_CONSTRAINTS)
-    written = s_bad == 0 and l_bad == 0
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    if written:
-        wh.commit({SETTLEMENT_TABLE: settlement, LIFETIME_LEDGER_TABLE: ledger})
-        s_rows = wh.read(SETTLEMENT_TABLE).count()
-        l_rows = wh.read(LIFETIME_LEDGER_TABLE).count()
-    else:
-        s_rows, l_rows = settlement.count(), ledger.count()
+    settlement = settlement.persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = ledger.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        s_bad = Q.violating_row_count(settlement, M.SETTLEMENT_CONSTRAINTS)
+        l_bad = Q.violating_row_count(ledger, M.LEDGER_CONSTRAINTS)
+        written = s_bad == 0 and l_bad == 0
+        wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+        if written:
+            wh.commit({SETTLEMENT_TABLE: settlement, LIFETIME_LEDGER_TABLE: ledger})
+            s_rows = wh.read(SETTLEMENT_TABLE).count()
+            l_rows = wh.read(LIFETIME_LEDGER_TABLE).count()
+        else:
+            s_rows, l_rows = settlement.count(), ledger.count()
+    finally:
+        settlement.unpersist()
+        ledger.unpersist()
     return spark.createDataFrame(
         [("restaurant_settlement", s_rows, s_bad, written),
          ("courier_ledger_lifetime", l_rows, l_bad, written)],

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +77,12 @@ class DeliveryLoad:
     waiting_rows: int
     checkpoint: int
     start: int
+    parsed: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted parse of the batch once its outputs are written."""
+        if self.parsed is not None:
+            self.parsed.unpersist()
 
 
 def _max_id(rows: DataFrame) -> int | None:
@@ -108,19 +115,27 @@ def load_couriers(raw: DataFrame, dimension: DataFrame, last_loaded_id: int) ->
 
 
 def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
-                    last_loaded_id: int) -> DeliveryLoad:
+                    last_loaded_id: int, persist: bool = False) -> DeliveryLoad:
     """Upsert delivery facts from raw rows above the checkpoint, up to the blocker.
 
     The blocker is the first readable row naming an unknown courier; it and all
     later rows wait.  Earlier unreadable or invalid rows are quarantined.  Per
     delivery the largest-id accepted row gives every value; an existing fact keeps
     its surrogate id.  The checkpoint is the largest id below the blocker.
+
+    With ``persist`` the typed batch is kept (memory, spilling to disk) so that
+    facts and quarantine, written as separate tables, parse the log only once;
+    only a bad row keeps its payload text.  Call ``release()`` after writing.
     """
     batch = raw.where(F.col("id") > F.lit(last_loaded_id))
     blocker = gate.find_blocker(P.readable_courier_keys(batch).where("readable"),
                                 couriers, "courier_id")
     passed = gate.before(batch, blocker)
     parsed = P.parse_deliveries(passed, keep_text=True)
+    parsed = parsed.withColumn("object_value",
+                               F.when(~F.col("valid"), F.col("object_value")))
+    if persist:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where("valid")
     value_cols = [c for c in P.FACT_FIELDS if c != "delivery_id"]
     latest = merge.latest_by_key(accepted, "delivery_id", "id", value_cols)
@@ -136,7 +151,8 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
                       F.count_if(F.col("id") >= blocker.id).alias("waiting")).first()
         top, waiting = r["top"], int(r["waiting"])
     return DeliveryLoad(new_facts, batch_facts, quarantine, blocker, waiting,
-                        last_loaded_id if top is None else int(top), last_loaded_id)
+                        last_loaded_id if top is None else int(top), last_loaded_id,
+                        parsed if persist else None)
 
 
 # -- loads over a folder of input tables ---------------------------------------
@@ -146,7 +162,7 @@ def courier_load_from(spark: SparkSession, root: str,
     settings = TB.read_table(spark, root, TB.WORKFLOW_SETTINGS)
     start = C.read_checkpoint(settings, C.COURIERS_WORKFLOW)
     dim = dimension if dimension is not None else empty(spark, COURIER_DIM_SCHEMA)
-    return load_couriers(TB.read_table(spark, root, TB.COURIER_LOG), dim, start)
+    return load_couriers(TB.read_log(spark, root, TB.COURIER_LOG), dim, start)
 
 
 def delivery_load_from(spark: SparkSession, root: str, couriers: DataFrame | None = None,
@@ -156,7 +172,7 @@ def delivery_load_from(spark: SparkSession, root: str, couriers: DataFrame | Non
     if couriers is None:
         couriers = courier_load_from(spark, root).dimension
     fct = facts if facts is not None else empty(spark, FACT_SCHEMA)
-    return load_deliveries(TB.read_table(spark, root, TB.DELIVERY_LOG), couriers, fct, start)
+    return load_deliveries(TB.read_log(spark, root, TB.DELIVERY_LOG), couriers, fct, start)
 
 
 def courier_dimension(spark: SparkSession, root: str) -> DataFrame:

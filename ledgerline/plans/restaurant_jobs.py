@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,15 @@ def publish_settlement(spark: SparkSession, batch: DataFrame,
     batch with violations is not written.
     """
     wh = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
-    broken = Q.violating_row_count(batch, M.SETTLEMENT_CONSTRAINTS) if check else 0
-    if broken == 0:
-        merged = (merge_settlement(wh.read(SETTLEMENT_TABLE), batch)
-                  if wh.has(SETTLEMENT_TABLE) else batch)
-        wh.commit({SETTLEMENT_TABLE: merged})
+    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)  # checked, then written: computed once
+    try:
+        broken = Q.violating_row_count(kept, M.SETTLEMENT_CONSTRAINTS) if check else 0
+        if broken == 0:
+            merged = (merge_settlement(wh.read(SETTLEMENT_TABLE), kept)
+                      if wh.has(SETTLEMENT_TABLE) else kept)
+            wh.commit({SETTLEMENT_TABLE: merged})
+    finally:
+        kept.unpersist()
     return wh, broken
 
 

@@ -43,9 +43,9 @@ class WarehouseLoader:
         self.root = root
         self.wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
         self.courier_log = (courier_log if courier_log is not None
-                            else TB.read_table(spark, root, TB.COURIER_LOG))
+                            else TB.read_log(spark, root, TB.COURIER_LOG))
         self.delivery_log = (delivery_log if delivery_log is not None
-                             else TB.read_table(spark, root, TB.DELIVERY_LOG))
+                             else TB.read_log(spark, root, TB.DELIVERY_LOG))
 
     def _table(self, name: str, schema) -> DataFrame:
         return self.wh.read(name) if self.wh.has(name) else L.empty(self.spark, schema)
@@ -82,7 +82,7 @@ class WarehouseLoader:
             upper = (raw.where(F.col("id") > F.lit(start)).select("id")
                      .orderBy("id").limit(max_rows).agg(F.max("id")).first()[0])
             raw = raw.where(F.col("id") <= F.lit(upper)) if upper is not None else raw.limit(0)
-        res = L.load_deliveries(raw, self.couriers(), self.facts(), start)
+        res = L.load_deliveries(raw, self.couriers(), self.facts(), start, persist=True)
         quarantine = self._table(DELIVERY_QUARANTINE, L.QUARANTINE_SCHEMA).unionByName(res.quarantine)
         report = self.spark.createDataFrame(
             [(res.blocker.id, res.blocker.key, res.waiting_rows, res.checkpoint)],
@@ -91,9 +91,12 @@ class WarehouseLoader:
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
-        self.wh.commit(tables, meta={"deliveries_checkpoint": res.checkpoint,
-                                     "blocker_id": res.blocker.id,
-                                     "waiting_rows": res.waiting_rows})
+        try:
+            self.wh.commit(tables, meta={"deliveries_checkpoint": res.checkpoint,
+                                         "blocker_id": res.blocker.id,
+                                         "waiting_rows": res.waiting_rows})
+        finally:
+            res.release()
         return res
 
 
@@ -180,7 +183,7 @@ def resume_from_checkpoint(spark: SparkSession, root: str) -> DataFrame:
 def delivery_gate_report(spark: SparkSession, root: str) -> DataFrame:
     """Where the delivery load stops over the whole log: blocker, waiting and passed rows."""
     couriers = L.courier_dimension(spark, root)
-    log = TB.read_table(spark, root, TB.DELIVERY_LOG)
+    log = TB.read_log(spark, root, TB.DELIVERY_LOG)
     blocker = gate.find_blocker(P.readable_courier_keys(log).where("readable"),
                                 couriers, "courier_id")
     if blocker.id is None:
@@ -198,7 +201,7 @@ def courier_lookup(spark: SparkSession, root: str,
                    landed_from: _dt.date = _dt.date(2026, 6, 24),
                    landed_to: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
     """Look up the couriers named by deliveries landed in a date window."""
-    log = TB.read_table(spark, root, TB.DELIVERY_LOG)
+    log = TB.read_log(spark, root, TB.DELIVERY_LOG)
     window = log.where(F.to_date("update_ts").between(F.lit(landed_from), F.lit(landed_to)))
     keys = (P.readable_courier_keys(window).where("readable AND courier_id IS NOT NULL")
             .select("courier_id").distinct())
@@ -243,8 +246,8 @@ def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOK
 def facts_landed_before(spark: SparkSession, root: str, cutoff: _dt.datetime) -> DataFrame:
     """The facts as a load would have built them from rows landed before ``cutoff``."""
     settings = TB.read_table(spark, root, TB.WORKFLOW_SETTINGS)
-    clog = TB.read_table(spark, root, TB.COURIER_LOG).where(F.col("update_ts") < F.lit(cutoff))
-    dlog = TB.read_table(spark, root, TB.DELIVERY_LOG).where(F.col("update_ts") < F.lit(cutoff))
+    clog = TB.read_log(spark, root, TB.COURIER_LOG).where(F.col("update_ts") < F.lit(cutoff))
+    dlog = TB.read_log(spark, root, TB.DELIVERY_LOG).where(F.col("update_ts") < F.lit(cutoff))
     dim = L.load_couriers(clog, L.empty(spark, L.COURIER_DIM_SCHEMA),
                           C.read_checkpoint(settings, C.COURIERS_WORKFLOW)).dimension
     return L.load_deliveries(dlog, dim, L.empty(spark, L.FACT_SCHEMA),

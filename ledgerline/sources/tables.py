@@ -25,3 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     pushes filters into the Parquet scan.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give parse-heavy work at least one partition per core.
+
+    A large log arrives as many files and splits, and this is a no-op; a log held
+    in a few large row groups would otherwise be parsed by a few tasks only, so it
+    is dealt round-robin over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a raw log (``id, object_value, update_ts``) spread over the cores."""
+    return spread(read_table(spark, root, name))
