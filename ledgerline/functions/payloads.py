@@ -191,7 +191,8 @@ def strict_json_object(text: Column) -> Column:
     schema = T.StructType([T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
                                         "mode": "PERMISSIVE",
-                                        "allowSingleQuotes": "false"})
+                                        "allowSingleQuotes": "false",
+                                        "allowNonNumericNumbers": "false"})
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 

@@ -128,14 +128,22 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
     only a bad row keeps its payload text.  Call ``release()`` after writing.
     """
     batch = raw.where(F.col("id") > F.lit(last_loaded_id))
-    blocker = gate.find_blocker(P.readable_courier_keys(batch).where("readable"),
-                                couriers, "courier_id")
-    passed = gate.before(batch, blocker)
-    parsed = P.parse_deliveries(passed, keep_text=True)
-    parsed = parsed.withColumn("object_value",
-                               F.when(~F.col("valid"), F.col("object_value")))
     if persist:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        # one parse of the batch serves the blocker, the facts and the quarantine
+        typed = P.parse_deliveries(batch, keep_text=True)
+        typed = typed.withColumn("object_value", F.when(~F.col("valid"), F.col("object_value")))
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        keys = typed.where("readable").select("id", "courier_id")
+    else:
+        typed = None
+        keys = P.readable_courier_keys(batch).where("readable")
+    blocker = gate.find_blocker(keys, couriers, "courier_id")
+    if typed is not None:
+        parsed = gate.before(typed, blocker)
+    else:
+        parsed = P.parse_deliveries(gate.before(batch, blocker), keep_text=True)
+        parsed = parsed.withColumn("object_value",
+                                   F.when(~F.col("valid"), F.col("object_value")))
     accepted = parsed.where("valid")
     value_cols = [c for c in P.FACT_FIELDS if c != "delivery_id"]
     latest = merge.latest_by_key(accepted, "delivery_id", "id", value_cols)
@@ -144,15 +152,15 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
                                     batch_facts, ["delivery_id"])
     quarantine = parsed.where(~F.col("valid")).select(
         "id", F.col("status").alias("reason"), "object_value", "update_ts")
+    counted = typed if typed is not None else batch
     if blocker.id is None:
-        top, waiting = _max_id(batch), 0
+        top, waiting = _max_id(counted), 0
     else:
-        r = batch.agg(F.max(F.when(F.col("id") < blocker.id, F.col("id"))).alias("top"),
-                      F.count_if(F.col("id") >= blocker.id).alias("waiting")).first()
+        r = counted.agg(F.max(F.when(F.col("id") < blocker.id, F.col("id"))).alias("top"),
+                        F.count_if(F.col("id") >= blocker.id).alias("waiting")).first()
         top, waiting = r["top"], int(r["waiting"])
     return DeliveryLoad(new_facts, batch_facts, quarantine, blocker, waiting,
-                        last_loaded_id if top is None else int(top), last_loaded_id,
-                        parsed if persist else None)
+                        last_loaded_id if top is None else int(top), last_loaded_id, typed)
 
 
 # -- loads over a folder of input tables ---------------------------------------

@@ -212,3 +212,98 @@ def order_version_check(spark: SparkSession, root: str) -> DataFrame:
             .select("order_id", "restaurant_key", "valid_version_id",
                     F.coalesce((F.col("n_from") <= F.col("ts")) & (F.col("ts") < F.col("n_to")),
                                F.lit(False)).alias("matches")))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each states what the job of the same name returns; tests compare the two.
+
+RESTAURANT_SETTLEMENT_SQL = """
+SELECT v.id AS restaurant_id, v.restaurant_name, t.date AS settlement_date,
+       CAST(count(DISTINCT o.id) AS INTEGER) AS orders_count,
+       CAST(sum(l.total_sum) AS DECIMAL(19,5)) AS orders_total_sum,
+       CAST(sum(l.bonus_payment) AS DECIMAL(19,5)) AS orders_bonus_payment_sum,
+       CAST(sum(l.bonus_grant) AS DECIMAL(19,5)) AS orders_bonus_granted_sum,
+       CAST(sum(l.total_sum * 0.25) AS DECIMAL(19,5)) AS order_processing_fee,
+       CAST(sum(l.total_sum - l.total_sum * 0.25 - l.bonus_payment) AS DECIMAL(19,5))
+           AS restaurant_reward_sum
+FROM restaurant_versions v
+JOIN order_heads o ON o.restaurant_id = v.id
+JOIN order_lines l ON l.order_id = o.id
+JOIN time_points t ON t.id = o.timestamp_id
+WHERE v.active_to > TIMESTAMP '2026-07-01 00:00:00' AND o.order_status = 'CLOSED'
+GROUP BY v.id, v.restaurant_name, t.date
+"""
+
+RESTAURANT_MONTHLY_SETTLEMENT_SQL = """
+WITH daily AS (""" + RESTAURANT_SETTLEMENT_SQL + """)
+SELECT restaurant_id, restaurant_name,
+       CAST(year(settlement_date) AS INTEGER) AS settlement_year,
+       CAST(month(settlement_date) AS INTEGER) AS settlement_month,
+       count(*) AS days, CAST(sum(orders_count) AS BIGINT) AS orders_count,
+       CAST(sum(orders_total_sum) AS DECIMAL(29,5)) AS orders_total_sum,
+       CAST(sum(orders_bonus_payment_sum) AS DECIMAL(29,5)) AS orders_bonus_payment_sum,
+       CAST(sum(orders_bonus_granted_sum) AS DECIMAL(29,5)) AS orders_bonus_granted_sum,
+       CAST(sum(order_processing_fee) AS DECIMAL(29,5)) AS order_processing_fee,
+       CAST(sum(restaurant_reward_sum) AS DECIMAL(29,5)) AS restaurant_reward_sum
+FROM daily GROUP BY ALL
+"""
+
+RESTAURANT_CANCELLATION_RATE_SQL = """
+SELECT v.restaurant_id AS restaurant_key, CAST(year(t.date) AS INTEGER) AS order_year,
+       CAST(month(t.date) AS INTEGER) AS order_month, count(*) AS orders,
+       count(*) FILTER (WHERE o.order_status = 'CLOSED') AS closed,
+       count(*) FILTER (WHERE o.order_status = 'CANCELLED') AS cancelled,
+       CAST(count(*) FILTER (WHERE o.order_status = 'CANCELLED') AS DOUBLE) / count(*) AS cancel_share
+FROM order_heads o JOIN restaurant_versions v ON v.id = o.restaurant_id
+JOIN time_points t ON t.id = o.timestamp_id
+GROUP BY ALL
+"""
+
+EXPIRED_VERSION_ORDERS_SQL = """
+SELECT v.id AS restaurant_id, v.restaurant_id AS restaurant_key, v.restaurant_name, v.active_to,
+       count(DISTINCT o.id) AS orders, CAST(sum(l.total_sum) AS DECIMAL(29,5)) AS total_sum
+FROM restaurant_versions v JOIN order_heads o ON o.restaurant_id = v.id
+JOIN order_lines l ON l.order_id = o.id
+WHERE o.order_status = 'CLOSED' AND v.active_to <= TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY ALL
+"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT o.id AS order_id, o.order_key, o.restaurant_id, o.order_status
+FROM order_heads o WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = o.id)
+"""
+
+DUPLICATE_ORDER_LINES_SQL = """
+SELECT order_id, product_id, min(id) AS first_line_id, count(*) AS copies,
+       CAST(total_sum * (count(*) - 1) AS DECIMAL(29,5)) AS extra_total
+FROM order_lines
+GROUP BY order_id, product_id, count, price, total_sum, bonus_payment, bonus_grant
+HAVING count(*) > 1
+"""
+
+PRODUCT_MONTHLY_REVENUE_SQL = """
+SELECT l.product_id, CAST(year(t.date) AS INTEGER) AS order_year,
+       CAST(month(t.date) AS INTEGER) AS order_month, count(DISTINCT o.id) AS orders,
+       CAST(sum(l.count) AS BIGINT) AS quantity, CAST(sum(l.total_sum) AS DECIMAL(29,5)) AS revenue,
+       CAST(sum(l.bonus_payment) AS DECIMAL(29,5)) AS bonus_paid
+FROM order_lines l JOIN order_heads o ON o.id = l.order_id
+JOIN time_points t ON t.id = o.timestamp_id
+WHERE o.order_status = 'CLOSED'
+GROUP BY ALL
+"""
+
+RESTAURANT_AS_OF_SQL = """
+SELECT id AS restaurant_id, restaurant_id AS restaurant_key, restaurant_name
+FROM restaurant_versions
+WHERE active_from <= TIMESTAMP '2025-09-01 00:00:00' AND TIMESTAMP '2025-09-01 00:00:00' < active_to
+"""
+
+ORDER_VERSION_CHECK_SQL = """
+SELECT o.id AS order_id, n.restaurant_id AS restaurant_key,
+       (SELECT min(c.id) FROM restaurant_versions c
+         WHERE c.restaurant_id = n.restaurant_id AND c.active_from <= t.ts AND t.ts < c.active_to)
+           AS valid_version_id,
+       coalesce(n.active_from <= t.ts AND t.ts < n.active_to, false) AS matches
+FROM order_heads o LEFT JOIN time_points t ON t.id = o.timestamp_id
+LEFT JOIN restaurant_versions n ON n.id = o.restaurant_id
+"""

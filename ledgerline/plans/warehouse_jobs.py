@@ -325,3 +325,19 @@ def reload_typed_range(spark: SparkSession, target: DataFrame, pages: DataFrame,
                                      "order_ts", start, end)
     wh.commit({STG_DELIVERIES: merged})
     return wh.read(STG_DELIVERIES)
+
+
+# Reference SQL (DuckDB dialect) for the checkpoint report; tests compare it with
+# ``resume_from_checkpoint``.
+RESUME_FROM_CHECKPOINT_SQL = """
+WITH ck AS (
+  SELECT workflow_key, CAST(json_extract(workflow_settings, '$.last_loaded_id') AS BIGINT) AS checkpoint
+  FROM workflow_settings WHERE workflow_key IN ('couriers_raw_to_dds', 'deliveries_raw_to_dds'))
+SELECT ck.workflow_key, ck.checkpoint,
+       count(l.id) AS pending_rows, min(l.id) AS first_pending_id, max(l.id) AS last_pending_id
+FROM ck LEFT JOIN (
+  SELECT 'couriers_raw_to_dds' AS workflow_key, id FROM courier_log
+  UNION ALL SELECT 'deliveries_raw_to_dds', id FROM delivery_log) l
+  ON l.workflow_key = ck.workflow_key AND l.id > ck.checkpoint
+GROUP BY ck.workflow_key, ck.checkpoint
+"""
