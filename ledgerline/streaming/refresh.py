@@ -107,7 +107,7 @@ def hourly_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id:
     valid = P.parse_deliveries(rows).where("valid")
     fresh = (valid.groupBy("delivery_id")
              .agg(F.max_by(F.struct("order_ts", "sum"), "id").alias("w"), F.max("id").alias("id"))
-             .select("delivery_id", "id", F.date_trunc("hour", "w.order_ts").alias("hour_start"),
+             .select("delivery_id", "id", F.date_trunc("hour", "w.order_ts").cast("timestamp_ntz").alias("hour_start"),
                      F.col("w.sum").alias("sum")))
     latest_schema = "delivery_id string, id bigint, hour_start timestamp_ntz, sum decimal(19,5)"
     old = wh.read(LATEST) if wh.has(LATEST) else spark.createDataFrame([], latest_schema)
