@@ -21,7 +21,7 @@ from ledgerline.plans import loads as L
 from ledgerline.session import scratch_path
 from ledgerline.sources import api_pages as A
 from ledgerline.sources import tables as TB
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import PartReplace, Warehouse
 
 DIM_COURIERS = "dm_couriers"
 FCT_DELIVERIES = "fct_deliveries"
@@ -34,6 +34,13 @@ STG_DELIVERIES = "stg_deliveries"
 GATE_REPORT = "delivery_gate"
 
 
+
+def fact_partition():
+    """Facts are stored by month of order time: a run rewrites only the months its
+    batch touches, not the whole table."""
+    return F.date_format("order_ts", "yyyy-MM")
+
+
 class WarehouseLoader:
     """Runs the raw-to-typed loads of one warehouse against a folder of raw tables."""
 
@@ -82,23 +89,45 @@ class WarehouseLoader:
             upper = (raw.where(F.col("id") > F.lit(start)).select("id")
                      .orderBy("id").limit(max_rows).agg(F.max("id")).first()[0])
             raw = raw.where(F.col("id") <= F.lit(upper)) if upper is not None else raw.limit(0)
-        res = L.load_deliveries(raw, self.couriers(), self.facts(), start, persist=True)
+        facts = self.facts()
+        res = L.load_deliveries(raw, self.couriers(), facts, start, persist=True)
         quarantine = self._table(DELIVERY_QUARANTINE, L.QUARANTINE_SCHEMA).unionByName(res.quarantine)
         report = self.spark.createDataFrame(
             [(res.blocker.id, res.blocker.key, res.waiting_rows, res.checkpoint)],
             "blocker_id bigint, blocker_courier_id string, waiting_rows bigint, checkpoint bigint")
-        tables = {FCT_DELIVERIES: res.facts, DELIVERY_QUARANTINE: quarantine, GATE_REPORT: report}
+        tables = {DELIVERY_QUARANTINE: quarantine, GATE_REPORT: report}
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
+        parts = {FCT_DELIVERIES: self.fact_months(facts, res.batch)}
         try:
-            self.wh.commit(tables, meta={"deliveries_checkpoint": res.checkpoint,
-                                         "blocker_id": res.blocker.id,
-                                         "waiting_rows": res.waiting_rows})
+            self.wh.commit(tables, parts=parts,
+                           meta={"deliveries_checkpoint": res.checkpoint,
+                                 "blocker_id": res.blocker.id,
+                                 "waiting_rows": res.waiting_rows})
         finally:
             res.release()
         return res
 
+    def fact_months(self, facts: DataFrame, batch: DataFrame) -> PartReplace:
+        """The new content of the fact months a batch touches.
+
+        Touched months are those of the batch's versions and those where its
+        deliveries were stored before (a correction can move a delivery to
+        another month).  Finding the latter reads only the key and time columns
+        of the facts, semi-joined with the batch keys.  The few month values are
+        collected on the driver; only those months are read and rewritten.
+        """
+        keys = broadcast_if_small(batch.select("delivery_id"))
+        before = facts.select("delivery_id", "order_ts").join(keys, "delivery_id", "left_semi")
+        months = (batch.select(fact_partition().alias("m"))
+                  .unionByName(before.select(fact_partition().alias("m"))).distinct())
+        touched = sorted(r["m"] for r in months.collect())
+        old = (self.wh.read_parts(FCT_DELIVERIES, touched) if self.wh.has(FCT_DELIVERIES)
+               else L.empty(self.spark, L.FACT_SCHEMA))
+        rows = merge.upsert_latest(old.select(*L.FACT_SCHEMA.fieldNames()), batch, ["delivery_id"])
+        return PartReplace(rows, fact_partition(), touched)
+
 
 # -- registered jobs -------------------------------------------------------------
 
@@ -239,7 +268,7 @@ def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOK
     reread = lookback_versions(w.delivery_log, as_of, days)
     batch = reread.select(F.col("source_id").alias("id"), "delivery_id",
                           *[c for c in P.FACT_FIELDS if c != "delivery_id"])
-    w.wh.commit({FCT_DELIVERIES: merge.upsert_latest(w.facts(), batch, ["delivery_id"])})
+    w.wh.commit({}, parts={FCT_DELIVERIES: w.fact_months(w.facts(), batch)})
     return reread
 
 

@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MANIFESTS = "_manifests"
 
@@ -23,6 +26,22 @@ class CommitConflict(RuntimeError):
     """Another writer published the same manifest version first."""
 
 
+_PART = "__part"
+
+
+@dataclass
+class PartReplace:
+    """New rows for some partitions of a partitioned table.
+
+    ``rows`` holds the complete new content of every partition in ``touched``
+    (partition value = ``key`` as text); touched partitions left without rows
+    disappear, all other partitions of the table stay as they are.
+    """
+    rows: DataFrame
+    key: Column
+    touched: list[str]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -81,27 +100,63 @@ class Warehouse:
         m = self.manifest() if manifest is None else manifest
         if name not in m["tables"]:
             raise KeyError(f"table {name!r} is not in the warehouse")
-        return self.spark.read.parquet(f"{self.root}/{m['tables'][name]}")
+        entry = m["tables"][name]
+        if isinstance(entry, str):
+            return self.spark.read.parquet(f"{self.root}/{entry}")
+        return self._read_parts(entry, list(entry["parts"]))
+
+    def read_parts(self, name: str, values: list[str]) -> DataFrame:
+        """Only the named partitions of a partitioned table (pruned in the manifest)."""
+        entry = self.manifest()["tables"][name]
+        return self._read_parts(entry, [v for v in values if v in entry["parts"]])
+
+    def _read_parts(self, entry: dict, values: list[str]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        if not values:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{entry['parts'][v]}" for v in values]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def partitions(self, name: str) -> list[str]:
+        entry = self.manifest()["tables"].get(name)
+        return [] if entry is None or isinstance(entry, str) else sorted(entry["parts"])
 
     def meta(self) -> dict:
         return self.manifest()["meta"]
 
     def commit(self, tables: dict[str, DataFrame], meta: dict | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write ``tables`` and publish them together with ``meta``; returns the version.
+               parts: dict[str, PartReplace] | None = None) -> int:
+        """Write ``tables`` (whole) and ``parts`` (some partitions), publish them
+        together with ``meta``; returns the new version.
 
         Data files are written first; only the final manifest creation makes them
-        visible, so a failure part-way leaves the previous version current.
+        visible, so a failure part-way leaves the previous version current.  A
+        partitioned table rewrites only its touched partitions.
         """
         base = self.manifest()
         folders = dict(base["tables"])
         for name, df in tables.items():
             rel = f"{name}/{uuid.uuid4().hex}"
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/{rel}")
+            df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
             folders[name] = rel
+        for name, rep in (parts or {}).items():
+            old = folders.get(name)
+            entry = ({"schema": rep.rows.schema.json(), "parts": {}}
+                     if old is None or isinstance(old, str) else dict(old))
+            live = dict(entry["parts"])
+            for v in rep.touched:
+                live.pop(v, None)
+            rel = f"{name}/{uuid.uuid4().hex}"
+            (rep.rows.withColumn(_PART, rep.key.cast("string")).write.mode("errorifexists")
+             .partitionBy(_PART).parquet(f"{self.root}/{rel}"))
+            written = self._Path(f"{self.root}/{rel}")
+            for st in (self._fs.listStatus(written) if self._fs.exists(written) else []):
+                leaf = st.getPath().getName()
+                if st.isDirectory() and leaf.startswith(f"{_PART}="):
+                    live[self._unescape(leaf[len(_PART) + 1:])] = f"{rel}/{leaf}"
+            entry["parts"] = live
+            entry["schema"] = rep.rows.schema.json()
+            folders[name] = entry
         merged_meta = dict(base["meta"])
         merged_meta.update(meta or {})
         version = base["version"] + 1
@@ -117,3 +172,7 @@ class Warehouse:
         finally:
             out.close()
         return version
+
+    def _unescape(self, text: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        return jvm.java.net.URLDecoder.decode(text, "UTF-8") if "%" in text else text

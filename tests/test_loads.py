@@ -112,3 +112,18 @@ def test_warehouse_commit_is_versioned(spark):
     wh.commit({"a": spark.range(5)})
     assert wh.version() == 2 and wh.read("a").count() == 5 and wh.read("b").count() == 2
     assert wh.read("a", wh.manifest(1)).count() == 3 and wh.meta()["k"] == 1
+
+
+def test_partition_replace_rewrites_only_touched_parts(spark):
+    from ledgerline.sources.warehouse import PartReplace, Warehouse
+    wh = Warehouse(spark, scratch_path(spark, "wh-parts"))
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, m string")
+    wh.commit({}, parts={"t": PartReplace(df, F.col("m"), ["a", "b", "c"])})
+    before = wh.manifest()["tables"]["t"]["parts"]
+    change = spark.createDataFrame([(4, "b"), (5, "d")], "id bigint, m string")
+    wh.commit({}, parts={"t": PartReplace(change, F.col("m"), ["a", "b", "d"])})
+    after = wh.manifest()["tables"]["t"]["parts"]
+    assert sorted(after) == ["b", "c", "d"] and after["c"] == before["c"]
+    assert after["b"] != before["b"]
+    assert sorted(r["id"] for r in wh.read("t").collect()) == [3, 4, 5]
+    assert [r["id"] for r in wh.read_parts("t", ["b"]).collect()] == [4]
