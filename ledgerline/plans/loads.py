@@ -114,7 +114,7 @@ def load_couriers(raw: DataFrame, dimension: DataFrame, last_loaded_id: int) ->
                        last_loaded_id if top is None else top, last_loaded_id)
 
 
-def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
+def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame | None,
                     last_loaded_id: int, persist: bool = False) -> DeliveryLoad:
     """Upsert delivery facts from raw rows above the checkpoint, up to the blocker.
 
@@ -122,6 +122,7 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
     later rows wait.  Earlier unreadable or invalid rows are quarantined.  Per
     delivery the largest-id accepted row gives every value; an existing fact keeps
     its surrogate id.  The checkpoint is the largest id below the blocker.
+    ``facts=None`` loads into an empty table (no merge join is planned).
 
     With ``persist`` the typed batch is kept (memory, spilling to disk) so that
     facts and quarantine, written as separate tables, parse the log only once;
@@ -148,8 +149,9 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame,
     value_cols = [c for c in P.FACT_FIELDS if c != "delivery_id"]
     latest = merge.latest_by_key(accepted, "delivery_id", "id", value_cols)
     batch_facts = latest.select(F.col("first_id").alias("id"), "delivery_id", *value_cols)
-    new_facts = merge.upsert_latest(facts.select(*FACT_SCHEMA.fieldNames()),
-                                    batch_facts, ["delivery_id"])
+    new_facts = (batch_facts if facts is None else
+                 merge.upsert_latest(facts.select(*FACT_SCHEMA.fieldNames()),
+                                     batch_facts, ["delivery_id"]))
     quarantine = parsed.where(~F.col("valid")).select(
         "id", F.col("status").alias("reason"), "object_value", "update_ts")
     counted = typed if typed is not None else batch
@@ -179,8 +181,7 @@ def delivery_load_from(spark: SparkSession, root: str, couriers: DataFrame | Non
     start = C.read_checkpoint(settings, C.DELIVERIES_WORKFLOW)
     if couriers is None:
         couriers = courier_load_from(spark, root).dimension
-    fct = facts if facts is not None else empty(spark, FACT_SCHEMA)
-    return load_deliveries(TB.read_log(spark, root, TB.DELIVERY_LOG), couriers, fct, start)
+    return load_deliveries(TB.read_log(spark, root, TB.DELIVERY_LOG), couriers, facts, start)
 
 
 def courier_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -231,7 +231,10 @@ def courier_lookup(spark: SparkSession, root: str,
                    landed_to: _dt.date = _dt.date(2026, 6, 30)) -> DataFrame:
     """Look up the couriers named by deliveries landed in a date window."""
     log = TB.read_log(spark, root, TB.DELIVERY_LOG)
-    window = log.where(F.to_date("update_ts").between(F.lit(landed_from), F.lit(landed_to)))
+    # a range on the raw column (not on to_date) reaches the Parquet scan as a pushed filter
+    start = _dt.datetime.combine(landed_from, _dt.time())
+    end = _dt.datetime.combine(landed_to + _dt.timedelta(days=1), _dt.time())
+    window = log.where((F.col("update_ts") >= F.lit(start)) & (F.col("update_ts") < F.lit(end)))
     keys = (P.readable_courier_keys(window).where("readable AND courier_id IS NOT NULL")
             .select("courier_id").distinct())
     return lookup_couriers(keys, L.courier_dimension(spark, root))
@@ -279,7 +282,7 @@ def facts_landed_before(spark: SparkSession, root: str, cutoff: _dt.datetime) ->
     dlog = TB.read_log(spark, root, TB.DELIVERY_LOG).where(F.col("update_ts") < F.lit(cutoff))
     dim = L.load_couriers(clog, L.empty(spark, L.COURIER_DIM_SCHEMA),
                           C.read_checkpoint(settings, C.COURIERS_WORKFLOW)).dimension
-    return L.load_deliveries(dlog, dim, L.empty(spark, L.FACT_SCHEMA),
+    return L.load_deliveries(dlog, dim, None,
                              C.read_checkpoint(settings, C.DELIVERIES_WORKFLOW)).facts
 
 
