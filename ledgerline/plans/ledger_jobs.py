@@ -143,3 +143,32 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
         [("restaurant_settlement", s_rows, s_bad, written),
          ("courier_ledger_lifetime", l_rows, l_bad, written)],
         "mart string, row_count bigint, violations bigint, written boolean")
+
+
+def payout_statement(facts, couriers):
+    """Per delivery: the tier its courier-month earned and the per-order payout.
+
+    The month's tier comes from a courier-month aggregate (one row per courier and
+    month, joined back by key), so a courier's facts are never gathered in one
+    task.  Per courier and month the payouts add up to the monthly ledger's
+    ``courier_order_sum``.
+    """
+    months = M.courier_months(facts, with_tier_payouts=False).select(
+        *M.LEDGER_KEYS, PO.tier_index(F.col("rate_sum"), F.col("n")).alias("tier"))
+    f = facts.select("courier_id", F.year("order_ts").alias("settlement_year"),
+                     F.month("order_ts").alias("settlement_month"),
+                     "delivery_id", "order_ts", "rate", "sum")
+    j = f.join(months, list(M.LEDGER_KEYS))
+    pay = F.lit(None).cast("decimal(38,7)")
+    pct = F.lit(None).cast("int")
+    for i, (p, _, _) in enumerate(PO.TIERS):
+        pay = F.when(F.col("tier") == i, PO.per_order_payout(F.col("sum"), i)).otherwise(pay)
+        pct = F.when(F.col("tier") == i, F.lit(p)).otherwise(pct)
+    return j.select(*M.LEDGER_KEYS, "delivery_id", "order_ts", "rate", "sum",
+                    pct.alias("tier_percent"), PO.money(pay).alias("order_payout"))
+
+
+def courier_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery behind the monthly ledger with its tier and per-order payout."""
+    facts, couriers = _facts_and_couriers(spark, root)
+    return payout_statement(facts, couriers)

@@ -143,3 +143,18 @@ def test_settlement_matches_plain_python_on_real_tables(spark, small_root):
         assert g["orders_bonus_granted_sum"] == q(e["bg"])
         assert g["order_processing_fee"] == q(e["fee"])
         assert g["restaurant_reward_sum"] == q(e["reward"])
+
+
+def test_payout_statement_adds_up_to_the_ledger(spark):
+    from ledgerline.plans import ledger_jobs as LJ
+    from pyspark.sql import functions as F
+    facts, couriers = _facts(spark, CASE_L), _couriers(spark, ["c1", "c2", "c3", "c4", "c5"])
+    st = LJ.payout_statement(facts, couriers)
+    assert st.count() == len(CASE_L)
+    sums = {(r[0], r[2]): r[3] for r in st.groupBy(*M.LEDGER_KEYS)
+            .agg(F.sum("order_payout").cast("decimal(19,5)")).collect()}
+    ledger = {(r["courier_id"], r["settlement_month"]): r["courier_order_sum"]
+              for r in M.ledger_monthly(facts, couriers).collect()}
+    assert sums == ledger
+    d2 = [r for r in st.collect() if r["delivery_id"] == "d2"][0]
+    assert d2["tier_percent"] == 8 and d2["order_payout"] == D("320.00000")
