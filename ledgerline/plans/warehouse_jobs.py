@@ -41,6 +41,13 @@ def fact_partition():
     return F.date_format("order_ts", "yyyy-MM")
 
 
+def _run_part(rows: DataFrame, start: int) -> PartReplace:
+    """Rows of one load run, appended as their own partition (keyed by the run's
+    start checkpoint, so a replayed run replaces its own rows instead of adding
+    them twice)."""
+    return PartReplace(rows, F.lit(f"from-{start}"), [f"from-{start}"])
+
+
 class WarehouseLoader:
     """Runs the raw-to-typed loads of one warehouse against a folder of raw tables."""
 
@@ -72,12 +79,12 @@ class WarehouseLoader:
         settings = self.settings()
         start = C.read_checkpoint(settings, C.COURIERS_WORKFLOW)
         res = L.load_couriers(self.courier_log, self.couriers(), start)
-        quarantine = self._table(COURIER_QUARANTINE, L.QUARANTINE_SCHEMA).unionByName(res.quarantine)
-        tables = {DIM_COURIERS: res.dimension, COURIER_QUARANTINE: quarantine}
+        tables = {DIM_COURIERS: res.dimension}
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.COURIERS_WORKFLOW: res.checkpoint})
-        self.wh.commit(tables, meta={"couriers_checkpoint": res.checkpoint})
+        self.wh.commit(tables, parts={COURIER_QUARANTINE: _run_part(res.quarantine, start)},
+                       meta={"couriers_checkpoint": res.checkpoint})
         return res
 
     def run_deliveries(self, max_rows: int | None = None) -> L.DeliveryLoad:
@@ -91,15 +98,15 @@ class WarehouseLoader:
             raw = raw.where(F.col("id") <= F.lit(upper)) if upper is not None else raw.limit(0)
         facts = self.facts()
         res = L.load_deliveries(raw, self.couriers(), facts, start, persist=True)
-        quarantine = self._table(DELIVERY_QUARANTINE, L.QUARANTINE_SCHEMA).unionByName(res.quarantine)
         report = self.spark.createDataFrame(
             [(res.blocker.id, res.blocker.key, res.waiting_rows, res.checkpoint)],
             "blocker_id bigint, blocker_courier_id string, waiting_rows bigint, checkpoint bigint")
-        tables = {DELIVERY_QUARANTINE: quarantine, GATE_REPORT: report}
+        tables = {GATE_REPORT: report}
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
-        parts = {FCT_DELIVERIES: self.fact_months(facts, res.batch)}
+        parts = {FCT_DELIVERIES: self.fact_months(facts, res.batch),
+                 DELIVERY_QUARANTINE: _run_part(res.quarantine, start)}
         try:
             self.wh.commit(tables, parts=parts,
                            meta={"deliveries_checkpoint": res.checkpoint,
@@ -312,13 +319,19 @@ def fact_changes_between(spark: SparkSession, root: str, t1: _dt.datetime = CHAN
 
 # -- landing -------------------------------------------------------------------
 
+def land_pages(wh: Warehouse, pages: DataFrame, endpoint: str, table: str) -> None:
+    """Append the records of ``pages`` to raw log ``table``; ids continue the log.
+
+    Each landing adds its own partition, so earlier landings are never rewritten.
+    """
+    start = (wh.read(table).agg(F.max("id")).first()[0] or 0) if wh.has(table) else 0
+    rows = A.land_records(pages, endpoint, start_id=start)
+    wh.commit({}, parts={table: PartReplace(rows, F.lit(f"after-{start}"), [f"after-{start}"])})
+
+
 def _land(spark: SparkSession, root: str, endpoint: str, table: str) -> DataFrame:
-    pages = TB.read_table(spark, root, TB.API_PAGES)
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    existing = wh.read(table) if wh.has(table) else None
-    start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
-    rows = A.land_records(pages, endpoint, start_id=start)
-    wh.commit({table: rows if existing is None else existing.unionByName(rows)})
+    land_pages(wh, TB.read_table(spark, root, TB.API_PAGES), endpoint, table)
     return wh.read(table)
 
 
@@ -336,9 +349,8 @@ def land_typed_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Append typed delivery records of successful pages to the typed staging table."""
     pages = TB.read_table(spark, root, TB.API_PAGES)
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    rows = A.typed_records(pages)
-    wh.commit({STG_DELIVERIES: wh.read(STG_DELIVERIES).unionByName(rows)
-               if wh.has(STG_DELIVERIES) else rows})
+    run = f"run-{wh.version() + 1}"
+    wh.commit({}, parts={STG_DELIVERIES: PartReplace(A.typed_records(pages), F.lit(run), [run])})
     return wh.read(STG_DELIVERIES)
 
 

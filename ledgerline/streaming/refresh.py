@@ -23,7 +23,7 @@ from ledgerline.plans import marts as M
 from ledgerline.plans import warehouse_jobs as WJ
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables as TB
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import PartReplace, Warehouse
 
 LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -69,10 +69,10 @@ def courier_dimension_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame,
         return
     dim = wh.read(WJ.DIM_COURIERS) if wh.has(WJ.DIM_COURIERS) else L.empty(spark, L.COURIER_DIM_SCHEMA)
     res = L.load_couriers(rows, dim, -1)
-    quarantine = (wh.read(WJ.COURIER_QUARANTINE) if wh.has(WJ.COURIER_QUARANTINE)
-                  else L.empty(spark, L.QUARANTINE_SCHEMA)).unionByName(res.quarantine)
     stored = int(wh.meta().get("couriers_checkpoint", -1))
-    wh.commit({WJ.DIM_COURIERS: res.dimension, WJ.COURIER_QUARANTINE: quarantine},
+    # quarantined rows of each micro-batch are appended as their own partition
+    part = PartReplace(res.quarantine, F.lit(f"batch-{batch_id}"), [f"batch-{batch_id}"])
+    wh.commit({WJ.DIM_COURIERS: res.dimension}, parts={WJ.COURIER_QUARANTINE: part},
               meta={f"stream:{stream}": batch_id,
                     "couriers_checkpoint": max(stored, res.checkpoint)})
 
@@ -107,7 +107,8 @@ def hourly_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id:
     valid = P.parse_deliveries(rows).where("valid")
     fresh = (valid.groupBy("delivery_id")
              .agg(F.max_by(F.struct("order_ts", "sum"), "id").alias("w"), F.max("id").alias("id"))
-             .select("delivery_id", "id", F.date_trunc("hour", "w.order_ts").cast("timestamp_ntz").alias("hour_start"),
+             .select("delivery_id", "id",
+                     F.date_trunc("hour", "w.order_ts").cast("timestamp_ntz").alias("hour_start"),
                      F.col("w.sum").alias("sum")))
     latest_schema = "delivery_id string, id bigint, hour_start timestamp_ntz, sum decimal(19,5)"
     old = wh.read(LATEST) if wh.has(LATEST) else spark.createDataFrame([], latest_schema)
@@ -162,7 +163,13 @@ def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, courie
     """
     months = _affected_months(changed)
     couriers_hit = months.select("courier_id").distinct()
-    fy = facts.withColumn("settlement_year", F.year("order_ts")).withColumn(
+    # the fact table is stored by month: only the touched months are read for the
+    # monthly rows (the month values are few and read on the driver)
+    touched = sorted(r["m"] for r in changed.select(WJ.fact_partition().alias("m"))
+                     .distinct().collect())
+    month_facts = (wh.read_parts(WJ.FCT_DELIVERIES, touched)
+                   if wh.partitions(WJ.FCT_DELIVERIES) else facts)
+    fy = month_facts.withColumn("settlement_year", F.year("order_ts")).withColumn(
         "settlement_month", F.month("order_ts"))
     keys = list(M.LEDGER_KEYS)
     part_monthly = M.ledger_monthly(
@@ -185,11 +192,12 @@ def warehouse_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_i
                     root: str, with_ledgers: bool = True) -> None:
     """Apply one micro-batch of both raw logs: land, load couriers, then deliveries."""
     if not _done(wh, "land", batch_id):
-        tables = {}
+        # raw logs are append-only: each micro-batch adds one partition, nothing is rewritten
+        parts = {}
         for log_name, table in (("courier", WJ.RAW_COURIERS), ("delivery", WJ.RAW_DELIVERIES)):
             part = rows.where(F.col("log") == F.lit(log_name)).drop("log")
-            tables[table] = wh.read(table).unionByName(part) if wh.has(table) else part
-        wh.commit(tables, meta={"stream:land": batch_id})
+            parts[table] = PartReplace(part, F.lit(str(batch_id)), [str(batch_id)])
+        wh.commit({}, parts=parts, meta={"stream:land": batch_id})
     if _done(wh, "load", batch_id):
         return
     loader = WJ.WarehouseLoader(spark, root, warehouse_root=wh.root,
