@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions import payouts as PO
 from ledgerline.operators import quality as Q
+from ledgerline.plans import checkpoints as C
 from ledgerline.plans import loads as L
 from ledgerline.plans import marts as M
 from ledgerline.session import scratch_path
@@ -26,6 +27,17 @@ def _facts_and_couriers(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     return dl.facts, cl.dimension
 
 
+def _persisted_load(spark: SparkSession, root: str) -> tuple[L.DeliveryLoad, DataFrame]:
+    """The delivery load with its batch parse kept, for jobs that write their result
+    and can release the parse afterwards."""
+    cl = L.courier_load_from(spark, root)
+    settings = TB.read_table(spark, root, TB.WORKFLOW_SETTINGS)
+    start = C.read_checkpoint(settings, C.DELIVERIES_WORKFLOW)
+    dl = L.load_deliveries(TB.read_log(spark, root, TB.DELIVERY_LOG), cl.dimension, None,
+                           start, persist=True)
+    return dl, cl.dimension
+
+
 def monthly_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The monthly ledger over the loaded facts, with the tier inputs kept."""
     facts, couriers = _facts_and_couriers(spark, root)
@@ -53,8 +65,12 @@ def publish_ledger(spark: SparkSession, ledger: DataFrame, table: str,
 
 def courier_ledger_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payout ledger by the written rules, checked and written in full."""
-    ledger = monthly_ledger(spark, root).select(*M.LEDGER_COLUMNS)
-    wh, broken = publish_ledger(spark, ledger, LEDGER_TABLE)
+    dl, couriers = _persisted_load(spark, root)
+    try:
+        ledger = M.ledger_monthly(dl.facts, couriers).select(*M.LEDGER_COLUMNS)
+        wh, broken = publish_ledger(spark, ledger, LEDGER_TABLE)
+    finally:
+        dl.release()
     if broken:
         raise Q.ConstraintViolation(f"{broken} monthly ledger rows break constraints")
     return wh.read(LEDGER_TABLE)
@@ -63,8 +79,12 @@ def courier_ledger_monthly(spark: SparkSession, root: str) -> DataFrame:
 def courier_ledger_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled job's ledger form.  Its rows are returned even when the write
     is refused (a NULL payout at a mean of exactly 4.9 blocks it)."""
-    ledger = lifetime_ledger(spark, root)
-    wh, broken = publish_ledger(spark, ledger, LIFETIME_LEDGER_TABLE)
+    dl, couriers = _persisted_load(spark, root)
+    try:
+        ledger = M.ledger_lifetime(dl.facts, couriers)
+        wh, broken = publish_ledger(spark, ledger, LIFETIME_LEDGER_TABLE)
+    finally:
+        dl.release()
     return wh.read(LIFETIME_LEDGER_TABLE) if broken == 0 else ledger
 
 
