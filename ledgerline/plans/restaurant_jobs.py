@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import payouts as PO
 from ledgerline.operators import merge
 from ledgerline.operators import quality as Q
 from ledgerline.operators.joins import broadcast_if_small

@@ -36,9 +36,10 @@ GATE_REPORT = "delivery_gate"
 
 
 def fact_partition():
-    """Facts are stored by month of order time: a run rewrites only the months its
-    batch touches, not the whole table."""
-    return F.date_format("order_ts", "yyyy-MM")
+    """Facts are stored by day of order time: a run rewrites only the days its
+    batch touches (today, plus the days of late and corrected deliveries), not the
+    whole table."""
+    return F.date_format("order_ts", "yyyy-MM-dd")
 
 
 def _run_part(rows: DataFrame, start: int) -> PartReplace:
@@ -105,7 +106,7 @@ class WarehouseLoader:
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
-        parts = {FCT_DELIVERIES: self.fact_months(facts, res.batch),
+        parts = {FCT_DELIVERIES: self.fact_days(facts, res.batch),
                  DELIVERY_QUARANTINE: _run_part(res.quarantine, start)}
         try:
             self.wh.commit(tables, parts=parts,
@@ -116,14 +117,14 @@ class WarehouseLoader:
             res.release()
         return res
 
-    def fact_months(self, facts: DataFrame, batch: DataFrame) -> PartReplace:
-        """The new content of the fact months a batch touches.
+    def fact_days(self, facts: DataFrame, batch: DataFrame) -> PartReplace:
+        """The new content of the fact days a batch touches.
 
-        Touched months are those of the batch's versions and those where its
+        Touched days are those of the batch's versions and those where its
         deliveries were stored before (a correction can move a delivery to
-        another month).  Finding the latter reads only the key and time columns
-        of the facts, semi-joined with the batch keys.  The few month values are
-        collected on the driver; only those months are read and rewritten.
+        another day).  Finding the latter reads only the key and time columns
+        of the facts, semi-joined with the batch keys.  The day values (a few per
+        run) are collected on the driver; only those days are read and rewritten.
         """
         keys = broadcast_if_small(batch.select("delivery_id"))
         before = facts.select("delivery_id", "order_ts").join(keys, "delivery_id", "left_semi")
@@ -278,7 +279,7 @@ def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOK
     reread = lookback_versions(w.delivery_log, as_of, days)
     batch = reread.select(F.col("source_id").alias("id"), "delivery_id",
                           *[c for c in P.FACT_FIELDS if c != "delivery_id"])
-    w.wh.commit({}, parts={FCT_DELIVERIES: w.fact_months(w.facts(), batch)})
+    w.wh.commit({}, parts={FCT_DELIVERIES: w.fact_days(w.facts(), batch)})
     return reread
 
 

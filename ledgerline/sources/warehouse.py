@@ -16,7 +16,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFESTS = "_manifests"
@@ -147,8 +146,10 @@ class Warehouse:
             for v in rep.touched:
                 live.pop(v, None)
             rel = f"{name}/{uuid.uuid4().hex}"
-            (rep.rows.withColumn(_PART, rep.key.cast("string")).write.mode("errorifexists")
-             .partitionBy(_PART).parquet(f"{self.root}/{rel}"))
+            # REBALANCE on the partition key: AQE gives each partition value about one
+            # task (few files per partition) and splits only oversized partitions
+            (rep.rows.withColumn(_PART, rep.key.cast("string")).hint("rebalance", _PART)
+             .write.mode("errorifexists").partitionBy(_PART).parquet(f"{self.root}/{rel}"))
             written = self._Path(f"{self.root}/{rel}")
             for st in (self._fs.listStatus(written) if self._fs.exists(written) else []):
                 leaf = st.getPath().getName()

@@ -163,12 +163,12 @@ def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, courie
     """
     months = _affected_months(changed)
     couriers_hit = months.select("courier_id").distinct()
-    # the fact table is stored by month: only the touched months are read for the
-    # monthly rows (the month values are few and read on the driver)
-    touched = sorted(r["m"] for r in changed.select(WJ.fact_partition().alias("m"))
-                     .distinct().collect())
-    month_facts = (wh.read_parts(WJ.FCT_DELIVERIES, touched)
-                   if wh.partitions(WJ.FCT_DELIVERIES) else facts)
+    # the fact table is stored by day: the monthly rows read only the days of the
+    # touched months (the month values are few and read on the driver)
+    touched = {r["m"] for r in changed.select(F.date_format("order_ts", "yyyy-MM").alias("m"))
+               .distinct().collect()}
+    days = [d for d in wh.partitions(WJ.FCT_DELIVERIES) if d[:7] in touched]
+    month_facts = wh.read_parts(WJ.FCT_DELIVERIES, days) if wh.has(WJ.FCT_DELIVERIES) else facts
     fy = month_facts.withColumn("settlement_year", F.year("order_ts")).withColumn(
         "settlement_month", F.month("order_ts"))
     keys = list(M.LEDGER_KEYS)
