@@ -76,7 +76,11 @@ def _with_names(rows: DataFrame, couriers: DataFrame) -> DataFrame:
 
 def ledger_monthly(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     """The monthly ledger by the written rules (one row per courier and month)."""
-    m = courier_months(facts, with_tier_payouts=True)
+    return monthly_from_months(courier_months(facts, with_tier_payouts=True), couriers)
+
+
+def monthly_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Monthly ledger rows from courier-month aggregates (with tier payouts)."""
     idx = PO.tier_index(F.col("rate_sum"), F.col("n"))
     order_sum = F.lit(None).cast(T.DecimalType(38, 7))
     for i in range(len(PO.TIERS)):
@@ -102,7 +106,12 @@ def ledger_lifetime(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     window over those few rows per courier, so the courier holding a tenth of all
     deliveries costs one small partition, not a tenth of the facts.
     """
-    m = courier_months(facts, with_tier_payouts=False)
+    return lifetime_from_months(courier_months(facts, with_tier_payouts=False), couriers)
+
+
+def lifetime_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Lifetime ledger rows from courier-month aggregates: the all-time totals are a
+    window over each courier's month rows."""
     w = Window.partitionBy("courier_id")
     life = m.select("courier_id", "settlement_year", "settlement_month",
                     F.sum("n").over(w).alias("n"), F.sum("total").over(w).alias("total"),

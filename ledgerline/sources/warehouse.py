@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFESTS = "_manifests"
@@ -110,11 +111,25 @@ class Warehouse:
         return self._read_parts(entry, [v for v in values if v in entry["parts"]])
 
     def _read_parts(self, entry: dict, values: list[str]) -> DataFrame:
+        """Read live partitions folder by folder of the commits that wrote them.
+
+        Each commit folder is read once with a filter on the partition column, so
+        Spark prunes the partitions that are no longer live and lists one folder
+        instead of one path per partition.
+        """
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
         if not values:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{entry['parts'][v]}" for v in values]
-        return self.spark.read.schema(schema).parquet(*paths)
+        by_folder: dict[str, list[str]] = {}
+        for v in values:
+            by_folder.setdefault(entry["parts"][v].rpartition("/")[0], []).append(v)
+        with_part = T.StructType(schema.fields + [T.StructField(_PART, T.StringType())])
+        out = None
+        for folder, vs in sorted(by_folder.items()):
+            df = (self.spark.read.schema(with_part).parquet(f"{self.root}/{folder}")
+                  .where(F.col(_PART).isin(vs)).drop(_PART))
+            out = df if out is None else out.unionByName(df)
+        return out
 
     def partitions(self, name: str) -> list[str]:
         entry = self.manifest()["tables"].get(name)

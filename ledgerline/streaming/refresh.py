@@ -35,6 +35,7 @@ LEDGER_MONTHLY = "dm_courier_ledger"
 LEDGER_LIFETIME = "dm_courier_ledger_lifetime"
 HOURLY = "agg_hourly_deliveries"
 LATEST = "delivery_latest_versions"
+MONTH_TOTALS = "agg_courier_months"
 
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -158,25 +159,31 @@ def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, courie
                     changed: DataFrame) -> dict[str, DataFrame]:
     """Recompute only the ledger rows touched by ``changed`` fact versions.
 
-    Monthly rows are replaced for the touched courier-months; lifetime rows for
-    every month of a touched courier (each carries the courier's all-time totals).
+    A table of courier-month aggregates (count, total, rating sum, tips and the
+    four tier payouts) is kept alongside the ledgers.  Per trigger only the touched
+    courier-months are re-aggregated, from the fact days of those months; monthly
+    rows are rebuilt from them, and the lifetime rows of a touched courier from
+    its month aggregates -- a few rows per courier, never a rescan of its facts.
     """
     months = _affected_months(changed)
     couriers_hit = months.select("courier_id").distinct()
-    # the fact table is stored by day: the monthly rows read only the days of the
-    # touched months (the month values are few and read on the driver)
+    # the fact table is stored by day: read only the days of the touched months
+    # (the month values are few and read on the driver)
     touched = {r["m"] for r in changed.select(F.date_format("order_ts", "yyyy-MM").alias("m"))
                .distinct().collect()}
     days = [d for d in wh.partitions(WJ.FCT_DELIVERIES) if d[:7] in touched]
     month_facts = wh.read_parts(WJ.FCT_DELIVERIES, days) if wh.has(WJ.FCT_DELIVERIES) else facts
-    fy = month_facts.withColumn("settlement_year", F.year("order_ts")).withColumn(
-        "settlement_month", F.month("order_ts"))
     keys = list(M.LEDGER_KEYS)
-    part_monthly = M.ledger_monthly(
-        fy.join(months, keys, "left_semi").drop("settlement_year", "settlement_month"),
-        couriers).select(*M.LEDGER_COLUMNS)
-    part_life = M.ledger_lifetime(facts.join(couriers_hit, "courier_id", "left_semi"), couriers)
-    out = {}
+    fresh = M.courier_months(month_facts, with_tier_payouts=True).join(months, keys, "left_semi")
+    if wh.has(MONTH_TOTALS):
+        totals = wh.read(MONTH_TOTALS).join(months, keys, "left_anti").unionByName(fresh)
+    else:
+        # first refresh of this warehouse: aggregate every stored fact once
+        totals = M.courier_months(facts, with_tier_payouts=True)
+    part_monthly = M.monthly_from_months(fresh, couriers).select(*M.LEDGER_COLUMNS)
+    part_life = M.lifetime_from_months(totals.join(couriers_hit, "courier_id", "left_semi"),
+                                       couriers)
+    out = {MONTH_TOTALS: totals}
     for name, part, drop in ((LEDGER_MONTHLY, part_monthly, months),
                              (LEDGER_LIFETIME, part_life, couriers_hit)):
         if wh.has(name):

@@ -62,3 +62,15 @@ def test_replayed_batch_is_not_applied_twice(spark, small_root):
     valid = (TB.read_table(spark, small_root, TB.DELIVERY_LOG))
     from ledgerline.functions import payloads as P
     assert total == P.parse_deliveries(valid).where("valid").select("delivery_id").distinct().count()
+
+
+def test_stream_lifetime_ledger_equals_batch(spark, small_root):
+    base = scratch_path(spark, "stream-life")
+    cdir, ddir = f"{base}/couriers", f"{base}/deliveries"
+    _split(spark, small_root, TB.COURIER_LOG, cdir, 2)
+    _split(spark, small_root, TB.DELIVERY_LOG, ddir, 3)
+    wh = SR.run_warehouse(spark, small_root, f"{base}/warehouse", courier_folder=cdir + "/*",
+                          delivery_folder=ddir + "/*", files_per_trigger=1)
+    got = {tuple(r) for r in wh.read(SR.LEDGER_LIFETIME).collect()}
+    expect = {tuple(r) for r in LJ.lifetime_ledger(spark, small_root).collect()}
+    assert got == expect
