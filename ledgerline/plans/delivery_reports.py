@@ -45,13 +45,13 @@ def delivery_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per courier and month: exact nearest-rank median and 90th percentile, and max."""
     d = _durations(facts(spark, root))
     keys = ["courier_id", "order_year", "order_month"]
-    pct = stats.exact_rank_values(d, keys, "dur_us", {"p50": 0.5, "p90": 0.9})
-    mx = d.groupBy(*keys).agg(F.max("dur_us").alias("max_us"))
-    return pct.join(mx, keys).select(
+    # the maximum is the value at rank n, found in the same counting pass
+    pct = stats.exact_rank_values(d, keys, "dur_us", {"p50": 0.5, "p90": 0.9, "top": 1.0})
+    return pct.select(
         *keys, F.col("n").alias("deliveries"),
         (F.col("p50") / MICROS_PER_MINUTE).alias("p50_minutes"),
         (F.col("p90") / MICROS_PER_MINUTE).alias("p90_minutes"),
-        (F.col("max_us") / MICROS_PER_MINUTE).alias("max_minutes"))
+        (F.col("top") / MICROS_PER_MINUTE).alias("max_minutes"))
 
 
 def approx_delivery_duration_quantiles(spark: SparkSession, root: str,
