@@ -127,3 +127,18 @@ def test_partition_replace_rewrites_only_touched_parts(spark):
     assert after["b"] != before["b"]
     assert sorted(r["id"] for r in wh.read("t").collect()) == [3, 4, 5]
     assert [r["id"] for r in wh.read_parts("t", ["b"]).collect()] == [4]
+
+
+def test_checkpoint_upsert_keeps_other_settings(spark):
+    import json
+    from ledgerline.plans import checkpoints as C
+    settings = spark.createDataFrame(
+        [(1, "couriers_raw_to_dds", '{"last_loaded_id": -1}'),
+         (3, "deliveries_api_to_raw", '{"page_limit": 50}')], C.SETTINGS_SCHEMA)
+    out = {r["workflow_key"]: r for r in C.store_checkpoints(
+        spark, settings, {"couriers_raw_to_dds": 12, "deliveries_raw_to_dds": 7}).collect()}
+    assert json.loads(out["couriers_raw_to_dds"]["workflow_settings"]) == {"last_loaded_id": 12}
+    assert out["couriers_raw_to_dds"]["id"] == 1
+    assert out["deliveries_api_to_raw"]["workflow_settings"] == '{"page_limit": 50}'
+    assert out["deliveries_raw_to_dds"]["id"] == 4
+    assert C.read_checkpoint(C.store_checkpoints(spark, settings, {}), "deliveries_raw_to_dds") == -1
