@@ -155,7 +155,8 @@ class Warehouse:
             folders[name] = rel
         for name, rep in (parts or {}).items():
             old = folders.get(name)
-            entry = ({"schema": rep.rows.schema.json(), "parts": {}}
+            table_schema = T.StructType([f for f in rep.rows.schema.fields if f.name != _PART])
+            entry = ({"schema": table_schema.json(), "parts": {}}
                      if old is None or isinstance(old, str) else dict(old))
             live = dict(entry["parts"])
             for v in rep.touched:
@@ -171,7 +172,7 @@ class Warehouse:
                 if st.isDirectory() and leaf.startswith(f"{_PART}="):
                     live[self._unescape(leaf[len(_PART) + 1:])] = f"{rel}/{leaf}"
             entry["parts"] = live
-            entry["schema"] = rep.rows.schema.json()
+            entry["schema"] = table_schema.json()
             folders[name] = entry
         merged_meta = dict(base["meta"])
         merged_meta.update(meta or {})
@@ -189,6 +190,28 @@ class Warehouse:
             out.close()
         return version
 
+    def compact(self, name: str) -> int:
+        """Rewrite every live partition of ``name`` into one new commit folder.
+
+        Runs that replace a few partitions each leave many folders behind; reads
+        then list and union one folder per run.  Compaction publishes the same rows
+        from a single folder in one commit (readers see the old or the new layout,
+        never a mix) and returns the new version.
+        """
+        entry = self.manifest()["tables"][name]
+        values = sorted(entry["parts"])
+        if len({f.rpartition("/")[0] for f in entry["parts"].values()}) <= 1:
+            return self.version()
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        with_part = T.StructType(schema.fields + [T.StructField(_PART, T.StringType())])
+        rows = None
+        for folder in sorted({f.rpartition("/")[0] for f in entry["parts"].values()}):
+            live = [v for v in values if entry["parts"][v].rpartition("/")[0] == folder]
+            df = (self.spark.read.schema(with_part).parquet(f"{self.root}/{folder}")
+                  .where(F.col(_PART).isin(live)))
+            rows = df if rows is None else rows.unionByName(df)
+        return self.commit({}, parts={name: PartReplace(rows, F.col(_PART), values)})
+
     def _unescape(self, text: str) -> str:
         jvm = self.spark.sparkContext._jvm
         return jvm.java.net.URLDecoder.decode(text, "UTF-8") if "%" in text else text

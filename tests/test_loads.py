@@ -142,3 +142,17 @@ def test_checkpoint_upsert_keeps_other_settings(spark):
     assert out["deliveries_api_to_raw"]["workflow_settings"] == '{"page_limit": 50}'
     assert out["deliveries_raw_to_dds"]["id"] == 4
     assert C.read_checkpoint(C.store_checkpoints(spark, settings, {}), "deliveries_raw_to_dds") == -1
+
+
+def test_compaction_keeps_rows_in_one_folder(spark):
+    from ledgerline.sources.warehouse import PartReplace, Warehouse
+    wh = Warehouse(spark, scratch_path(spark, "wh-compact"))
+    for i, m in enumerate(["a", "b", "c", "b"]):
+        rows = spark.createDataFrame([(i, m)], "id bigint, m string")
+        wh.commit({}, parts={"t": PartReplace(rows, F.col("m"), [m])})
+    before = sorted(tuple(r) for r in wh.read("t").collect())
+    wh.compact("t")
+    folders = {f.rpartition("/")[0] for f in wh.manifest()["tables"]["t"]["parts"].values()}
+    assert len(folders) == 1
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == before == [(0, "a"), (2, "c"), (3, "b")]
+    assert wh.read("t").columns == ["id", "m"]
