@@ -21,9 +21,10 @@ SAMPLES = 64
 BLOCK_DOCS = 1000
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    """21 of the 64 bits as a number between 0 and 1, exclusive."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + F.lit(0.5)) / F.lit(float(1 << 21))
+def _uniform(bits: Column, shift: int, width: int) -> Column:
+    """``width`` of the 64 bits as a number between 0 and 1, exclusive."""
+    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
+    return (part + F.lit(0.5)) * F.lit(0.5 ** width)
 
 
 def _sample(term: Column, log_weight: Column, k: int) -> Column:
@@ -33,13 +34,13 @@ def _sample(term: Column, log_weight: Column, k: int) -> Column:
     the weight is rounded down to exp(r (t - b)) for a whole t, and the term competes by
     ln c - r (t - b + 1).  That value fills the high bits; the low 32 identify term and t.
     """
-    first, second = F.xxhash64(term, F.lit(2 * k)), F.xxhash64(term, F.lit(2 * k + 1))
-    r = -F.ln(_uniform(first, 0) * _uniform(first, 21))
-    ln_c = F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 21)))
-    b = _uniform(second, 42)
+    bits = F.xxhash64(term, F.lit(k))
+    r = -F.ln(_uniform(bits, 0, 13) * _uniform(bits, 13, 13))
+    ln_c = F.ln(-F.ln(_uniform(bits, 26, 13) * _uniform(bits, 39, 13)))
+    b = _uniform(bits, 52, 12)
     t = F.floor(log_weight / r + b)
     rank = ((ln_c - r * (t - b + 1) + 256) * (1 << 21)).cast("long")
-    identity = first.bitwiseXOR(t * 40503).bitwiseAND(F.lit((1 << 32) - 1))
+    identity = bits.bitwiseXOR(t * 40503).bitwiseAND(F.lit((1 << 32) - 1))
     return F.shiftleft(rank, 32).bitwiseOR(identity)
 
 
@@ -101,7 +102,7 @@ def in_blocks(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
     places = F.array_compact(F.array(F.struct(block.alias("block"), F.lit(False).alias("guest")),
                                      F.when(host.isNotNull(), F.struct(host.alias("block"), F.lit(True).alias("guest")))))
     return (docs.select("doc_id", "text", F.explode(places).alias("p"))
-            .select("p.block", "p.guest", "doc_id", "text").repartition(max(1, (len(borders) + 1) // 2), "block"))
+            .select("p.block", "p.guest", "doc_id", "text").repartition(len(borders) + 1, "block"))
 
 
 def fingerprint_with_edits(docs: DataFrame) -> DataFrame:

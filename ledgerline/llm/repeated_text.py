@@ -76,7 +76,7 @@ def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         last = np.append(first[1:], n) - 1
         count = last - first + 1
         # Two strings at most LENGTH apart cover all between them; longer blocks repeat.
-        content = _mix(strings[first] * np.uint64(3) + _mix(strings[last] + count.astype(np.uint64)))
+        content = _mix(strings[first] * np.uint64(3) + _mix(strings[last] + count.astype(np.uint64))) >> np.uint64(8)
         loops = count > GRAMS
         if len(recurs):
             near = np.searchsorted(recurs, first - 2 * LENGTH)
@@ -85,31 +85,32 @@ def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return out
 
 
-def earlier_matches(texts: list[bytes], group: np.ndarray) -> np.ndarray:
-    """For each string of each text: whether it equals an earlier one of the same group.
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+
+
+def earlier_matches(texts: list[bytes]) -> np.ndarray:
+    """For each string of each text: whether it equals an earlier one.
 
     ``texts`` are in order of their place in the corpus.  All suffixes are ranked by
     their first bytes, twice as many in each round.  Where neighbours in suffix order
     share ``LENGTH`` bytes, all but the earliest have a smaller position next to them
     in that stretch, hence a previous factor of that length.
     """
-    sizes = np.array([len(t) for t in texts])
+    half = np.uint64(32)
     data = np.frombuffer(b"".join(texts) + b"\0" * 128, np.uint8)
     rank = np.zeros(len(data) - 8, np.uint64)
     for i in range(8):
         rank = rank << np.uint64(8) | data[i:i + len(rank)]
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    rank = _ranks(rank)
     for width in (8, 16, 32):
-        high, low = rank[:-width], rank[width:]
-        order = np.lexsort((low, high))
-        new = np.append(True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1]))
-        rank = np.empty(len(order), np.uint64)
-        rank[order] = np.cumsum(new).astype(np.uint64)
+        rank = _ranks(rank[:-width] << half | rank[width:])
+    sizes = np.array([len(t) for t in texts])
     counts = sizes - LENGTH + 1
-    position = np.repeat(begins - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-    keys = rank[position + LENGTH - 64], rank[position], np.repeat(group, counts)
-    order = np.lexsort(keys)
-    starts = group_starts(*(k[order] for k in keys))
+    position = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    keys = rank[position] << half | rank[position + LENGTH - 64]
+    order = np.argsort(keys)
+    starts = group_starts(keys[order])
     earliest = np.minimum.reduceat(order, starts)
     matched = np.empty(len(order), bool)
     matched[order] = order > np.repeat(earliest, np.diff(np.append(starts, len(order))))
@@ -152,7 +153,7 @@ def _match_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         doc, start = (table.column(c).to_numpy() for c in ("doc_id", "start"))
         texts = table.column("piece").to_pylist()
         counts = np.array([len(t) - LENGTH + 1 for t in texts])
-        matched = earlier_matches(texts, table.column("least").to_numpy())
+        matched = earlier_matches(texts)
         row = np.repeat(np.arange(len(texts)), counts)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         hits = np.flatnonzero(matched)
