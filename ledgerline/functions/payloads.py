@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # Required keys of an API courier record, and of an API delivery record in the
 # order the API sends them; address is carried but never required.
 COURIER_KEYS = ("_id", "name")
@@ -34,24 +32,33 @@ OPEN_END = _dt.datetime(2099, 12, 31, 0, 0, 0)
 
 MONEY = T.DecimalType(19, 5)
 
+LOCAL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{6})?\z"
+
 STATUS_OK = "ok"
 STATUS_CORRUPT = "corrupt"
 STATUS_MISSING = "missing"
 STATUS_INVALID = "invalid"
 
 
-def payload_struct(text: Column, keys: tuple[str, ...]) -> Column:
-    """Parse JSON text into a struct of ``VARIANT`` fields plus the corrupt flag."""
-    schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
-                                      "mode": "PERMISSIVE",
-                                      "allowSingleQuotes": "true"})
+def payload_structs(text: Column, keys: tuple[str, ...]) -> Column:
+    """Parse JSON text into a one-element array of a struct of ``VARIANT`` fields.
+
+    The text is read as the first of two elements of a JSON array, so that any text before
+    or after the object makes it unreadable; the element is then NULL.  Exploding the array keeps
+    the optimizer from repeating the parse in filters on its fields.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(k, T.VariantType()) for k in keys]))
+    return _only_object(text, schema, {"allowSingleQuotes": "true"})
+
+
+def _only_object(text: Column, schema: T.ArrayType, options: dict[str, str]) -> Column:
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, options | {"mode": "PERMISSIVE"})
+    return F.transform(F.array(listed), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0))))
 
 
 def is_readable(parsed: Column) -> Column:
     """True when the text parsed as a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def is_present(v: Column) -> Column:
@@ -71,7 +78,11 @@ def as_string(v: Column) -> Column:
 def as_timestamp(v: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.ffffff]`` text read as a local time without zone."""
     return F.when(variant_type(v) == F.lit("STRING"),
-                  F.try_variant_get(v, "$", "string").try_cast(T.TimestampNTZType()))
+                  _local_time(F.try_variant_get(v, "$", "string")))
+
+
+def _local_time(text: Column) -> Column:
+    return F.when(text.rlike(LOCAL_TIME), text.try_cast(T.TimestampNTZType()))
 
 
 def as_rating(v: Column) -> Column:
@@ -109,8 +120,8 @@ def parse_couriers(log: DataFrame, keep_text: bool = False) -> DataFrame:
     update_ts`` (and ``object_value`` when asked).  Extra keys are ignored; names
     keep case, spaces and Unicode.
     """
-    p = payload_struct(F.col("object_value"), COURIER_KEYS)
-    parsed = log.select("id", "update_ts", "object_value", p.alias("p"))
+    p = payload_structs(F.col("object_value"), COURIER_KEYS)
+    parsed = log.select("id", "update_ts", "object_value", F.explode(p).alias("p"))
     readable = is_readable(F.col("p"))
     vid, vname = F.col("p")["_id"], F.col("p")["name"]
     cid = F.when(readable, as_string(vid))
@@ -157,8 +168,8 @@ def parse_deliveries(log: DataFrame, keep_address: bool = False,
     non-null and ``rate > 0``; a rating above 5 is accepted.
     """
     keys = DELIVERY_KEYS if keep_address else tuple(k for k in DELIVERY_KEYS if k != "address")
-    p = payload_struct(F.col("object_value"), keys)
-    parsed = log.select("id", "update_ts", "object_value", p.alias("p"))
+    p = payload_structs(F.col("object_value"), keys)
+    parsed = log.select("id", "update_ts", "object_value", F.explode(p).alias("p"))
     pc = F.col("p")
     readable = is_readable(pc)
     typed = typed_delivery_columns(pc)
@@ -179,8 +190,8 @@ def parse_deliveries(log: DataFrame, keep_address: bool = False,
 
 def readable_courier_keys(log: DataFrame) -> DataFrame:
     """``id, courier_id`` of readable delivery rows; parses only the courier key."""
-    p = payload_struct(F.col("object_value"), ("courier_id",))
-    parsed = log.select("id", p.alias("p"))
+    p = payload_structs(F.col("object_value"), ("courier_id",))
+    parsed = log.select("id", F.explode(p).alias("p"))
     return parsed.select("id", F.when(is_readable(F.col("p")),
                                       as_string(F.col("p")["courier_id"])).alias("courier_id"),
                          is_readable(F.col("p")).alias("readable"))
@@ -188,12 +199,9 @@ def readable_courier_keys(log: DataFrame) -> DataFrame:
 
 def strict_json_object(text: Column) -> Column:
     """True when the text is a JSON object under strict JSON (double quotes only)."""
-    schema = T.StructType([T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
-                                        "mode": "PERMISSIVE",
-                                        "allowSingleQuotes": "false",
-                                        "allowNonNumericNumbers": "false"})
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    schema = T.ArrayType(T.StructType([T.StructField("_id", T.VariantType())]))
+    parsed = _only_object(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.get(parsed, F.lit(0)).isNotNull()
 
 
 def normalize_quotes(text: Column) -> Column:

@@ -74,9 +74,9 @@ def payout_floor(p: Column) -> Column:
 
 def rounded_rate_avg(rate_sum: Column, n: Column) -> Column:
     """Mean rating rounded half up to one decimal, computed on integers."""
-    num = (rate_sum * 20 + n).cast(T.DecimalType(38, 0))
-    den = (n * 2).cast(T.DecimalType(38, 0))
-    tenths = F.floor(num / den)
+    num, den = rate_sum * 20 + n, n * 2
+    # what is left is a multiple of the divisor, so the decimal division is exact
+    tenths = (num - num % den).cast(T.DecimalType(20, 0)) / den.cast(T.DecimalType(20, 0))
     return (tenths.cast(T.DecimalType(20, 0)) / F.lit(10)).cast(RATE_AVG)
 
 

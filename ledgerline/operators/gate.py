@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,7 @@ def find_blocker(rows: DataFrame, known: DataFrame, key: str,
                  order_col: str = "id") -> Blocker:
     """Smallest ``order_col`` among rows whose non-null ``key`` is not in ``known``."""
     candidates = rows.where(F.col(key).isNotNull()).select(order_col, key)
-    unknown = candidates.join(broadcast_if_small(known.select(key).distinct()),
+    unknown = candidates.join((known.select(key).distinct()),
                               on=key, how="left_anti")
     r = unknown.agg(F.min(order_col).alias("b"), F.min_by(key, order_col).alias("k")).first()
     return Blocker(None if r is None or r["b"] is None else int(r["b"]),

@@ -89,4 +89,5 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``)."""
-    return F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")

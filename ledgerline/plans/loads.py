@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import payloads as P
 from ledgerline.operators import gate, merge
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import checkpoints as C
 from ledgerline.sources import tables as TB
 
@@ -102,7 +101,7 @@ def load_couriers(raw: DataFrame, dimension: DataFrame, last_loaded_id: int) ->
     accepted = parsed.where("valid")
     firsts = merge.first_by_key(accepted, "courier_id", "id",
                                 ["courier_name", "active_from", "active_to"])
-    added = (firsts.join(broadcast_if_small(dimension.select("courier_id")),
+    added = (firsts.join((dimension.select("courier_id")),
                          "courier_id", "left_anti")
              .select(F.col("first_id").alias("id"), "courier_id", "courier_name",
                      "active_from", "active_to"))

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerline.functions import payouts as PO
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quality import Constraints
 
 LEDGER_COLUMNS = ("courier_id", "courier_name", "settlement_year", "settlement_month",
@@ -49,6 +48,12 @@ SETTLEMENT_CONSTRAINTS = Constraints(keys=SETTLEMENT_KEYS, not_null=SETTLEMENT_C
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
+# Sums and payouts keep all their places when multiplied by a share: wider types would
+# make the product drop digits before the final rounding.
+TOTAL = T.DecimalType(29, 5)
+PAYOUT = T.DecimalType(33, 7)
+
+
 def courier_months(facts: DataFrame, with_tier_payouts: bool) -> DataFrame:
     """Partial aggregate per courier and month of ``order_ts``.
 
@@ -70,7 +75,7 @@ def courier_months(facts: DataFrame, with_tier_payouts: bool) -> DataFrame:
 
 
 def _with_names(rows: DataFrame, couriers: DataFrame) -> DataFrame:
-    names = broadcast_if_small(couriers.select("courier_id", "courier_name"))
+    names = (couriers.select("courier_id", "courier_name"))
     return rows.join(names, "courier_id", "left")
 
 
@@ -82,9 +87,9 @@ def ledger_monthly(facts: DataFrame, couriers: DataFrame) -> DataFrame:
 def monthly_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
     """Monthly ledger rows from courier-month aggregates (with tier payouts)."""
     idx = PO.tier_index(F.col("rate_sum"), F.col("n"))
-    order_sum = F.lit(None).cast(T.DecimalType(38, 7))
+    order_sum = F.lit(None).cast(PAYOUT)
     for i in range(len(PO.TIERS)):
-        order_sum = F.when(idx == i, F.col(f"pay{i}")).otherwise(order_sum)
+        order_sum = F.when(idx == i, F.col(f"pay{i}").cast(PAYOUT)).otherwise(order_sum)
     out = m.select(
         "courier_id", "settlement_year", "settlement_month",
         F.col("n").cast("int").alias("orders_count"),
@@ -114,11 +119,11 @@ def lifetime_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
     window over each courier's month rows."""
     w = Window.partitionBy("courier_id")
     life = m.select("courier_id", "settlement_year", "settlement_month",
-                    F.sum("n").over(w).alias("n"), F.sum("total").over(w).alias("total"),
+                    F.sum("n").over(w).alias("n"), F.sum("total").over(w).cast(TOTAL).alias("total"),
                     F.sum("rate_sum").over(w).alias("rate_sum"),
-                    F.sum("tips").over(w).alias("tips"))
+                    F.sum("tips").over(w).cast(TOTAL).alias("tips"))
     payout = PO.payout_floor(PO.lifetime_share_payout(F.col("total"), F.col("rate_sum"),
-                                                      F.col("n")))
+                                                      F.col("n"))).cast(PAYOUT)
     out = life.select(
         "courier_id", "settlement_year", "settlement_month",
         F.col("n").cast("int").alias("orders_count"),
@@ -156,9 +161,9 @@ def restaurant_settlement(versions: DataFrame, orders: DataFrame, lines: DataFra
               .select(F.col("id").alias("version_id"), "restaurant_name"))
     days = time_points.select(F.col("id").alias("timestamp_id"),
                               F.col("date").alias("settlement_date"))
-    j = (closed.join(broadcast_if_small(active), "version_id")
+    j = (closed.join(active, "version_id")
          .join(per_order, "order_id")
-         .join(broadcast_if_small(days), "timestamp_id"))
+         .join(days, "timestamp_id"))
     g = j.groupBy("version_id", "restaurant_name", "settlement_date").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.sum("total").alias("total"), F.sum("bonus_paid").alias("bonus_paid"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import merge
 from ledgerline.operators import quality as Q
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import marts as M
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables as TB
@@ -96,7 +95,7 @@ def restaurant_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 def _order_dates(spark: SparkSession, root: str) -> DataFrame:
     tp = TB.read_table(spark, root, TB.TIME_POINTS)
-    return broadcast_if_small(tp.select(F.col("id").alias("timestamp_id"), "date", "ts"))
+    return (tp.select(F.col("id").alias("timestamp_id"), "date", "ts"))
 
 
 def restaurant_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +104,7 @@ def restaurant_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("version_id"), F.col("restaurant_id").alias("restaurant_key"))
     orders = TB.read_table(spark, root, TB.ORDER_HEADS).select(
         F.col("restaurant_id").alias("version_id"), "timestamp_id", "order_status")
-    j = (orders.join(broadcast_if_small(versions), "version_id")
+    j = (orders.join(versions, "version_id")
          .join(_order_dates(spark, root), "timestamp_id"))
     g = (j.groupBy("restaurant_key", F.year("date").alias("order_year"),
                    F.month("date").alias("order_month"))
@@ -130,7 +129,7 @@ def expired_version_orders(spark: SparkSession, root: str,
               .select(F.col("id").alias("order_id"), F.col("restaurant_id").alias("version_id")))
     per_order = (TB.read_table(spark, root, TB.ORDER_LINES).groupBy("order_id")
                  .agg(F.sum("total_sum").alias("total")))
-    j = orders.join(broadcast_if_small(versions), "version_id").join(per_order, "order_id")
+    j = orders.join(versions, "version_id").join(per_order, "order_id")
     return (j.groupBy("version_id", "restaurant_key", "restaurant_name", "active_to")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("total").cast("decimal(29,5)").alias("total_sum"))
@@ -194,10 +193,10 @@ def order_version_check(spark: SparkSession, root: str) -> DataFrame:
     filter on validity -- no cross product of orders and versions.
     """
     versions = TB.read_table(spark, root, TB.RESTAURANT_VERSIONS)
-    named = broadcast_if_small(versions.select(
+    named = (versions.select(
         F.col("id").alias("named_id"), F.col("restaurant_id").alias("restaurant_key"),
         F.col("active_from").alias("n_from"), F.col("active_to").alias("n_to")))
-    candidates = broadcast_if_small(versions.select(
+    candidates = (versions.select(
         F.col("id").alias("cand_id"), F.col("restaurant_id").alias("cand_key"),
         F.col("active_from").alias("c_from"), F.col("active_to").alias("c_to")))
     orders = TB.read_table(spark, root, TB.ORDER_HEADS).select(

@@ -9,13 +9,13 @@ checkpoint never runs ahead of the stored rows and a replay is harmless.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import payloads as P
 from ledgerline.operators import gate, merge
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import checkpoints as C
 from ledgerline.plans import loads as L
 from ledgerline.session import scratch_path
@@ -88,8 +88,12 @@ class WarehouseLoader:
                        meta={"couriers_checkpoint": res.checkpoint})
         return res
 
-    def run_deliveries(self, max_rows: int | None = None) -> L.DeliveryLoad:
-        """One delivery run; with ``max_rows``, only the next that many log rows."""
+    def run_deliveries(self, max_rows: int | None = None, also: Callable | None = None) -> L.DeliveryLoad:
+        """One delivery run; with ``max_rows``, only the next that many log rows.
+
+        ``also(load, facts_before, fact_days)`` may return further tables and metadata,
+        which are committed together with the facts and their checkpoint.
+        """
         settings = self.settings()
         start = C.read_checkpoint(settings, C.DELIVERIES_WORKFLOW)
         raw = self.delivery_log
@@ -108,11 +112,13 @@ class WarehouseLoader:
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
         parts = {FCT_DELIVERIES: self.fact_days(facts, res.batch),
                  DELIVERY_QUARANTINE: _run_part(res.quarantine, start)}
+        meta = {"deliveries_checkpoint": res.checkpoint, "blocker_id": res.blocker.id,
+                "waiting_rows": res.waiting_rows}
         try:
-            self.wh.commit(tables, parts=parts,
-                           meta={"deliveries_checkpoint": res.checkpoint,
-                                 "blocker_id": res.blocker.id,
-                                 "waiting_rows": res.waiting_rows})
+            if also is not None:
+                more_tables, more_meta = also(res, facts, parts[FCT_DELIVERIES])
+                tables, meta = tables | more_tables, meta | more_meta
+            self.wh.commit(tables, parts=parts, meta=meta)
         finally:
             res.release()
         return res
@@ -126,7 +132,7 @@ class WarehouseLoader:
         of the facts, semi-joined with the batch keys.  The day values (a few per
         run) are collected on the driver; only those days are read and rewritten.
         """
-        keys = broadcast_if_small(batch.select("delivery_id"))
+        keys = (batch.select("delivery_id"))
         before = facts.select("delivery_id", "order_ts").join(keys, "delivery_id", "left_semi")
         months = (batch.select(fact_partition().alias("m"))
                   .unionByName(before.select(fact_partition().alias("m"))).distinct())
@@ -250,7 +256,7 @@ def courier_lookup(spark: SparkSession, root: str,
 
 def lookup_couriers(keys: DataFrame, couriers: DataFrame) -> DataFrame:
     """``courier_id, found, courier_name`` for a table of keys (exact match)."""
-    dim = broadcast_if_small(couriers.select("courier_id", "courier_name",
+    dim = (couriers.select("courier_id", "courier_name",
                                              F.lit(True).alias("__hit")))
     return keys.join(dim, "courier_id", "left").select(
         "courier_id", F.coalesce(F.col("__hit"), F.lit(False)).alias("found"), "courier_name")
@@ -274,6 +280,9 @@ def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOK
                       days: int = 7) -> DataFrame:
     """Re-read the last ``days`` days of orders and upsert them into the facts."""
     w = WarehouseLoader(spark, root)
+    # rows landed later would be newer than what is read again here
+    w.courier_log = w.courier_log.where(F.col("update_ts") < F.lit(as_of))
+    w.delivery_log = w.delivery_log.where(F.col("update_ts") < F.lit(as_of))
     w.run_couriers()
     w.run_deliveries()
     reread = lookback_versions(w.delivery_log, as_of, days)

@@ -35,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and stream checkpoints below it.  When the setting is
-    absent, a local-mode session gets a fresh temporary folder (set on the
-    session so that ``DataFrame.checkpoint`` uses it too); any other session
+    absent, a local-mode session gets a fresh temporary folder, which
+    ``DataFrame.checkpoint`` uses too; any other session
     must name a shared folder, because executors on other hosts cannot see a
     machine-local path.
     """
@@ -48,7 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -2,8 +2,8 @@
 
 Each commit writes every changed table to a fresh folder, then publishes a new
 numbered manifest that maps every table name to its current folder.  The manifest
-is created with ``overwrite=false`` on the cluster file system, so two writers
-cannot both publish the same version, and readers always see a set of tables that
+is written under another name and then renamed without overwriting, so a writer that
+dies leaves no half-written version, two writers cannot both publish the same one, and readers always see a set of tables that
 was committed together: both marts or neither, facts together with their
 checkpoint.  A table is never overwritten in place, so a plan may read a table and
 write its successor in the same job.
@@ -147,6 +147,7 @@ class Warehouse:
         visible, so a failure part-way leaves the previous version current.  A
         partitioned table rewrites only its touched partitions.
         """
+        latest = self.version()
         base = self.manifest()
         folders = dict(base["tables"])
         for name, df in tables.items():
@@ -176,20 +177,30 @@ class Warehouse:
             folders[name] = entry
         merged_meta = dict(base["meta"])
         merged_meta.update(meta or {})
-        version = base["version"] + 1
+        version = latest + 1
         doc = json.dumps({"version": version, "tables": folders, "meta": merged_meta},
                          sort_keys=True)
         target = self._Path(f"{self.root}/{_MANIFESTS}/{version:012d}.json")
-        try:
-            out = self._fs.create(target, False)
-        except Exception as exc:  # the file system refuses an existing manifest
-            raise CommitConflict(f"manifest {version} already exists") from exc
+        draft = self._Path(f"{self.root}/{_MANIFESTS}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(doc.encode("utf-8")))
         finally:
             out.close()
+        self._publish(draft, target)
         return version
 
+    def _publish(self, draft, target) -> None:
+        """Give a complete manifest its number; fails if another writer took it."""
+        jvm = self.spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(target), no_overwrite)
+        except Exception as exc:
+            raise CommitConflict(f"{target.getName()} already exists") from exc
+
     def compact(self, name: str) -> int:
         """Rewrite every live partition of ``name`` into one new commit folder.
 

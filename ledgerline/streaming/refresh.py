@@ -13,7 +13,7 @@ and the state that grows is the warehouse tables themselves, not stream state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,18 @@ LATEST = "delivery_latest_versions"
 MONTH_TOTALS = "agg_courier_months"
 
 
-def log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def table_glob(root: str, name: str) -> str:
+    """A path that streams table ``name``, be it one file or a folder of part files.
+
+    A file source takes a pattern but not the path of a single file.
+    """
+    return f"{root.rstrip('/')}/{name}.[p]arquet"
+
+
+def log_stream(spark: SparkSession, folder: str,
                files_per_trigger: int | None = None) -> DataFrame:
-    """A raw log read as a stream from ``folder`` (optionally only files matching a glob)."""
+    """A raw log read as a stream from ``folder``, which may be a pattern."""
     r = spark.readStream.schema(LOG_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
     return r.parquet(folder)
@@ -79,10 +85,10 @@ def courier_dimension_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame,
 
 
 def run_courier_dimension(spark: SparkSession, folder: str, warehouse_root: str,
-                          file_glob: str | None = None, files_per_trigger: int | None = None) -> Warehouse:
+                          files_per_trigger: int | None = None) -> Warehouse:
     """Process every courier row available now; can be stopped and started again."""
     wh = Warehouse(spark, warehouse_root)
-    _run(log_stream(spark, folder, file_glob, files_per_trigger),
+    _run(log_stream(spark, folder, files_per_trigger),
          lambda df, bid: courier_dimension_batch(spark, wh, df, bid),
          f"{warehouse_root}/_streams/couriers")
     return wh
@@ -90,13 +96,17 @@ def run_courier_dimension(spark: SparkSession, folder: str, warehouse_root: str,
 
 def streaming_courier_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The courier dimension maintained from the raw courier stream."""
-    wh = run_courier_dimension(spark, root, scratch_path(spark, "warehouse"),
-                               file_glob=f"{TB.COURIER_LOG}.parquet")
+    wh = run_courier_dimension(spark, table_glob(root, TB.COURIER_LOG), scratch_path(spark, "warehouse"))
     return wh.read(WJ.DIM_COURIERS)
 
 
 # -- hourly deliveries -----------------------------------------------------------
 
+def _hour(ts: Column) -> Column:
+    """The start of a local time's hour, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch to the per-hour counts, each delivery counted once.
 
@@ -109,7 +119,7 @@ def hourly_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id:
     fresh = (valid.groupBy("delivery_id")
              .agg(F.max_by(F.struct("order_ts", "sum"), "id").alias("w"), F.max("id").alias("id"))
              .select("delivery_id", "id",
-                     F.date_trunc("hour", "w.order_ts").cast("timestamp_ntz").alias("hour_start"),
+                     _hour(F.col("w.order_ts")).alias("hour_start"),
                      F.col("w.sum").alias("sum")))
     latest_schema = "delivery_id string, id bigint, hour_start timestamp_ntz, sum decimal(19,5)"
     old = wh.read(LATEST) if wh.has(LATEST) else spark.createDataFrame([], latest_schema)
@@ -134,17 +144,16 @@ def hourly_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id:
 
 
 def run_hourly(spark: SparkSession, folder: str, warehouse_root: str,
-               file_glob: str | None = None, files_per_trigger: int | None = None) -> Warehouse:
+               files_per_trigger: int | None = None) -> Warehouse:
     wh = Warehouse(spark, warehouse_root)
-    _run(log_stream(spark, folder, file_glob, files_per_trigger),
+    _run(log_stream(spark, folder, files_per_trigger),
          lambda df, bid: hourly_batch(spark, wh, df, bid), f"{warehouse_root}/_streams/hourly")
     return wh
 
 
 def streaming_hourly_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per-hour delivery counts and totals maintained from the raw delivery stream."""
-    wh = run_hourly(spark, root, scratch_path(spark, "warehouse"),
-                    file_glob=f"{TB.DELIVERY_LOG}.parquet")
+    wh = run_hourly(spark, table_glob(root, TB.DELIVERY_LOG), scratch_path(spark, "warehouse"))
     return wh.read(HOURLY)
 
 
@@ -155,7 +164,7 @@ def _affected_months(changed: DataFrame) -> DataFrame:
                           F.month("order_ts").alias("settlement_month")).distinct()
 
 
-def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, couriers: DataFrame,
+def refresh_ledgers(wh: Warehouse, fresh_days: PartReplace, couriers: DataFrame,
                     changed: DataFrame) -> dict[str, DataFrame]:
     """Recompute only the ledger rows touched by ``changed`` fact versions.
 
@@ -164,6 +173,7 @@ def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, courie
     courier-months are re-aggregated, from the fact days of those months; monthly
     rows are rebuilt from them, and the lifetime rows of a touched courier from
     its month aggregates -- a few rows per courier, never a rescan of its facts.
+    ``fresh_days`` is the new content of the fact days that the same commit will store.
     """
     months = _affected_months(changed)
     couriers_hit = months.select("courier_id").distinct()
@@ -171,15 +181,17 @@ def refresh_ledgers(spark: SparkSession, wh: Warehouse, facts: DataFrame, courie
     # (the month values are few and read on the driver)
     touched = {r["m"] for r in changed.select(F.date_format("order_ts", "yyyy-MM").alias("m"))
                .distinct().collect()}
-    days = [d for d in wh.partitions(WJ.FCT_DELIVERIES) if d[:7] in touched]
-    month_facts = wh.read_parts(WJ.FCT_DELIVERIES, days) if wh.has(WJ.FCT_DELIVERIES) else facts
+    first = not wh.has(MONTH_TOTALS)  # then every stored fact is aggregated once
+    days = [d for d in wh.partitions(WJ.FCT_DELIVERIES)
+            if (first or d[:7] in touched) and d not in set(fresh_days.touched)]
+    month_facts = fresh_days.rows
+    if days:
+        month_facts = month_facts.unionByName(wh.read_parts(WJ.FCT_DELIVERIES, days))
     keys = list(M.LEDGER_KEYS)
-    fresh = M.courier_months(month_facts, with_tier_payouts=True).join(months, keys, "left_semi")
-    if wh.has(MONTH_TOTALS):
+    totals = M.courier_months(month_facts, with_tier_payouts=True)
+    fresh = totals.join(months, keys, "left_semi")
+    if not first:
         totals = wh.read(MONTH_TOTALS).join(months, keys, "left_anti").unionByName(fresh)
-    else:
-        # first refresh of this warehouse: aggregate every stored fact once
-        totals = M.courier_months(facts, with_tier_payouts=True)
     part_monthly = M.monthly_from_months(fresh, couriers).select(*M.LEDGER_COLUMNS)
     part_life = M.lifetime_from_months(totals.join(couriers_hit, "courier_id", "left_semi"),
                                        couriers)
@@ -211,17 +223,18 @@ def warehouse_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_i
                                 courier_log=wh.read(WJ.RAW_COURIERS),
                                 delivery_log=wh.read(WJ.RAW_DELIVERIES))
     loader.run_couriers()
-    old_facts = loader.facts()
-    res = loader.run_deliveries()
-    if with_ledgers:
+
+    def ledgers(res: L.DeliveryLoad, old_facts: DataFrame, days: PartReplace):
+        """Ledger tables and batch marker, committed together with the facts."""
+        done = {"stream:load": batch_id}
+        if not with_ledgers:
+            return {}, done
         changed_new = res.batch.select("courier_id", "order_ts")
         changed_old = (old_facts.join(res.batch.select("delivery_id"), "delivery_id", "left_semi")
                        .select("courier_id", "order_ts"))
-        ledgers = refresh_ledgers(spark, wh, loader.facts(), loader.couriers(),
-                                  changed_new.unionByName(changed_old))
-        wh.commit(ledgers, meta={"stream:load": batch_id})
-    else:
-        wh.commit({}, meta={"stream:load": batch_id})
+        return refresh_ledgers(wh, days, loader.couriers(), changed_new.unionByName(changed_old)), done
+
+    loader.run_deliveries(also=ledgers)
 
 
 def run_warehouse(spark: SparkSession, root: str, warehouse_root: str,
@@ -234,11 +247,11 @@ def run_warehouse(spark: SparkSession, root: str, warehouse_root: str,
     """
     wh = Warehouse(spark, warehouse_root)
     if courier_folder is None:
-        c = log_stream(spark, root, f"{TB.COURIER_LOG}.parquet")
-        d = log_stream(spark, root, f"{TB.DELIVERY_LOG}.parquet")
+        c = log_stream(spark, table_glob(root, TB.COURIER_LOG))
+        d = log_stream(spark, table_glob(root, TB.DELIVERY_LOG))
     else:
-        c = log_stream(spark, courier_folder, None, files_per_trigger)
-        d = log_stream(spark, delivery_folder, None, files_per_trigger)
+        c = log_stream(spark, courier_folder, files_per_trigger)
+        d = log_stream(spark, delivery_folder, files_per_trigger)
     stream = c.withColumn("log", F.lit("courier")).unionByName(
         d.withColumn("log", F.lit("delivery")))
     _run(stream, lambda df, bid: warehouse_batch(spark, wh, df, bid, root, with_ledgers),

@@ -1,6 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ledgerline.functions import payouts as PO
 from ledgerline.operators import quality as Q
 from ledgerline.plans import loads as L
 from ledgerline.plans import marts as M
@@ -158,3 +161,21 @@ def test_payout_statement_adds_up_to_the_ledger(spark):
     assert sums == ledger
     d2 = [r for r in st.collect() if r["delivery_id"] == "d2"][0]
     assert d2["tier_percent"] == 8 and d2["order_payout"] == D("320.00000")
+
+
+def _fact_rows(spark, rows):
+    return spark.createDataFrame(rows, "courier_id string, order_ts string, rate int, sum string, tip_sum string").select(
+        "courier_id", F.col("order_ts").cast("timestamp_ntz").alias("order_ts"), "rate",
+        F.col("sum").cast("decimal(19,5)").alias("sum"), F.col("tip_sum").cast("decimal(19,5)").alias("tip_sum"))
+
+
+def test_mean_rating_of_a_very_large_group(spark):
+    got = spark.sql("SELECT 8100004L AS s, 2000001L AS n").select(PO.rounded_rate_avg(F.col("s"), F.col("n"))).first()[0]
+    assert float(got) == 4.0
+
+
+def test_money_is_rounded_once(spark):
+    facts = _fact_rows(spark, [("c", "2025-01-15 10:00:00", 3, "2000.00009", "0")])
+    couriers = spark.createDataFrame([("c", "name")], "courier_id string, courier_name string")
+    assert str(M.ledger_lifetime(facts, couriers).first()["courier_order_sum"]) == "100.00000"
+    assert str(M.ledger_monthly(facts, couriers).first()["courier_reward_sum"]) == "100.00000"

@@ -75,3 +75,36 @@ def test_parsing_matches_plain_python_on_real_logs(spark, small_root):
             else:
                 assert got[r["id"]]["courier_id"] == expect[1]
                 assert got[r["id"]]["courier_name"] == expect[2]
+
+
+GOOD = {"order_id": "o", "order_ts": "2025-01-15 10:00:00", "delivery_id": "d", "courier_id": "c",
+        "address": "a", "delivery_ts": "2025-01-15 10:30:00.123456", "rate": 5, "sum": 10, "tip_sum": 1}
+
+
+def _status_of(spark, texts):
+    rows = [(i, t) for i, t in enumerate(texts)]
+    log = spark.createDataFrame(rows, "id long, object_value string").withColumn(
+        "update_ts", F.lit("2025-02-01 00:00:00").cast("timestamp_ntz"))
+    return [r["status"] for r in P.parse_deliveries(log).orderBy("id").collect()]
+
+
+def test_only_the_stated_timestamp_form_is_valid(spark):
+    import json
+    # deliberately odd timestamps, made up for this test
+    odd = ["2025", "2025-01-15", "2025-01-15T10:00:00Z", "2025-01-15 10:00:00+03:00", "2025-01-15 10:00:00.12"]
+    texts = [json.dumps(GOOD)] + [json.dumps(GOOD | {"order_ts": t}) for t in odd]
+    assert _status_of(spark, texts) == ["ok"] + ["invalid"] * len(odd)
+
+
+def test_text_around_the_object_makes_it_unreadable(spark):
+    import json
+    good = json.dumps(GOOD)
+    # deliberately corrupted payloads, made up for this test
+    texts = [good + " xyz", good + "," + good, good[:-1], "", good + "]", " " + good + " ", str(GOOD)]
+    assert _status_of(spark, texts) == ["corrupt"] * 5 + ["ok"] * 2
+
+
+def test_filtered_parse_reads_each_payload_once(spark):
+    log = spark.createDataFrame([], "id long, object_value string, update_ts timestamp_ntz")
+    plan = P.parse_deliveries(log).where("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

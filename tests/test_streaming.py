@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger_jobs as LJ
@@ -7,6 +8,7 @@ from ledgerline.plans import loads as L
 from ledgerline.plans import warehouse_jobs as WJ
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables as TB
+from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import refresh as SR
 
 
@@ -50,7 +52,6 @@ def test_stream_with_restarts_equals_batch_load(spark, small_root):
 
 def test_replayed_batch_is_not_applied_twice(spark, small_root):
     wh_root = scratch_path(spark, "stream-replay")
-    from ledgerline.sources.warehouse import Warehouse
     wh = Warehouse(spark, wh_root)
     rows = TB.read_table(spark, small_root, TB.DELIVERY_LOG)
     SR.hourly_batch(spark, wh, rows, 0)
@@ -74,3 +75,45 @@ def test_stream_lifetime_ledger_equals_batch(spark, small_root):
     got = {tuple(r) for r in wh.read(SR.LEDGER_LIFETIME).collect()}
     expect = {tuple(r) for r in LJ.lifetime_ledger(spark, small_root).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("stopped_at", [2, 3])
+def test_stream_stopped_within_a_trigger_loses_nothing(spark, small_root, monkeypatch, stopped_at):
+    root = scratch_path(spark, "stream-stop")
+    rows = None
+    for name, log in (("courier", TB.COURIER_LOG), ("delivery", TB.DELIVERY_LOG)):
+        part = TB.read_table(spark, small_root, log).withColumn("log", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    commit, calls = Warehouse.commit, []
+
+    def stop_once(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == stopped_at:
+            raise RuntimeError("stopped")
+        return commit(self, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "commit", stop_once)
+    wh = Warehouse(spark, root)
+    with pytest.raises(RuntimeError, match="stopped"):
+        SR.warehouse_batch(spark, wh, rows, 0, small_root)
+    SR.warehouse_batch(spark, wh, rows, 0, small_root)
+    ledger = wh.read(SR.LEDGER_MONTHLY)
+    expect = LJ.monthly_ledger(spark, small_root).select(*ledger.columns)
+    assert {tuple(r) for r in ledger.collect()} == {tuple(r) for r in expect.collect()}
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_root):
+    root = scratch_path(spark, "folder-tables")
+    TB.read_table(spark, small_root, TB.COURIER_LOG).repartition(2).write.parquet(TB.table_path(root, TB.COURIER_LOG))
+    got = SR.run_courier_dimension(spark, SR.table_glob(root, TB.COURIER_LOG), f"{root}/warehouse").read(WJ.DIM_COURIERS)
+    assert {r["courier_id"] for r in got.collect()} == {
+        r["courier_id"] for r in L.courier_dimension(spark, small_root).collect()}
+
+
+def test_a_dead_writer_does_not_block_the_warehouse(spark):
+    root = scratch_path(spark, "dead-writer")
+    wh = Warehouse(spark, root)
+    wh.commit({"t": spark.range(1)})
+    wh._fs.create(wh._Path(f"{root}/_manifests/{2:012d}.json"), False).close()
+    wh.commit({"t": spark.range(3)})
+    assert wh.read("t").count() == 3
