@@ -143,3 +143,15 @@ def test_sessions_match_a_sorted_scan(spark):
             expect.add((c, t, start))
             prev = t
     assert got == expect
+
+
+def test_durations_do_not_depend_on_the_time_zone(spark):
+    from ledgerline.operators.stats import micros_between
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 01:45:00' AS a, TIMESTAMP_NTZ'2025-03-09 03:15:00.000001' AS b").select(
+            micros_between(F.col("a"), F.col("b"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == 90 * 60 * 1_000_000 + 1
