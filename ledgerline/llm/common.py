@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 
 def fold(doc_id: Column, folds: int) -> Column:
-    """A stable fold number from 0 to ``folds - 1`` for a document id."""
+    """A stable fold number from 0 to ``folds - 1`` for a document id; null without an id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 

@@ -35,17 +35,17 @@ AUDIT, RECALL, TRIES = 200, 0.95, 3
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, label, unit``: directions in double precision.
 
-    ``unit`` is null if the label or vector is null, or the vector is zero or has null or
+    ``unit`` is null if the id, label or vector is null, or the vector is zero or has null or
     non-finite components.
     """
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = []
-            for label, v in zip(batch.column(1), batch.column(2)):
+            for vec_id, label, v in zip(*batch.columns):
                 x = np.array([np.nan if c is None else c for c in v.as_py() or ()], float)
                 largest = np.abs(x).max(initial=0.0)
-                good = label.is_valid and 0 < largest < np.inf
+                good = vec_id.is_valid and label.is_valid and 0 < largest < np.inf
                 x = x / largest if good else x
                 units.append((x / np.linalg.norm(x) + 0.0).tobytes() if good else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.binary())],
@@ -206,7 +206,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
     Vectors link if they have the same label and at least the threshold's cosine.  Null
-    labels, and vectors that are null, zero or have null or non-finite components, link
+    ids, null labels, and vectors that are null, zero or have null or non-finite components, link
     with nothing.  Equal directions count as one vector with copies.  If an audit against
     brute force finds too few links, the search goes on from other random buckets.
     """
@@ -236,7 +236,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     return (units.join(found, ["label", "unit"], "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -91,7 +91,8 @@ def in_blocks(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
         within = F.size(F.filter(F.get(F.lit([[borders[0]], *groups]), F.col("head")), lambda b: b <= F.col("doc_id")))
         block = F.when(F.col("head") == 0, 0).otherwise((F.col("head") - 1) * stride + within)
         docs, ids = docs.withColumn("head", head), ids.withColumn("head", head)
-    first = sorted((r["first"], r["block"]) for r in ids.groupBy(block.alias("block")).agg(F.min("doc_id").alias("first")).collect())
+    first = sorted((r["first"], r["block"]) for r in ids.where("doc_id is not null")
+                   .groupBy(block.alias("block")).agg(F.min("doc_id").alias("first")).collect())
     host = F.lit(None).cast("int")
     if first:
         before = [b for _, b in first[-1:] + first[:-1]]
@@ -112,7 +113,8 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     characters, in order of ``doc_id``; after the last document comes the first.  Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint`` and the likeness
     of the fingerprint to the edited text's and to the next document's.  A null text
-    counts as empty.  ``doc_id`` is expected to be unique.
+    counts as empty.  Rows that share an id follow each other in any order, and rows
+    without an id come first.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("block").orderBy("guest", "doc_id")
@@ -121,12 +123,12 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), n - half),
                       F.substring(F.coalesce("next", F.lit("")), F.lit(1), half))
     both = F.array(F.struct(F.lit(0).alias("kind"), F.col("text")), F.struct(F.lit(1).alias("kind"), edited.alias("text")))
-    keys = ["block", "guest", "doc_id", "kind", "n_chars", "edited_sha256"]
-    versions = (in_blocks(texts).withColumn("next", F.lead("text").over(order))
-                .select("block", "guest", "doc_id", n.cast("long").alias("n_chars"),
+    keys = ["block", "place", "guest", "doc_id", "kind", "n_chars", "edited_sha256"]
+    versions = (in_blocks(texts).withColumns({"next": F.lead("text").over(order), "place": F.row_number().over(order)})
+                .select("block", "place", "guest", "doc_id", n.cast("long").alias("n_chars"),
                         F.sha2(edited, 256).alias("edited_sha256"), F.explode(both).alias("v"))
-                .select(*keys[:3], "v.kind", *keys[4:], "v.text"))
-    follow = Window.partitionBy("block").orderBy("guest", "doc_id", "kind")
+                .select(*keys[:4], "v.kind", *keys[5:], "v.text"))
+    follow = Window.partitionBy("block").orderBy("place", "kind")
     return (sample_terms(versions, keys)
             .withColumn("edited", F.lead("samples", 1).over(follow)).withColumn("next", F.lead("samples", 2).over(follow))
             .where("kind = 0 and not guest")

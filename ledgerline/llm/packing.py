@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, sequence_tokens: int =
     sequence.  ``sequence_tokens`` is a power of two.  Each task packs its own
     documents in groups of about ``group_tokens`` tokens, so nothing is shuffled and
     no group grows with the input.  A null or empty text is the separator alone;
-    repeated rows are packed each; an empty table gives no rows.  Sequence ids are
+    repeated rows, and rows without an id, are packed each; an empty table gives no rows.  Sequence ids are
     unique and come from the input partition, so a task that runs again gives the
     same ids.
     """
@@ -93,10 +93,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, sequence_tokens: int =
             doc, start, length, sequence, offset = (np.array(c, "i8") for c in zip(*rows))
             size = np.bincount(sequence, length).astype("i8")
             pieces = pa.array((data[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows), pa.binary())
-            columns = [np.array(ids, "i8")[doc], start, length, pieces, np.array(lengths, "i8")[doc],
+            columns = [pa.array(ids, pa.int64()).take(pa.array(doc)), start, length, pieces, np.array(lengths, "i8")[doc],
                        next_id + sequence, offset, size[sequence]]
             next_id += len(size)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded_length"]
         for batch in batches:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.common import group_starts, whole_groups
 from ledgerline.session import scratch_path
@@ -210,14 +211,28 @@ def keep_first(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), stretches
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``place, row, text``: a number of its own for each row, in order of ``doc_id``.
 
-    A null text counts as empty.  Texts shorter than the repeated length stay whole.
-    ``doc_id`` is expected to be unique.
+    ``row`` holds the other columns.  Ids that are unique serve as numbers.  If ids are
+    null or repeat, the rows are sorted by id and text, null ids last, and written to the
+    shared folder with new numbers.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = (repeated_spans(texts).groupBy("doc_id")
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(doc_id.alias("place"), F.struct(*docs.drop("text").columns).alias("row"), "text")
+    if docs.groupBy(doc_id.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return rows
+    order = [F.asc_nulls_last("place"), F.xxhash64("text")]
+    path = scratch_path(docs.sparkSession, "numbered-texts")
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
+def _cut_repeats(docs: DataFrame) -> DataFrame:
+    """``row, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``."""
+    texts = _numbered(docs)
+    spans = (repeated_spans(texts.select(F.col("place").alias("doc_id"), "text")).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,11 +245,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             n, removed, stretches, kept = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(stretches, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(stretches, pa.int64()), pa.array(kept, pa.binary())], schema.names)
+
+    schema = (T.StructType([T.StructField("row", docs.drop("text").schema)])
+              .add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
+    return (texts.join(spans, texts.place == spans.doc_id, "left").select("row", "text", "spans")
+            .mapInArrow(cut, schema))
+
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``.
+
+    A null text counts as empty.  Texts shorter than the repeated length stay whole.
+    Rows that share a ``doc_id`` count as documents of their own, so the first copy of a
+    repeated row stays; rows without an id come after all others.
+    """
+    return (_cut_repeats(docs.select("doc_id", "text"))
+            .select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -242,15 +269,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Where a cut parts a character, its other bytes go too.  A null text becomes empty.
     """
+    rest = docs.drop("text").schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array((k.as_py().decode("utf-8", "ignore") for k in batch.column(1)), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["row", "text"])
 
-    texts = remove_repeats(docs).select("doc_id", "kept").mapInArrow(decode, "doc_id long, text string")
-    cut = docs.drop("text", "n_chars").join(texts, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*[F.col(c).cast(t) for c, t in docs.dtypes])
+    cut = (_cut_repeats(docs).select("row", "kept")
+           .mapInArrow(decode, T.StructType([T.StructField("row", rest)]).add("text", "string")))
+    anew = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cut.select(*[anew.get(c, F.col("row")[c]).cast(t).alias(c) for c, t in docs.dtypes])
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
     Documents are linked when their fingerprints differ by at most ``max_distance``
     bits; a component is named by its least document id.  Null and empty texts have
     fingerprint zero and are linked like any other.  Equal fingerprints are compared
-    once, whatever the number of their documents.
+    once, whatever the number of their documents.  Rows without an id take the component
+    of documents with an equal fingerprint, or null.
     """
     path = scratch_path(docs.sparkSession, "simhash")
     fingerprints(docs, words).write.parquet(path)
@@ -183,9 +184,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first of their near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows of ``docs`` that are the first of their near-duplicate group.
+
+    Rows without an id can't be told apart and all stay; so do rows that share the id of
+    a group's first document.
+    """
+    first = near_duplicates(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -76,9 +76,10 @@ def test_embedding_links_equal_brute_force(spark):
     centres = rng.normal(size=(40, 16))
     rows = [(i, (centres[i % 40] + rng.normal(size=16) * 0.05).tolist(), i % 2) for i in range(300)]
     rows += [(300, rows[0][1], 0), (301, None, 0), (302, [0.0] * 16, 0), (303, [math.nan] * 16, 0), (304, rows[0][1], None),
-             (305, [None] + [1.0] * 15, 0), (306, [2 * x for x in rows[0][1]], 0)]
+             (305, [None] + [1.0] * 15, 0), (306, [2 * x for x in rows[0][1]], 0),
+             (None, rows[0][1], 0)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    links, good = collections.Counter(), [r for r in rows if r[0] <= 300 or r[0] == 306]
+    links, good = collections.Counter(), [r for r in rows if r[0] is not None and (r[0] <= 300 or r[0] == 306)]
     for a, b in itertools.combinations(good, 2):
         x, y = np.array(a[1]), np.array(b[1])
         if a[2] == b[2] and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.98:

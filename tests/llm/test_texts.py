@@ -124,3 +124,19 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, repeated_text.remove_repeats, fingerprints.fingerprint_with_edits])
 def test_empty_tables_give_no_rows(odd_texts, operator):
     assert operator(odd_texts.limit(0).withColumn("score", F.lit(1))).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, tokenizers):
+    """Every row gives a result, and of equal rows one keeps its text."""
+    long = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, long), (1, long), (1, long), (1, "another text under the same id"), (None, long), (None, None), (2, "of its own")]
+    docs = spark.createDataFrame([(*r, 5, "x") for r in rows], "doc_id long, text string, place int, row string")
+    cut = repeated_text.without_repeats(docs)
+    assert cut.columns == docs.columns
+    by_text = collections.Counter((r["doc_id"], r["text"]) for r in cut.collect())
+    assert by_text == {(1, long): 1, (1, ""): 2, (1, rows[3][1]): 1, (None, ""): 2, (2, "of its own"): 1}
+    packed = packing.pack_documents(docs, os.path.join(tokenizers, "byte_bpe_50k.json")).where("start = 0").collect()
+    assert collections.Counter(r["doc_id"] for r in packed) == {1: 4, None: 2, 2: 1}
+    assert fingerprints.fingerprint_with_edits(docs).count() == len(rows)
+    kept = simhash.without_near_duplicates(docs.where("doc_id is null or doc_id = 2"))
+    assert kept.count() == 3 and kept.columns == docs.columns
