@@ -12,13 +12,13 @@ from ledgerline.operators import quality as Q
 from ledgerline.plans import checkpoints as C
 from ledgerline.plans import loads as L
 from ledgerline.plans import marts as M
+from ledgerline.plans.restaurant_jobs import SETTLEMENT_TABLE, merge_settlement
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables as TB
 from ledgerline.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "dm_courier_ledger"
 LIFETIME_LEDGER_TABLE = "dm_courier_ledger_lifetime"
-SETTLEMENT_TABLE = "dm_settlement_report"
 
 
 def _facts_and_couriers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -131,11 +131,12 @@ def top_couriers_by_reward(spark: SparkSession, root: str, k: int = 10) -> DataF
                     "courier_id", "courier_name", "courier_reward_sum"))
 
 
-def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute settlement and lifetime ledger, check both, write both or neither.
 
     Both tables are published by one warehouse commit, so a reader never sees one
-    mart replaced without the other.
+    mart replaced without the other.  A stored settlement is merged with the new one, so
+    days of versions that have expired since stay; the ledger is replaced.
     """
     settlement = M.restaurant_settlement(
         TB.read_table(spark, root, TB.RESTAURANT_VERSIONS),
@@ -149,9 +150,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
         s_bad = Q.violating_row_count(settlement, M.SETTLEMENT_CONSTRAINTS)
         l_bad = Q.violating_row_count(ledger, M.LEDGER_CONSTRAINTS)
         written = s_bad == 0 and l_bad == 0
-        wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+        wh = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
         if written:
-            wh.commit({SETTLEMENT_TABLE: settlement, LIFETIME_LEDGER_TABLE: ledger})
+            merged = (merge_settlement(wh.read(SETTLEMENT_TABLE), settlement)
+                      if wh.has(SETTLEMENT_TABLE) else settlement)
+            wh.commit({SETTLEMENT_TABLE: merged, LIFETIME_LEDGER_TABLE: ledger})
             s_rows = wh.read(SETTLEMENT_TABLE).count()
             l_rows = wh.read(LIFETIME_LEDGER_TABLE).count()
         else:
