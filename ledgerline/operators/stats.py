@@ -11,6 +11,7 @@ group's rows into one task:
 * ``sessionize`` splits each key's time-ordered rows into gap-separated sessions
   with windows partitioned by key *and day*, stitching days together through one
   row per key and day.
+* ``open_spans`` counts the intervals open at any moment, in the same two levels.
 """
 
 from __future__ import annotations
@@ -87,6 +88,26 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
         "__day", "__prev", "__prev_day_last", "__start_ts", "__in_day", "__carry")
 
 
+def open_spans(steps: DataFrame, keys: list[str], at: str, change: str) -> DataFrame:
+    """How many intervals are open from each moment of change to the next one of its group.
+
+    ``steps`` holds +1 where an interval starts and -1 where it ends.  Returns ``keys``,
+    ``at``, ``n_open`` and ``span_us``, the microseconds to the group's next moment (null
+    after the last).  Windows run within a day; days pass on their count by one row each.
+    """
+    moments = (steps.groupBy(*keys, at).agg(F.sum(change).alias("__change"))
+               .withColumn("__day", F.to_date(at)))
+    in_days = Window.partitionBy(*keys).orderBy("__day")
+    days = (moments.groupBy(*keys, "__day").agg(F.sum("__change").alias("__total"), F.min(at).alias("__first"))
+            .select(*keys, "__day", F.lead("__first").over(in_days).alias("__next_day"),
+                    (F.sum("__total").over(in_days) - F.col("__total")).alias("__before")))
+    in_day = Window.partitionBy(*keys, "__day").orderBy(at)
+    following = F.coalesce(F.lead(at).over(in_day), F.col("__next_day"))
+    return moments.join(days, [*keys, "__day"]).select(
+        *keys, at, (F.col("__before") + F.sum("__change").over(in_day)).alias("n_open"),
+        micros_between(F.col(at), following).alias("span_us"))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``)."""
     seconds = (end - start).cast("interval second").cast("decimal(18,6)")

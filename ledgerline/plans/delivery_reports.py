@@ -1,174 +1,74 @@
-"""Reports over the loaded delivery facts.
+"""Delivery reports over a folder of raw logs.
 
-All take the facts of the incremental load (couriers first, then deliveries up
-to the blocker) and aggregate with partial aggregation before any shuffle.
-Windows are only used over pre-aggregated rows (one per courier and day or
-month), never over raw facts of one courier.
+Each job loads the facts from the logs (couriers first, then deliveries up to the blocker)
+and applies the report of the same name in ``fact_reports``.  Where facts are stored, call
+that report on them instead: ``fact_reports.courier_tenure(warehouse.facts())``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.functions import payloads as P
-from ledgerline.operators import stats
+from ledgerline.plans import fact_reports as R
 from ledgerline.plans import loads as L
 from ledgerline.sources import tables as TB
 
-MICROS_PER_MINUTE = 60_000_000.0
-
-
-def facts(spark: SparkSession, root: str) -> DataFrame:
-    return L.delivery_facts(spark, root)
-
 
 def daily_delivery_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Per order date: deliveries, couriers, totals, tips and mean rating."""
-    f = facts(spark, root)
-    return (f.groupBy(F.to_date("order_ts").alias("order_date"))
-            .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.count_distinct("courier_id").alias("couriers"),
-                 F.sum("sum").cast("decimal(29,5)").alias("total_sum"),
-                 F.sum("tip_sum").cast("decimal(29,5)").alias("tip_sum"),
-                 F.avg(F.col("rate").cast("double")).alias("avg_rate")))
-
-
-def _durations(f: DataFrame) -> DataFrame:
-    return f.select("courier_id", F.year("order_ts").alias("order_year"),
-                    F.month("order_ts").alias("order_month"),
-                    stats.micros_between(F.col("order_ts"), F.col("delivery_ts")).alias("dur_us"))
+    return R.daily_delivery_volume(L.delivery_facts(spark, root))
 
 
 def delivery_duration_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per courier and month: exact nearest-rank median and 90th percentile, and max."""
-    d = _durations(facts(spark, root))
-    keys = ["courier_id", "order_year", "order_month"]
-    # the maximum is the value at rank n, found in the same counting pass
-    pct = stats.exact_rank_values(d, keys, "dur_us", {"p50": 0.5, "p90": 0.9, "top": 1.0})
-    return pct.select(
-        *keys, F.col("n").alias("deliveries"),
-        (F.col("p50") / MICROS_PER_MINUTE).alias("p50_minutes"),
-        (F.col("p90") / MICROS_PER_MINUTE).alias("p90_minutes"),
-        (F.col("top") / MICROS_PER_MINUTE).alias("max_minutes"))
-
-
-def approx_delivery_duration_quantiles(spark: SparkSession, root: str,
-                                       accuracy: int = 10_000) -> DataFrame:
-    """Per month: approximate p50/p90/p99 durations (rank error about 1/accuracy).
-
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, so memory
-    per month is bounded whatever the number of deliveries.
-    """
-    d = _durations(facts(spark, root))
-    q = F.percentile_approx("dur_us", [0.5, 0.9, 0.99], accuracy)
-    g = d.groupBy("order_year", "order_month").agg(F.count(F.lit(1)).alias("deliveries"),
-                                                   q.alias("q"))
-    return g.select("order_year", "order_month", "deliveries",
-                    *[(F.col("q")[i] / MICROS_PER_MINUTE).alias(n)
-                      for i, n in enumerate(["p50_minutes", "p90_minutes", "p99_minutes"])])
+    return R.delivery_duration_stats(L.delivery_facts(spark, root))
 
 
-def approx_active_couriers_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per order date: HyperLogLog++ estimate of distinct active couriers."""
-    f = facts(spark, root)
-    return (f.groupBy(F.to_date("order_ts").alias("order_date"))
-            .agg(F.approx_count_distinct("courier_id", rsd).alias("couriers_estimate")))
+def approx_delivery_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_delivery_duration_quantiles(L.delivery_facts(spark, root))
 
 
-def approx_top_couriers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Couriers carrying at least ``share`` of all valid delivery rows.
+def approx_active_couriers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_active_couriers_daily(L.delivery_facts(spark, root))
 
-    The per-courier count is a map-side combined aggregate: each task sends one
-    partial count per courier it saw, so even the hottest courier costs a few
-    bytes of shuffle.  The counts are exact, well inside the allowed error.
-    """
-    log = TB.read_log(spark, root, TB.DELIVERY_LOG)
-    valid = P.parse_deliveries(log).where("valid").select("courier_id")
-    counts = valid.groupBy("courier_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    n = valid.count()
-    return counts.where(F.col("rows_estimate") >= F.lit(n * share))
 
+def courier_shift_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return R.courier_shift_sessions(L.delivery_facts(spark, root))
 
-def courier_shift_sessions(spark: SparkSession, root: str, gap_minutes: int = 90) -> DataFrame:
-    """Each courier's deliveries split into sessions at order gaps over ``gap_minutes``."""
-    f = facts(spark, root).select("courier_id", "order_ts", "delivery_ts", "sum")
-    s = stats.sessionize(f, "courier_id", "order_ts", gap_minutes)
-    return (s.groupBy("courier_id", "session_start")
-            .agg(F.max("delivery_ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("deliveries"),
-                 F.sum("sum").cast("decimal(29,5)").alias("total_sum")))
 
-
-def courier_rolling_7d(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
-    """Per courier and active day: deliveries and totals over the ``days`` days ending then."""
-    f = facts(spark, root)
-    daily = (f.groupBy("courier_id", F.to_date("order_ts").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("sum").alias("t"),
-                  F.sum("tip_sum").alias("tips")))
-    w = (Window.partitionBy("courier_id").orderBy(F.unix_date("day"))
-         .rangeBetween(-(days - 1), 0))
-    return daily.select("courier_id", "day",
-                        F.sum("n").over(w).alias("deliveries_7d"),
-                        F.sum("t").over(w).cast("decimal(29,5)").alias("total_7d"),
-                        F.sum("tips").over(w).cast("decimal(29,5)").alias("tips_7d"))
+def courier_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    return R.courier_rolling_7d(L.delivery_facts(spark, root))
 
 
 def courier_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Couriers by month of first delivery, and how many are active k months later."""
-    f = facts(spark, root)
-    active = f.select("courier_id", F.trunc("order_ts", "month").alias("month")).distinct()
-    first = active.groupBy("courier_id").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = active.join(first, "courier_id").select(
-        "cohort_month",
-        F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
-    return (j.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active"))
-            .join(sizes, "cohort_month")
-            .select(F.col("cohort_month").cast("date"), "month_offset", "cohort_size", "active"))
+    return R.courier_cohort_retention(L.delivery_facts(spark, root))
 
 
 def rating_distribution_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Per month: the number of facts at each stored rating."""
-    f = facts(spark, root)
-    return (f.groupBy(F.year("order_ts").alias("order_year"), F.month("order_ts").alias("order_month"),
-                      "rate").agg(F.count(F.lit(1)).alias("deliveries")))
+    return R.rating_distribution_monthly(L.delivery_facts(spark, root))
 
 
 def courier_tenure(spark: SparkSession, root: str) -> DataFrame:
-    """Per courier: first and last active month, active months and deliveries."""
-    f = facts(spark, root)
-    months = (f.groupBy("courier_id", F.trunc("order_ts", "month").alias("month"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    return (months.groupBy("courier_id")
-            .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-                 F.count(F.lit(1)).alias("active_months"),
-                 F.sum("n").alias("deliveries")))
+    return R.courier_tenure(L.delivery_facts(spark, root))
 
 
 def tip_rate_by_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Per stored rating: deliveries, tipped deliveries and tip share of order value."""
-    f = facts(spark, root)
-    g = f.groupBy("rate").agg(F.count(F.lit(1)).alias("deliveries"),
-                              F.count_if(F.col("tip_sum") > 0).alias("tipped"),
-                              F.sum("tip_sum").alias("tips"), F.sum("sum").alias("total"))
-    return g.select("rate", "deliveries", "tipped",
-                    F.when(F.col("total") != 0,
-                           F.col("tips").cast("double") / F.col("total").cast("double"))
-                    .alias("tip_share"))
-
-
-def sorted_delivery_page(spark: SparkSession, root: str, offset: int = 500,
-                         limit: int = 50) -> DataFrame:
-    """One page of facts sorted by order time, ties by delivery id, as the API pages.
-
-    ``orderBy().offset().limit()`` plans as a bounded top-k per task: each task
-    keeps at most ``offset + limit`` rows.
+    return R.tip_rate_by_rating(L.delivery_facts(spark, root))
+
+
+def sorted_delivery_page(spark: SparkSession, root: str) -> DataFrame:
+    return R.sorted_delivery_page(L.delivery_facts(spark, root))
+
+
+def approx_top_couriers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Couriers carrying at least ``share`` of all valid delivery rows.
+
+    The per-courier count is a map-side combined aggregate: each task sends one
+    partial count per courier it saw, so even the hottest courier costs a few
+    bytes of shuffle.  The counts are exact, well inside the allowed error.
     """
-    f = facts(spark, root).select("delivery_id", "courier_id", "order_ts", "sum")
-    page = f.orderBy("order_ts", "delivery_id").offset(offset).limit(limit)
-    w = Window.partitionBy(F.lit(0)).orderBy("order_ts", "delivery_id")
-    # the page holds at most ``limit`` rows, so numbering it in one window is fine
-    return page.select((F.row_number().over(w) + F.lit(offset)).cast("long").alias("position"),
-                       "delivery_id", "courier_id", "order_ts", "sum")
+    log = TB.read_log(spark, root, TB.DELIVERY_LOG)
+    valid = P.parse_deliveries(log).where("valid").select("courier_id")
+    counts = valid.groupBy("courier_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    n = valid.count()
+    return counts.where(F.col("rows_estimate") >= F.lit(n * share))

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from ledgerline.functions import payouts as PO
 from ledgerline.operators import quality as Q
 from ledgerline.plans import checkpoints as C
+from ledgerline.plans import fact_reports as R
 from ledgerline.plans import loads as L
 from ledgerline.plans import marts as M
 from ledgerline.plans.restaurant_jobs import SETTLEMENT_TABLE, merge_settlement
@@ -131,6 +132,20 @@ def top_couriers_by_reward(spark: SparkSession, root: str, k: int = 10) -> DataF
                     "courier_id", "courier_name", "courier_reward_sum"))
 
 
+def courier_busy_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier and month: time with an order open, most open at once, reward per busy hour.
+
+    A month whose orders were never open has no busy time and no hourly reward.
+    """
+    facts, couriers = _facts_and_couriers(spark, root)
+    busy = R.courier_busy_months(facts)
+    led = M.ledger_monthly(facts, couriers).select(*M.LEDGER_KEYS, "courier_reward_sum")
+    return led.join(busy, list(M.LEDGER_KEYS), "left").select(
+        *M.LEDGER_KEYS, F.coalesce("busy_minutes", F.lit(0.0)).alias("busy_minutes"),
+        F.coalesce("max_open", F.lit(0)).cast("long").alias("max_open"),
+        (F.col("courier_reward_sum").cast("double") / (F.col("busy_minutes") / 60)).alias("reward_per_hour"))
+
+
 def refresh_marts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute settlement and lifetime ledger, check both, write both or neither.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import merge
@@ -136,6 +136,35 @@ def expired_version_orders(spark: SparkSession, root: str,
             .withColumnRenamed("version_id", "restaurant_id"))
 
 
+def settlement_reconciliation(spark: SparkSession, root: str,
+                              as_of: _dt.datetime = M.DEFAULT_AS_OF) -> DataFrame:
+    """Per restaurant and day: the settled total against all closed orders' lines.
+
+    The settlement leaves out versions that expired by ``as_of``, so on a correct day the
+    difference equals ``expired_total``.
+    """
+    versions, orders, lines, _ = _star(spark, root)
+    keys = versions.select(F.col("id").alias("version_id"), F.col("restaurant_id").alias("restaurant_key"),
+                           (F.col("active_to") <= F.lit(as_of)).alias("expired"))
+    closed = (orders.where(F.col("order_status") == F.lit("CLOSED"))
+              .select(F.col("id").alias("order_id"), F.col("restaurant_id").alias("version_id"), "timestamp_id"))
+    ordered = (lines.select("order_id", "total_sum").join(closed, "order_id")
+               .join(_order_dates(spark, root), "timestamp_id")
+               .groupBy("version_id", F.col("date").alias("settlement_date"))
+               .agg(F.sum("total_sum").alias("total")))
+    settled = settlement(spark, root, as_of).select(
+        F.col("restaurant_id").alias("version_id"), "settlement_date", F.col("orders_total_sum").alias("settled"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(29,5)")
+
+    return (ordered.join(settled, ["version_id", "settlement_date"], "left").join(keys, "version_id")
+            .groupBy("restaurant_key", "settlement_date")
+            .agg(total(F.col("settled")).alias("settlement_total"), total(F.col("total")).alias("lines_total"),
+                 total(F.when(F.col("expired"), F.col("total"))).alias("expired_total"))
+            .withColumn("difference", (F.col("lines_total") - F.col("settlement_total")).cast("decimal(30,5)")))
+
+
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     """Orders that have no product lines and so never reach the settlement."""
     orders = TB.read_table(spark, root, TB.ORDER_HEADS)
@@ -305,3 +334,21 @@ SELECT o.id AS order_id, n.restaurant_id AS restaurant_key,
 FROM order_heads o LEFT JOIN time_points t ON t.id = o.timestamp_id
 LEFT JOIN restaurant_versions n ON n.id = o.restaurant_id
 """
+
+SETTLEMENT_RECONCILIATION_SQL = """
+WITH closed AS (
+    SELECT v.restaurant_id AS restaurant_key, t.date AS settlement_date, l.total_sum,
+           v.active_to <= TIMESTAMP '2026-07-01' AS expired
+    FROM order_lines l
+    JOIN order_heads o ON o.id = l.order_id AND o.order_status = 'CLOSED'
+    JOIN restaurant_versions v ON v.id = o.restaurant_id
+    JOIN time_points t ON t.id = o.timestamp_id
+)
+SELECT restaurant_key, settlement_date,
+       coalesce(sum(total_sum) FILTER (NOT expired), 0) AS settlement_total,
+       sum(total_sum) AS lines_total,
+       coalesce(sum(total_sum) FILTER (expired), 0) AS expired_total,
+       lines_total - settlement_total AS difference
+FROM closed
+GROUP BY ALL
+"""

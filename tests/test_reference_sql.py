@@ -15,6 +15,7 @@ CASES = [
     (RJ.restaurant_monthly_settlement, RJ.RESTAURANT_MONTHLY_SETTLEMENT_SQL),
     (RJ.restaurant_cancellation_rate, RJ.RESTAURANT_CANCELLATION_RATE_SQL),
     (RJ.expired_version_orders, RJ.EXPIRED_VERSION_ORDERS_SQL),
+    (RJ.settlement_reconciliation, RJ.SETTLEMENT_RECONCILIATION_SQL),
     (RJ.orders_without_lines, RJ.ORDERS_WITHOUT_LINES_SQL),
     (RJ.duplicate_order_lines, RJ.DUPLICATE_ORDER_LINES_SQL),
     (RJ.product_monthly_revenue, RJ.PRODUCT_MONTHLY_REVENUE_SQL),

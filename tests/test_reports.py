@@ -7,6 +7,8 @@ import math
 import pytest
 
 from ledgerline.plans import delivery_reports as DR
+from ledgerline.plans import fact_reports as FR
+from ledgerline.plans import ledger_jobs as LJ
 from ledgerline.plans import raw_audits as RA
 from ledgerline.plans import warehouse_jobs as WJ
 from ledgerline.sources import tables as TB
@@ -189,3 +191,66 @@ def test_late_landings_and_lookback(spark, small_root, facts):
            for r in WJ.lookback_versions(TB.read_table(spark, small_root, TB.DELIVERY_LOG),
                                          as_of).collect()}
     assert got == expect
+
+
+def test_approximate_reports_stay_near_exact_values(spark, small_root, facts):
+    days, months = collections.defaultdict(set), collections.defaultdict(list)
+    for f in facts[0]:
+        days[f["order_ts"].date()].add(f["courier_id"])
+        months[(f["order_ts"].year, f["order_ts"].month)].append(_minutes(f))
+    got = dict(map(tuple, DR.approx_active_couriers_daily(spark, small_root).collect()))
+    assert set(got) == set(days)
+    assert all(abs(got[d] - len(c)) <= max(1, 0.05 * len(c)) for d, c in days.items())
+    rows = DR.approx_delivery_duration_quantiles(spark, small_root).collect()
+    assert {(r[0], r[1]): r["deliveries"] for r in rows} == {k: len(v) for k, v in months.items()}
+    for r in rows:
+        exact = sorted(months[r[0], r[1]])
+        for name, p in (("p50_minutes", 0.5), ("p90_minutes", 0.9), ("p99_minutes", 0.99)):
+            assert math.isclose(r[name], exact[math.ceil(p * len(exact)) - 1], abs_tol=1e-6)
+
+
+def test_top_couriers_carry_a_hundredth_of_the_valid_rows(spark, small_root):
+    rows = RA.parse_delivery_payloads(spark, small_root).where("status = 'ok'").collect()
+    count = collections.Counter(r["courier_id"] for r in rows)
+    expect = {c: n for c, n in count.items() if n >= 0.01 * len(rows)}
+    assert dict(map(tuple, DR.approx_top_couriers(spark, small_root).collect())) == expect
+
+
+def test_busy_time_equals_a_sweep_over_each_month(spark, small_root, facts):
+    months = collections.defaultdict(list)
+    for f in facts[0]:
+        months[(f["courier_id"], f["order_ts"].year, f["order_ts"].month)].append(f)
+    reward = {tuple(r)[:3]: r["courier_reward_sum"] for r in LJ.monthly_ledger(spark, small_root).select(
+        "courier_id", "settlement_year", "settlement_month", "courier_reward_sum").collect()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in LJ.courier_busy_time(spark, small_root).collect()}
+    assert set(got) == set(months)
+    for key, fs in months.items():
+        spans = sorted((f["order_ts"], f["delivery_ts"]) for f in fs if f["delivery_ts"] > f["order_ts"])
+        busy, until = dt.timedelta(0), dt.datetime.min
+        for start, end in spans:
+            busy += max(end - max(start, until), dt.timedelta(0))
+            until = max(until, end)
+        most = max((sum(a <= start < b for a, b in spans) for start, _ in spans), default=0)
+        minutes = busy / dt.timedelta(minutes=1)
+        assert math.isclose(got[key][0], minutes, abs_tol=1e-6)
+        assert got[key][1] == most
+        if minutes:
+            assert math.isclose(got[key][2], float(reward[key]) / (minutes / 60), rel_tol=1e-9)
+        else:
+            assert got[key][2] is None
+
+
+def test_busy_months_of_touching_overlapping_and_overnight_orders(spark):
+    day = dt.datetime(2025, 1, 31)
+    hours = [(9, 10), (10, 11), (10.5, 12), (23, 49), (50, 50), (60, 59)]
+    rows = [("a", day + dt.timedelta(hours=a), day + dt.timedelta(hours=b)) for a, b in hours[:4]]
+    rows += [("b", day + dt.timedelta(hours=a), day + dt.timedelta(hours=b)) for a, b in hours[4:]]
+    facts = spark.createDataFrame(rows, "courier_id string, order_ts timestamp_ntz, delivery_ts timestamp_ntz")
+    got = [tuple(r) for r in FR.courier_busy_months(facts).collect()]
+    assert got == [("a", 2025, 1, (3 + 26) * 60.0, 2)]
+
+
+def test_reports_read_stored_facts(spark, small_root, facts):
+    stored = WJ.load_delivery_facts(spark, small_root)
+    got = {r["rate"]: r["deliveries"] for r in FR.tip_rate_by_rating(stored).collect()}
+    assert got == dict(collections.Counter(f["rate"] for f in facts[0]))
