@@ -53,9 +53,10 @@ def sample_terms(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     terms = (texts.select(*keys, F.explode(words).alias("word"))
              .select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
-             .groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("w")))
-    least = [F.min(F.when(F.col("term").isNotNull(), _sample(F.col("term"), F.col("w"), k))).alias(f"s{k}")
-             for k in range(samples)]
+             .groupBy(*keys, "term").agg(F.log(F.count("term").cast("double")).alias("w")))
+    # Without a term the count is zero, so weight and samples are null.  A condition around
+    # a sample would have Spark compute its shared parts again at each place of use.
+    least = [F.min(_sample(F.col("term"), F.col("w"), k)).alias(f"s{k}") for k in range(samples)]
     low = F.lit((1 << 32) - 1)
     return terms.groupBy(*keys).agg(*least).select(
         *keys, F.array(*[F.col(f"s{k}").bitwiseAND(low) for k in range(samples)]).alias("samples"))
