@@ -2,8 +2,9 @@
 
 Each distinct vector starts with neighbours from random-hyperplane buckets; rounds of
 neighbours-of-neighbours joins improve the lists.  Edges at the threshold link vectors.
-A list whose entries all pass the threshold may miss further links, so it is enlarged to
-its whole component, where every link is counted.
+A list is short, so a vector with many links may miss some.  Such vectors are searched
+again for neighbours outside their component until no components join; then every link
+within a component is counted.
 """
 
 from __future__ import annotations
@@ -68,24 +69,27 @@ EDGES = "src long, dst long, sim double"
 
 
 def _nearest_in_groups(key: list[str], neighbours: int):
-    """Compare the vectors of each group; each keeps its nearest ones."""
+    """Compare the vectors of each group; each keeps its nearest ones of other components."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, key):
             starts = group_starts(*(table.column(k).to_numpy() for k in key))
             ends = np.append(starts[1:], table.num_rows)
-            ids, units = table.column("id").to_numpy(), table.column("unit")
+            ids, component, units = table.column("id").to_numpy(), table.column("component").to_numpy(), table.column("unit")
             found = []
             for s, e in zip(starts, ends):
                 own, at = np.unique(ids[s:e], return_index=True)
-                if len(own) < 2:
+                part = component[s:e][at]
+                if (part == part[0]).all():
                     continue
                 x = _matrix(units.slice(s, e - s))[at]
                 sim = x @ x.T
-                np.fill_diagonal(sim, -2)
+                sim[part[:, None] == part] = -2
                 k = min(neighbours, len(own) - 1)
                 near = np.argpartition(-sim, k - 1, axis=1)[:, :k]
-                found.append((np.repeat(own, k), own[near.ravel()], np.take_along_axis(sim, near, 1).ravel()))
+                sim = np.take_along_axis(sim, near, 1).ravel()
+                other = sim > -2
+                found.append((np.repeat(own, k)[other], own[near.ravel()][other], sim[other]))
             if found:
                 yield _edges(*(np.concatenate(c) for c in zip(*found)))
 
@@ -116,17 +120,17 @@ def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
                 side = (planes[len(x)] @ x > 0).reshape(TABLES, MAX_BITS)
                 codes.append((side @ (1 << np.arange(MAX_BITS)) | len(x) << 32).tolist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("label"), batch.column("unit"), pa.array(codes, pa.list_(pa.int64()))],
-                ["id", "label", "unit", "codes"])
+                [*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
 
-    coded = (nodes.select("id", "label", "unit").mapInArrow(sides, "id long, label string, unit binary, codes array<long>")
+    coded = (nodes.select("id", "component", "label", "unit")
+             .mapInArrow(sides, "id long, component long, label string, unit binary, codes array<long>")
              .join(sizes.select("label", bits.alias("bits")), "label")
-             .select("id", "label", "unit", "bits", F.posexplode("codes").alias("table", "code"))
+             .select("id", "component", "label", "unit", "bits", F.posexplode("codes").alias("table", "code"))
              .withColumn("code", F.expr("code & ((shiftleft(-1L, 32)) | (shiftleft(1L, bits) - 1))"))
              .withColumn("bucket", F.xxhash64("label", "table", "code")))
     full = coded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("id", "table"), F.ceil(F.col("n") / TILE))
-    return _grouped(coded.join(full, "bucket").select("bucket", part.alias("part"), "id", "unit"),
+    return _grouped(coded.join(full, "bucket").select("bucket", part.alias("part"), "id", "component", "unit"),
                     ["bucket", "part"], NEIGHBOURS)
 
 
@@ -137,15 +141,47 @@ def best(edges: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place"))
 
 
-def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One NN-descent round: compare all vectors that share a neighbour."""
+def descend(graph: DataFrame, nodes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One NN-descent round: compare all vectors that share a neighbour, in ``graph`` or ``known``."""
     back = best(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "sim"))
-    members = (graph.select(F.col("src").alias("hub"), F.col("dst").alias("id"))
-               .union(back.select("src", "dst")).union(graph.select("src", "src")).distinct())
-    found = _grouped(members.join(nodes.select("id", "unit"), "id"), ["hub"], NEIGHBOURS // 2)
+    lists = graph.union(known) if known else graph
+    members = (lists.select(F.col("src").alias("hub"), F.col("dst").alias("id"))
+               .union(back.select("src", "dst")).union(lists.select("src", "src")).distinct())
+    found = _grouped(members.join(nodes.select("id", "component", "unit"), "id"), ["hub"], NEIGHBOURS // 2)
     return best(graph.union(found))
 
 
+def search(nodes: DataFrame, seed: int, graph: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+    """The nearest neighbours of each of ``nodes`` outside its ``component``; improves ``graph`` if given."""
+    start = first_neighbours(nodes, seed)
+    graph = best(graph.union(start) if graph else start).checkpoint()
+    for _ in range(ROUNDS):
+        graph = descend(graph, nodes, known).checkpoint()
+    return graph
+
+
+def join_components(graph: DataFrame, nodes: DataFrame, links: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """All ``links`` needed to connect the vectors, and the components they make.
+
+    A link is left out of the lists only where both vectors have ``NEIGHBOURS // 2`` nearer
+    ones, which link too.  So only vectors with that many links can have one to another
+    component that no list holds.
+    """
+    found = links
+    while True:
+        components = connected_components(links, "src", "dst").checkpoint()
+        crowded = found.groupBy("src").count().where(F.col("count") >= NEIGHBOURS // 2)
+        again = (nodes.drop("component").join(crowded, nodes.id == crowded.src, "left_semi")
+                 .join(components, F.col("id") == components.node).drop("node").checkpoint())
+        if again.groupBy("label").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").isEmpty():
+            return links, components
+        seed += TRIES
+        found = search(again, seed, known=graph).where(F.col("sim") >= threshold)
+        if found.isEmpty():
+            return links, components
+        links = links.union(found)
+
+
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
     """``id, links``: for ``component, id, n, unit``, other vectors of the component in reach.
 
@@ -208,7 +244,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Vectors link if they have the same label and at least the threshold's cosine.  Null
     ids, null labels, and vectors that are null, zero or have null or non-finite components, link
     with nothing.  Equal directions count as one vector with copies.  If an audit against
-    brute force finds too few links, the search goes on from other random buckets.
+    brute force finds too few links, the search goes on from other random buckets; if they
+    stay too few, it fails.
     """
     spark = vectors.sparkSession
     path = scratch_path(spark, "vectors")
@@ -216,20 +253,22 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     units = spark.read.parquet(f"{path}/units")
     units.where("unit is not null").groupBy("label", "unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n")).write.parquet(f"{path}/nodes")
-    nodes = spark.read.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes").withColumn("component", F.col("id"))
 
-    graph = None
+    graph = edges = None
     for attempt in range(TRIES):
-        start = first_neighbours(nodes, attempt)
-        graph = best(start if graph is None else graph.union(start)).checkpoint()
-        for _ in range(ROUNDS):
-            graph = descend(graph, nodes).checkpoint()
-        components = connected_components(graph.where(F.col("sim") >= threshold), "src", "dst")
-        members = components.join(nodes, components.node == nodes.id).select("component", "id", "n", "unit")
+        graph = search(nodes, attempt, graph)
+        near = graph.where(F.col("sim") >= threshold)
+        edges, components = join_components(graph, nodes, edges.union(near) if edges else near, threshold, attempt)
+        members = components.join(nodes.drop("component"), components.node == F.col("id")).select("component", "id", "n", "unit")
         links = count_links(members, threshold).checkpoint()
-        if recall(nodes, links, threshold) >= RECALL:
+        share = recall(nodes, links, threshold)
+        if share >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {share:.1%} of the audited links were found in {TRIES} searches")
 
+    nodes = nodes.drop("component")
     found = (nodes.join(components, nodes.id == components.node, "left").join(links, "id", "left")
              .select("label", "unit", F.coalesce("component", "id").alias("component"),
                      (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links")))

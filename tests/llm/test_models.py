@@ -87,3 +87,20 @@ def test_embedding_links_equal_brute_force(spark):
     got = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(df).collect()}
     assert {v: r["n_links"] for v, r in got.items()} == {r[0]: links[r[0]] for r in rows}
     assert got[301]["kept"] and got[304]["component_id"] == 304
+
+
+def test_embedding_groups_join_across_full_neighbour_lists(spark):
+    """Two tight groups, all of whose vectors link, are one component."""
+    rng = np.random.default_rng(5)
+    centres = np.eye(16)[0] + np.outer([0.08, -0.08], np.eye(16)[1])
+    rows = [(i, (centres[i % 2] + rng.normal(size=16) * 0.002).tolist(), 0) for i in range(24)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.near_duplicates(df).collect()
+    assert {(r["component_id"], r["n_links"]) for r in got} == {(0, 23)}
+
+
+def test_embedding_search_fails_if_links_stay_missing(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "recall", lambda *_: 0.5)
+    df = spark.createDataFrame([(i, [1.0, i / 100], 0) for i in range(3)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="50.0%"):
+        embedding_dedup.near_duplicates(df)
