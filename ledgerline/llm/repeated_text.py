@@ -52,9 +52,9 @@ def _join(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
 def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of a text: least gram hash, content hash, start, number of strings, repeats.
 
-    A long text is cut every ``STEP`` strings, which only makes more blocks.  The last
-    array flags blocks near which a gram recurs at once, so that the block may repeat
-    a string within itself.
+    A long text is cut every ``STEP`` strings, and a long block every ``LENGTH + 1``, which
+    only makes more blocks.  The last array flags blocks near which a gram recurs at once,
+    so that the block may repeat a string within itself.
     """
     out = []
     everything = np.frombuffer(text, np.uint8)
@@ -75,10 +75,15 @@ def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         least = np.minimum(least[:n], least[GRAMS - width:GRAMS - width + n])
         first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         last = np.append(first[1:], n) - 1
+        loops = last - first >= GRAMS
+        # Two strings at most LENGTH apart cover all between them, so their hashes tell the content.
+        parts = (last - first) // (LENGTH + 1) + 1
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        first, last, loops = (np.repeat(a, parts) for a in (first, last, loops))
+        first = first + part * (LENGTH + 1)
+        last = np.minimum(last, first + LENGTH)
         count = last - first + 1
-        # Two strings at most LENGTH apart cover all between them; longer blocks repeat.
         content = _mix(strings[first] * np.uint64(3) + _mix(strings[last] + count.astype(np.uint64))) >> np.uint64(8)
-        loops = count > GRAMS
         if len(recurs):
             near = np.searchsorted(recurs, first - 2 * LENGTH)
             loops |= (near < len(recurs)) & (recurs[np.minimum(near, len(recurs) - 1)] <= last + 2 * LENGTH)

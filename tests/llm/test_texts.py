@@ -85,12 +85,9 @@ def test_simhash_links_equal_brute_force(spark, monkeypatch, tile):
     assert groups(found) == groups((a, b) for a, b in itertools.combinations(fps, 2) if (a ^ b).bit_count() <= 2)
 
 
-def test_repeats_equal_brute_force(spark, odd_texts):
-    passage = "A passage of some length that several documents share, each with other words around it, and more of it."
-    extra = spark.createDataFrame([(100 + i, f"{i} {passage * (1 + i % 2)} {i * 7}") for i in range(12)], odd_texts.schema)
-    docs = odd_texts.union(extra)
+def _without_repeats(texts):
     seen, expect = set(), {}
-    for doc, text in sorted(_texts(docs).items()):
+    for doc, text in sorted(texts.items()):
         data = text.encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -99,8 +96,28 @@ def test_repeats_equal_brute_force(spark, odd_texts):
             seen.add(data[i:i + 100])
         runs = sum(1 for _ in re.finditer(b"\1+", gone))
         expect[doc] = (bytes(c for c, g in zip(data, gone) if not g), runs)
-    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeated_text.remove_repeats(docs).collect()}
-    assert got == expect
+    return expect
+
+
+def _kept(docs):
+    return {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeated_text.remove_repeats(docs).collect()}
+
+
+def test_repeats_equal_brute_force(spark, odd_texts):
+    passage = "A passage of some length that several documents share, each with other words around it, and more of it."
+    extra = spark.createDataFrame([(100 + i, f"{i} {passage * (1 + i % 2)} {i * 7}") for i in range(12)], odd_texts.schema)
+    docs = odd_texts.union(extra)
+    assert _kept(docs) == _without_repeats(_texts(docs))
+
+
+def test_records_with_a_recurring_phrase_keep_their_own_values(spark):
+    """Logs, made up for this test, that differ only between their first and last records."""
+    phrase = "request served by cache 0657, status"  # hashes lower than all else, so a log is a single block
+    logs = [[f"{phrase} {n:05}\n" for n in range(60)] for _ in range(12)]
+    for d, log in enumerate(logs):
+        log[25:35] = [f"{phrase} {d:02}{n:03}\n" for n in range(900, 910)]
+    docs = spark.createDataFrame([(d, "".join(log)) for d, log in enumerate(logs)], "doc_id long, text string")
+    assert _kept(docs) == _without_repeats(_texts(docs))
 
 
 def test_fingerprints_estimate_weighted_jaccard(spark):
