@@ -8,12 +8,14 @@ hashes of a string's short grams have a least value, which equal strings share.
 text is cut into blocks of neighbouring strings with the same least value, and only
 blocks whose value occurs elsewhere go on.  Equal blocks are settled by their hashes; of
 different blocks with the same value, the first copies are put in suffix order, where the
-previous and next smaller positions tell whether a string has an earlier match.
+previous and next smaller positions tell whether a string has an earlier match.  If a common
+phrase gives too many blocks the same value, they are cut anew by the hashes of longer grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,11 @@ from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 20
-GRAMS = LENGTH - GRAM + 1
+# Lengths of the hashed grams: the next one serves where blocks with one least gram are too many.
+# The last is the whole string, so that only runs of one string can share a hash.
+GRAMS = (20, 60, LENGTH)
+# Bytes of different blocks with the same least gram that are compared in one task.
+GROUP_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15
 # Bytes of one text that are hashed at a time, so that very long texts need little memory.
 STEP = 1 << 20
@@ -49,7 +54,18 @@ def _join(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     return a * _power(width) + b
 
 
-def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _hashes(h: dict[int, np.ndarray], width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes, from those of the powers of two in ``h``."""
+    n, at, out = len(h[1]) - width + 1, 0, None
+    for w in sorted(h, reverse=True):
+        if width & w:
+            part = h[w][at:at + n]
+            out = part if out is None else _join(out, part, w)
+            at += w
+    return out
+
+
+def blocks(text: bytes, gram: int = GRAMS[0]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of a text: least gram hash, content hash, start, number of strings, repeats.
 
     A long text is cut every ``STEP`` strings, and a long block every ``LENGTH + 1``, which
@@ -57,6 +73,7 @@ def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     so that the block may repeat a string within itself.
     """
     out = []
+    grams_each = LENGTH - gram + 1
     everything = np.frombuffer(text, np.uint8)
     for at in range(0, len(text) - LENGTH + 1, STEP):
         x = everything[at:at + STEP + LENGTH - 1]
@@ -64,18 +81,17 @@ def blocks(text: bytes) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         h = {1: BYTE_VALUES[x]}
         for w in (1, 2, 4, 8, 16, 32):
             h[2 * w] = _join(h[w][:-w], h[w][w:], w)
-        grams = _mix(_join(h[16][:len(x) - GRAM + 1], h[4][16:], 4))
-        strings = _join(_join(h[64][:n], h[32][64:64 + n], 32), h[4][96:96 + n], 4)
-        rows = np.pad(grams, (0, -len(grams) % GRAMS), constant_values=0).reshape(-1, GRAMS)
-        recurs = np.flatnonzero((rows[:, 1:] == rows[:, :1]).any(axis=1)) * GRAMS
+        grams, strings = _mix(_hashes(h, gram)), _hashes(h, LENGTH)
+        rows = np.pad(grams, (0, -len(grams) % grams_each), constant_values=0).reshape(-1, grams_each)
+        recurs = np.flatnonzero((rows[:, 1:] == rows[:, :1]).any(axis=1)) * grams_each
         least, width = grams, 1
-        while 2 * width <= GRAMS:
+        while 2 * width <= grams_each:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
-        least = np.minimum(least[:n], least[GRAMS - width:GRAMS - width + n])
+        least = np.minimum(least[:n], least[grams_each - width:grams_each - width + n])
         first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         last = np.append(first[1:], n) - 1
-        loops = last - first >= GRAMS
+        loops = last - first >= grams_each
         # Two strings at most LENGTH apart cover all between them, so their hashes tell the content.
         parts = (last - first) // (LENGTH + 1) + 1
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -123,19 +139,29 @@ def earlier_matches(texts: list[bytes]) -> np.ndarray:
     return matched
 
 
-def _find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_blocks(gram: int):
+    """Blocks of the texts, or of the wanted parts of them if there is a third column."""
     names = ["least", "content", "start", "strings", "loops", "doc_id"]
-    for batch in batches:
-        found, size = [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for b in blocks((text.as_py() or "").encode("utf-8")):
-                found.append((*b, np.full(len(b[0]), doc_id, "i8")))
-                size += len(b[0])
-            if size > 200_000:
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            parts = batch.column(2) if batch.num_columns > 2 else [None] * batch.num_rows
+            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), parts):
+                data = (text.as_py() or "").encode("utf-8")
+                pieces = [(0, data)] if wanted is None else [
+                    (w["start"], data[w["start"]:w["start"] + w["strings"] + LENGTH - 1]) for w in wanted.as_py()]
+                for at, piece in pieces:
+                    for least, content, start, strings, loops in blocks(piece, gram):
+                        found.append((least, content, start + at, strings, loops, np.full(len(least), doc_id, "i8")))
+                        size += len(least)
+                if size > 200_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+                    found, size = [], 0
+            if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
-                found, size = [], 0
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+
+    return find
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,35 +198,50 @@ def _match_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "start", "stop"])
 
 
+def _wanted(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, text, wanted``: the texts that hold blocks of ``found``, with these blocks."""
+    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("least", "start", "strings")).alias("wanted"))
+    return docs.select("doc_id", "text").join(wanted, "doc_id")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop``: byte ranges that repeat earlier text; they may overlap.
 
     ``docs`` has ``doc_id, text`` with distinct ids.  The blocks that occur more than
-    once are written to the shared folder, as three later steps read them.
+    once are written to the shared folder, as later steps read them.
     """
     spark = docs.sparkSession
-    found = docs.select("doc_id", "text").mapInArrow(
-        _find_blocks, "least long, content long, start long, strings long, loops boolean, doc_id long")
-    repeated = (found.groupBy("least").agg(F.count("*").alias("n"), F.max("loops").alias("any_loop"))
-                .where("n > 1 or any_loop").select("least", "any_loop"))
     path = scratch_path(spark, "repeated-blocks")
-    found.drop("loops").join(repeated, "least").write.parquet(path)
-    again = spark.read.parquet(path)
-
     place = F.struct("doc_id", "start", "strings")
-    first = again.groupBy("least", "content").agg(F.min(place).alias("first"), F.max("any_loop").alias("any_loop"))
-    copies = (again.join(first.select("least", "content", "first"), ["least", "content"])
-              .where(place != F.col("first"))
-              .select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop")))
-    several = first.groupBy("least").agg(F.count("*").alias("kinds")).where("kinds > 1").select("least")
-    unsettled = first.join(several.withColumn("mixed", F.lit(True)), "least", "left").where("mixed or any_loop")
-    wanted = (unsettled.select("least", "first.*").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("least", "start", "strings")).alias("wanted")))
-    matches = (docs.select("doc_id", "text").join(wanted, "doc_id")
-               .mapInArrow(_cut_contexts, "least long, doc_id long, start long, piece binary")
-               .repartition("least").sortWithinPartitions("least", "doc_id", "start")
-               .mapInArrow(_match_contexts, "doc_id long, start long, stop long"))
-    return copies.union(matches)
+    texts, spans = docs.select("doc_id", "text"), []
+    for gram in GRAMS:
+        found = texts.mapInArrow(
+            _find_blocks(gram), "least long, content long, start long, strings long, loops boolean, doc_id long")
+        repeated = (found.groupBy("least").agg(F.count("*").alias("n"), F.max("loops").alias("any_loop"))
+                    .where("n > 1 or any_loop").select("least", "any_loop"))
+        found.drop("loops").join(repeated, "least").write.parquet(f"{path}/{gram}")
+        again = spark.read.parquet(f"{path}/{gram}")
+
+        first = again.groupBy("least", "content").agg(F.min(place).alias("first"), F.max("any_loop").alias("any_loop"))
+        spans.append(again.join(first.select("least", "content", "first"), ["least", "content"])
+                     .where(place != F.col("first"))
+                     .select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop")))
+        kinds = (first.groupBy("least")
+                 .agg(F.count("*").alias("kinds"), F.sum(F.col("first.strings") + LENGTH - 1).alias("bytes"))
+                 .where("kinds > 1").select("least", (F.col("bytes") > GROUP_BYTES).alias("large")))
+        (first.join(kinds, "least", "left").where("large is not null or any_loop")
+         .select("least", "first.*", F.coalesce("large", F.lit(False)).alias("large"))
+         .write.parquet(f"{path}/{gram}-unsettled"))
+        unsettled = spark.read.parquet(f"{path}/{gram}-unsettled")
+        large = unsettled.where("large") if gram < LENGTH else unsettled.limit(0)
+        small = unsettled.where("not large") if gram < LENGTH else unsettled
+        spans.append(_wanted(docs, small).mapInArrow(_cut_contexts, "least long, doc_id long, start long, piece binary")
+                     .repartition("least").sortWithinPartitions("least", "doc_id", "start")
+                     .mapInArrow(_match_contexts, "doc_id long, start long, stop long"))
+        if large.isEmpty():
+            break
+        texts = _wanted(docs, large)
+    return reduce(DataFrame.union, spans)
 
 
 def keep_first(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:

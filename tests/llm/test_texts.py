@@ -120,6 +120,29 @@ def test_records_with_a_recurring_phrase_keep_their_own_values(spark):
     assert _kept(docs) == _without_repeats(_texts(docs))
 
 
+def test_blocks_around_a_common_phrase_are_compared_in_small_groups(spark, odd_texts, monkeypatch):
+    """Different texts around one phrase or passage, made up for this test, some of them repeated."""
+    match = repeated_text._match_contexts
+
+    def small_only(batches):
+        batches, sizes = list(batches), collections.Counter()
+        for batch in batches:
+            for least, piece in zip(batch.column("least").to_pylist(), batch.column("piece").to_pylist()):
+                sizes[least] += len(piece)
+        assert max(sizes.values(), default=0) <= 2000
+        return match(iter(batches))
+
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(repeated_text, "_match_contexts", small_only)
+    around = [hashlib.sha256(bytes([i])).hexdigest() for i in range(200)]
+    phrase = "all rights reserved by the publisher of this text"
+    passage = f"{phrase}, who may be asked for a licence to copy, change or print any part of it at the usual price"
+    texts = [f"{a} {phrase if i % 3 else passage} {a[::-1]}" for i, a in enumerate(around)]
+    texts += [f"{i} {a[30:]} {phrase} {a[:30:-1]}" for i, a in enumerate(around[:9])]
+    docs = odd_texts.union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], odd_texts.schema))
+    assert _kept(docs) == _without_repeats(_texts(docs))
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark):
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join(words[i:i + 40] * (1 + i % 3)) for i in range(20)] + ["", None]
