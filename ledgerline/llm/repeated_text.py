@@ -7,8 +7,8 @@ Strings that repeat are found without comparing everything with everything.  The
 hashes of a string's short grams have a least value, which equal strings share.  So each
 text is cut into blocks of neighbouring strings with the same least value, and only
 blocks whose value occurs elsewhere go on.  Equal blocks are settled by their hashes; of
-different blocks with the same value, the first copies are put in suffix order, where the
-previous and next smaller positions tell whether a string has an earlier match.  If a common
+different blocks with the same value, the suffixes of the first copies are ranked, and of the
+strings that share a rank all but the earliest have an earlier match.  If a common
 phrase gives too many blocks the same value, they are cut anew by the hashes of longer grams.
 """
 
@@ -115,9 +115,8 @@ def earlier_matches(texts: list[bytes]) -> np.ndarray:
     """For each string of each text: whether it equals an earlier one.
 
     ``texts`` are in order of their place in the corpus.  All suffixes are ranked by
-    their first bytes, twice as many in each round.  Where neighbours in suffix order
-    share ``LENGTH`` bytes, all but the earliest have a smaller position next to them
-    in that stretch, hence a previous factor of that length.
+    their first bytes, twice as many in each round.  Suffixes that share ``LENGTH`` bytes
+    get one key, and all but the earliest of a key have an earlier match.
     """
     half = np.uint64(32)
     data = np.frombuffer(b"".join(texts) + b"\0" * 128, np.uint8)
