@@ -111,6 +111,18 @@ def keep_rows(docs: DataFrame, columns: list[Column], keep: Callable[[pa.RecordB
     return docs.select(F.struct("*").alias("row"), *columns).mapInArrow(run, schema).select("row.*")
 
 
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, vector`` (doubles) of the rows of ``vec_id, embedding`` that can be compared.
+
+    Left out are vectors that are null or empty, or hold null or non-finite entries, and
+    those of another length than most.
+    """
+    found = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+             .where((F.size("vector") > 0) & F.forall("vector", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))))
+    usual = found.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return found.where(F.size("vector") == (usual["n"] if usual else 0))
+
+
 def group_starts(*keys: np.ndarray) -> np.ndarray:
     """Positions where a new group begins in arrays sorted by ``keys``."""
     n = len(keys[0])
