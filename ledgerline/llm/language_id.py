@@ -22,8 +22,6 @@ FOLDS, HELD_OUT = 4, 2
 # Documents of each language that the statistics are counted on.
 SAMPLE_ROWS = 2000
 ORDER = 3
-# Longest contexts that are kept, by frequency; rarer ones use their shorter context.
-MAX_CONTEXTS = 12_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 PAD = b"\n" * ORDER
@@ -35,6 +33,12 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(PAD + (text or "").lower().encode("utf-8"), np.uint8)
 
 
+def _runs(b: np.ndarray) -> np.ndarray:
+    """Each run of four bytes as a number."""
+    b = b.astype(np.int64)
+    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+
+
 def count_contexts(sample: DataFrame) -> DataFrame:
     """``lang, gram, n``: how often each run of four bytes occurs in ``text`` by language."""
 
@@ -42,12 +46,11 @@ def count_contexts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             grams: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                b = _bytes(text.as_py()).astype(np.uint32)
-                grams.setdefault(lang, []).append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
+                grams.setdefault(lang, []).append(_runs(_bytes(text.as_py())))
             for lang, parts in grams.items():
                 values, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(values), pa.string()), pa.array(values.astype("i8")), pa.array(n)],
+                    [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(n)],
                     ["lang", "gram", "n"])
 
     return (sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
@@ -55,60 +58,57 @@ def count_contexts(sample: DataFrame) -> DataFrame:
 
 
 class ByteModel:
-    """Frozen code lengths: a table by context and next byte, one column per language."""
+    """Frozen code lengths of each byte after the bytes before it, by language.
+
+    Only byte runs that were counted are stored, so the size follows the sample.
+    """
 
     def __init__(self, langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray):
         self.langs = langs
-        used = np.unique(np.concatenate([gram >> s & 255 for s in (0, 8, 16, 24)]))
-        self.symbol = np.zeros(256, np.int64)
-        self.symbol[used] = np.arange(1, len(used) + 1)
-        size = self.size = len(used) + 1
-        s = [self.symbol[gram >> shift & 255] for shift in (24, 16, 8, 0)]
-        tables = [np.full((1, size, len(langs)), np.log(256.0))]
-        parent, shift = np.zeros(size ** ORDER, np.int64), 0
+        # For each order: known runs with their code lengths, and known contexts with their escapes.
+        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        shorter = np.full((1, len(langs)), np.log(256.0))
         for order in range(ORDER + 1):
-            code = np.zeros(len(gram), np.int64)
-            for symbol in s[ORDER - order:ORDER]:
-                code = code * size + symbol
-            contexts, where = np.unique(code, return_inverse=True)
-            if order == ORDER and len(contexts) > MAX_CONTEXTS:
-                total = np.bincount(where, n)
-                kept = np.sort(np.argsort(-total, kind="stable")[:MAX_CONTEXTS])
-                place = np.full(len(contexts), -1)
-                place[kept] = np.arange(len(kept))
-                contexts, where = contexts[kept], place[where]
-            rows = where >= 0
-            counts = np.zeros((len(contexts), size, len(langs)))
-            np.add.at(counts, (where[rows], s[ORDER][rows], lang[rows]), n[rows])
-            # The shorter context of each context, in the table of the order before.
-            shorter = np.concatenate(tables)[parent[contexts]] if order else tables[0]
-            total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+            runs, where = np.unique(gram & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+            counts = np.zeros((len(runs), len(langs)))
+            np.add.at(counts, (where, lang), n)
+            contexts, of = np.unique(runs >> 8, return_inverse=True)
+            total, kinds = np.zeros((2, len(contexts), len(langs)))
+            np.add.at(total, of, counts)
+            np.add.at(kinds, of, counts > 0)
             escape = np.where(total > 0, np.log(np.maximum(total + kinds, 1) / np.maximum(kinds, 1)), 0.0)
-            cost = np.where(counts > 0, np.log(np.maximum(total + kinds, 1) / np.maximum(counts, 1)), escape + shorter)
-            shift += len(tables[-1]) if order else 1
-            tables.append(cost)
-            # Every longer context starts from its longest known suffix.
-            known = np.arange(size ** ORDER) % size ** order if order else np.zeros(size ** ORDER, np.int64)
-            row = np.full(size ** order, -1)
-            row[contexts if order else [0]] = np.arange(len(contexts)) + shift
-            parent = np.where(row[known] >= 0, row[known], parent)
-        self.context = parent.astype(np.int32)
-        self.cost = np.concatenate(tables).reshape(-1, len(langs)).astype(np.float32)
+            if order:
+                known, costs = self.tables[-1][:2]
+                shorter = costs[np.searchsorted(known, runs & (1 << 8 * order) - 1)]
+            cost = np.where(counts > 0, np.log(np.maximum(total + kinds, 1)[of] / np.maximum(counts, 1)), escape[of] + shorter)
+            self.tables.append((runs, cost, contexts, escape))
 
     def code_lengths(self, text: str | None) -> np.ndarray:
         """Nats that each language needs for the whole text."""
-        s = self.symbol[_bytes(text)]
+        b = _bytes(text)
         total = np.zeros(len(self.langs))
-        for i in range(0, len(s) - ORDER, STEP):
-            part = s[i:i + STEP + ORDER]
-            context = self.context[(part[:-3] * self.size + part[1:-2]) * self.size + part[2:-1]]
-            total += np.take(self.cost, context * np.int64(self.size) + part[3:], axis=0).sum(0, dtype=float)
+        for i in range(0, len(b) - ORDER, STEP):
+            # Their order has no part in the sum, and sorted runs are found faster.
+            runs = np.sort(_runs(b[i:i + STEP + ORDER]))
+            for order in reversed(range(ORDER + 1)):
+                known, cost, contexts, escape = self.tables[order]
+                if order < ORDER:
+                    runs = np.sort(runs & (1 << 8 * (order + 1)) - 1)
+                at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+                found = known[at] == runs
+                total += cost[at[found]].sum(0)
+                # Other bytes cost an escape, if the context is known, and are looked up in the shorter one.
+                runs = runs[~found]
+                before = runs >> 8
+                at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
+                total += escape[at[contexts[at] == before]].sum(0)
+            total += len(runs) * np.log(256.0)
         return total
 
 
 def learn_model(sample: DataFrame) -> ByteModel | None:
     """The byte model of ``text, lang``; None without rows."""
-    counts = count_contexts(sample).where("n > 1").toPandas()
+    counts = count_contexts(sample).toPandas()
     if not len(counts):
         return None
     langs = sorted(counts["lang"].unique())
