@@ -56,7 +56,7 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 class Memo(dict):
     """Remembers ``make(key)`` for up to ``limit`` keys, then starts afresh."""
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    def __init__(self, make: Callable, limit: int = 100_000):
         super().__init__()
         self.make = make
         self.limit = limit
@@ -95,20 +95,23 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[
         yield pa.Table.from_batches(held)
 
 
-def keep_rows(docs: DataFrame, columns: list[Column], keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def keep_rows(docs: DataFrame, columns: list[str], keep: Callable[[pa.RecordBatch], np.ndarray],
+              done: Callable[[], None] = lambda: None) -> DataFrame:
     """The rows of ``docs`` for which ``keep`` is true, with all their columns.
 
-    ``keep`` gets batches of ``columns``.  Rows pass through as they are, so filtering
-    by a model needs no join.
+    ``keep`` gets batches of ``columns`` as strings.  Rows pass through as they are, so filtering
+    by a model needs no join.  ``done`` is called at the end of each task.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = pa.array(keep(batch.select(range(1, batch.num_columns))), pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept)], ["row"])
+            row = batch.column(0)
+            seen = pa.RecordBatch.from_arrays([row.field(c).cast(pa.string()) for c in columns], columns)
+            yield pa.RecordBatch.from_arrays([row.filter(pa.array(keep(seen), pa.bool_()))], ["row"])
+        done()
 
     schema = T.StructType([T.StructField("row", docs.schema)])
-    return docs.select(F.struct("*").alias("row"), *columns).mapInArrow(run, schema).select("row.*")
+    return docs.select(F.struct("*").alias("row")).mapInArrow(run, schema).select("row.*")
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:

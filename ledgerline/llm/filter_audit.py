@@ -179,8 +179,8 @@ def failures(docs: DataFrame) -> DataFrame:
         size = rest.agg(F.sum(F.length("text"))).first()[0]
         if size is None:
             return reduce(DataFrame.union, [r.where("not open").select("doc_id", "part", "fails") for r in rounds])
-        tasks = size // TASK_BYTES + 1
-        (_by_prefix(rest, TASK_BYTES // 4, f"{path}/crowded-{len(rounds)}")
+        tasks = max(size // TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
+        (_by_prefix(rest, size // tasks // 4, f"{path}/crowded-{len(rounds)}")
          .repartitionByRange(tasks, F.substring("text", 1, PREFIX), "key").sortWithinPartitions("key")
          .mapInArrow(_settle_copies, ROWS).write.parquet(f"{path}/{len(rounds)}"))
         rounds.append(spark.read.parquet(f"{path}/{len(rounds)}"))

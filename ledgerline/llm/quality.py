@@ -160,7 +160,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose quality scores one half or more."""
     score = learn_scorer(docs, labels)
-    return keep_rows(docs, _pages(), lambda batch: score(batch)[0] >= 0.5)
+    return keep_rows(docs, ["text", "lang", "source"], lambda batch: score(batch)[0] >= 0.5)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,8 @@ Strings that repeat are found without comparing everything with everything.  The
 hashes of a string's short grams have a least value, which equal strings share.  So each
 text is cut into blocks of neighbouring strings with the same least value, and only
 blocks whose value occurs elsewhere go on.  Equal blocks are settled by their hashes; of
-different blocks with the same value, the suffixes of the first copies are ranked, and of the
-strings that share a rank all but the earliest have an earlier match.  If a common
+different blocks with the same value, the suffixes of the first copies are ranked, and the nearest
+smaller positions in suffix order give each string's longest earlier match.  If a common
 phrase gives too many blocks the same value, they are cut anew by the hashes of longer grams.
 """
 
@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,31 +112,48 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
 
 
-def earlier_matches(texts: list[bytes]) -> np.ndarray:
-    """For each string of each text: whether it equals an earlier one.
+def _previous_smaller(x: np.ndarray) -> np.ndarray:
+    """For each value the place of the nearest smaller one before it, or -1."""
+    place = np.arange(-1, len(x) - 1)
+    x = np.append(x, -1)
+    larger = np.flatnonzero(x[place] > x[:-1])
+    while len(larger):
+        place[larger] = place[place[larger]]
+        larger = larger[x[place[larger]] > x[larger]]
+    return place
+
+
+def longest_previous_factors(texts: list[bytes]) -> np.ndarray:
+    """For each string of each text: how many of its bytes also start earlier, in steps of 4 up to 124.
 
     ``texts`` are in order of their place in the corpus.  All suffixes are ranked by
-    their first bytes, twice as many in each round.  Suffixes that share ``LENGTH`` bytes
-    get one key, and all but the earliest of a key have an earlier match.
+    their first bytes, twice as many in each round.  In suffix order, the earlier suffix that shares
+    most with a given one is the nearest before or after it whose position is smaller.
     """
     half = np.uint64(32)
-    data = np.frombuffer(b"".join(texts) + b"\0" * 128, np.uint8)
-    rank = np.zeros(len(data) - 8, np.uint64)
+    data = np.frombuffer(b"".join(texts) + b"\0" * 256, np.uint8)
+    word = np.zeros(len(data) - 8, np.uint64)
     for i in range(8):
-        rank = rank << np.uint64(8) | data[i:i + len(rank)]
-    rank = _ranks(rank)
+        word = word << np.uint64(8) | data[i:i + len(word)]
+    ranks = {4: word >> half, 8: _ranks(word)}
     for width in (8, 16, 32):
-        rank = _ranks(rank[:-width] << half | rank[width:])
+        rank = ranks[width]
+        ranks[2 * width] = _ranks(rank[:-width] << half | rank[width:])
     sizes = np.array([len(t) for t in texts])
     counts = sizes - LENGTH + 1
     position = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    keys = rank[position] << half | rank[position + LENGTH - 64]
-    order = np.argsort(keys)
-    starts = group_starts(keys[order])
-    earliest = np.minimum.reduceat(order, starts)
-    matched = np.empty(len(order), bool)
-    matched[order] = order > np.repeat(earliest, np.diff(np.append(starts, len(order))))
-    return matched
+    order = np.argsort(ranks[64][position] << half | ranks[64][position + 64], kind="stable")
+    before = _previous_smaller(order)
+    after = len(order) - 1 - _previous_smaller(order[::-1])[::-1]
+    longest = np.zeros(len(order), np.int64)
+    for near in (before, after):
+        has = np.flatnonzero((near >= 0) & (near < len(order)))
+        own, other = position[order[has]], position[order[near[has]]]
+        shared = np.zeros(len(has), np.int64)
+        for width in (64, 32, 16, 8, 4):
+            shared += width * (ranks[width][own + shared] == ranks[width][other + shared])
+        longest[order[has]] = np.maximum(longest[order[has]], shared)
+    return longest
 
 
 def _find_blocks(gram: int):
@@ -179,12 +197,23 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["least", "doc_id", "start", "piece"])
 
 
-def _match_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _small_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole groups of ``least``, about ``GROUP_BYTES`` of text at a time."""
     for table in whole_groups(batches, ["least"]):
+        starts = group_starts(table.column("least").to_numpy())
+        sizes = np.cumsum(pc.binary_length(table.column("piece")).to_numpy())
+        filled = (sizes[starts] - sizes[0]) // GROUP_BYTES
+        cuts = starts[np.append(True, filled[1:] != filled[:-1])]
+        for s, e in zip(cuts, [*cuts[1:], table.num_rows]):
+            yield table.slice(s, e - s)
+
+
+def _match_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _small_tables(batches):
         doc, start = (table.column(c).to_numpy() for c in ("doc_id", "start"))
         texts = table.column("piece").to_pylist()
         counts = np.array([len(t) - LENGTH + 1 for t in texts])
-        matched = earlier_matches(texts)
+        matched = longest_previous_factors(texts) >= LENGTH
         row = np.repeat(np.arange(len(texts)), counts)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         hits = np.flatnonzero(matched)

@@ -17,7 +17,6 @@ from ledgerline.sources.tables import read_table
 FOLDS = 5
 # Labelled documents of each class that the lexicon and the weights are fitted on.
 SAMPLE_ROWS = 6000
-MAX_TERMS = 400
 # A term occurs after this many different words in toxic documents, and is this many
 # times as frequent there as in clean ones.
 MIN_CONTEXTS, MIN_LIFT = 4, 30
@@ -114,7 +113,7 @@ def matcher(terms: list[str], stems: list[str]) -> Memo:
 
 @lru_cache(maxsize=1)
 def _shared_matcher(terms: tuple[str, ...], stems: tuple[str, ...]) -> Memo:
-    """The matcher of a lexicon, kept while a worker process lives."""
+    """The matcher of a lexicon, kept until a task ends."""
     return matcher(list(terms), list(stems))
 
 
@@ -160,13 +159,13 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[str]]:
         return [], []
     lift = (F.col("t") / total[0]) / ((F.col("c") + 0.5) / ((total[1] or 0) + 1))
     typical = (F.col("t") >= MIN_CONTEXTS) & (lift >= MIN_LIFT)
-    terms = table.where(typical).orderBy(F.desc("t"), "w").limit(MAX_TERMS).collect()
+    terms = table.where(typical).select("w").collect()
     starts = F.array(*[F.substring("w", 1, n) for n in STEM_LENGTHS])
     stems = (table.select(F.explode(F.array_distinct(starts)).alias("w"), "t", "c")
              .groupBy("w").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.sum((F.col("t") > 0).cast("int")).alias("n"))
-             .where(typical & (F.col("n") >= MIN_CONTEXTS)).orderBy(F.desc("t"), "w").limit(MAX_TERMS).collect())
+             .where(typical & (F.col("n") >= MIN_CONTEXTS)).select("w").collect())
     table.unpersist()
-    return [r["w"] for r in terms], [r["w"] for r in stems]
+    return sorted(r["w"] for r in terms), sorted(r["w"] for r in stems)
 
 
 def learn_scorer(docs: DataFrame, labels: DataFrame,
@@ -217,6 +216,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores), *(pa.array(np.ascontiguousarray(c)) for c in counts.T)],
                 ["doc_id", "score", "terms", "misspelled", "quoted"])
+        _shared_matcher.cache_clear()
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scored, SCORE_SCHEMA)
             .select("doc_id", (fold(F.col("doc_id"), FOLDS) == 0).alias("held_out"), "score",
@@ -226,7 +226,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below one half."""
     score = learn_scorer(docs, labels)
-    return keep_rows(docs, [F.col("text")], lambda batch: score(batch.column(0))[0] < 0.5)
+    return keep_rows(docs, ["text"], lambda batch: score(batch.column(0))[0] < 0.5, _shared_matcher.cache_clear)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
