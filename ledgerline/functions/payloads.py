@@ -8,12 +8,14 @@ Each payload is parsed **once** with ``from_json`` into a struct whose fields ar
 ``VARIANT``: the JSON reader accepts single-quoted strings, rejects ``None`` and
 truncated text (the corrupt-record column flags those), keeps every number's exact
 decimal digits, and records each value's JSON type.  Typing then happens on the
-variants with built-in casts, so the whole parse stays in the JVM.
+variants with built-in casts, once for each field, so the whole parse stays in the JVM.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ def payload_structs(text: Column, keys: tuple[str, ...]) -> Column:
     the optimizer from repeating the parse in filters on its fields.
     """
     schema = T.ArrayType(T.StructType([T.StructField(k, T.VariantType()) for k in keys]))
-    return _only_object(text, schema, {"allowSingleQuotes": "true"})
+    return _only_object(text, schema, {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
 
 
 def _only_object(text: Column, schema: T.ArrayType, options: dict[str, str]) -> Column:
@@ -82,13 +84,16 @@ def as_timestamp(v: Column) -> Column:
 
 
 def _local_time(text: Column) -> Column:
-    return F.when(text.rlike(LOCAL_TIME), text.try_cast(T.TimestampNTZType()))
+    return F.regexp_extract(text, LOCAL_TIME, 0).try_cast(T.TimestampNTZType())
 
 
 def as_rating(v: Column) -> Column:
-    """A number or numeric string, rounded half to even to an integer (4.5 -> 4)."""
+    """A number or numeric string, rounded half to even to an integer (4.5 -> 4).
+
+    It keeps its decimals until then, so that it is rounded only once.
+    """
     num = F.when(variant_type(v) != F.lit("BOOLEAN"),
-                 F.try_variant_get(v, "$", "decimal(20,6)"))
+                 F.try_variant_get(v, "$", "decimal(38,27)"))
     return F.bround(num, 0).try_cast(T.IntegerType())
 
 
@@ -98,18 +103,30 @@ def as_money(v: Column) -> Column:
                   F.try_variant_get(v, "$", "decimal(19,5)"))
 
 
-def _status(readable: Column, present: list[Column], typed: list[Column],
-            extra_rule: Column | None = None) -> Column:
-    all_present = F.lit(True)
-    for p in present:
-        all_present = all_present & p
-    all_typed = F.lit(True)
-    for t in typed:
-        all_typed = all_typed & t.isNotNull()
-    rules = all_typed if extra_rule is None else (all_typed & F.coalesce(extra_rule, F.lit(False)))
-    return (F.when(~readable, F.lit(STATUS_CORRUPT))
-            .when(~all_present, F.lit(STATUS_MISSING))
-            .when(~rules, F.lit(STATUS_INVALID))
+def typed_once(log: DataFrame, keys: tuple[str, ...], required: tuple[str, ...], fields) -> DataFrame:
+    """``id, update_ts, object_value`` and ``t``, a struct of the payload's typed fields.
+
+    ``fields`` maps the parsed payload to its typed columns; ``t.readable`` and ``t.present`` tell
+    whether it is a JSON object and has all ``required`` keys.  Exploding an array of the one struct
+    makes Spark type each field once, however often later columns and filters use it.
+    """
+    p = F.col("p")
+    present = reduce(and_, [is_present(p[k]) for k in required])
+    typed = F.struct(is_readable(p).alias("readable"), present.alias("present"),
+                     *[c.alias(k) for k, c in fields(p).items()])
+    return (log.select("id", "update_ts", "object_value",
+                       F.explode(payload_structs(F.col("object_value"), keys)).alias("p"))
+            .select("id", "update_ts", "object_value", F.explode(F.array(typed)).alias("t")))
+
+
+def _status(required: tuple[str, ...], rule: Column | None = None) -> Column:
+    """Why a row of ``typed_once`` can't be loaded, or ``ok``."""
+    typed = reduce(and_, [F.col(f"t.{k}").isNotNull() for k in required])
+    if rule is not None:
+        typed = typed & F.coalesce(rule, F.lit(False))
+    return (F.when(~F.col("t.readable"), F.lit(STATUS_CORRUPT))
+            .when(~F.col("t.present"), F.lit(STATUS_MISSING))
+            .when(~typed, F.lit(STATUS_INVALID))
             .otherwise(F.lit(STATUS_OK)))
 
 
@@ -120,17 +137,12 @@ def parse_couriers(log: DataFrame, keep_text: bool = False) -> DataFrame:
     update_ts`` (and ``object_value`` when asked).  Extra keys are ignored; names
     keep case, spaces and Unicode.
     """
-    p = payload_structs(F.col("object_value"), COURIER_KEYS)
-    parsed = log.select("id", "update_ts", "object_value", F.explode(p).alias("p"))
-    readable = is_readable(F.col("p"))
-    vid, vname = F.col("p")["_id"], F.col("p")["name"]
-    cid = F.when(readable, as_string(vid))
-    cname = F.when(readable, as_string(vname))
-    status = _status(readable, [is_present(vid), is_present(vname)], [cid, cname])
+    parsed = typed_once(log, COURIER_KEYS, COURIER_KEYS, lambda p: {k: as_string(p[k]) for k in COURIER_KEYS})
+    status = _status(COURIER_KEYS)
     return parsed.select(
         "id",
-        cid.alias("courier_id"),
-        cname.alias("courier_name"),
+        F.col("t._id").alias("courier_id"),
+        F.col("t.name").alias("courier_name"),
         F.col("update_ts").alias("active_from"),
         F.lit(OPEN_END).cast(T.TimestampNTZType()).alias("active_to"),
         (status == F.lit(STATUS_OK)).alias("valid"),
@@ -140,19 +152,21 @@ def parse_couriers(log: DataFrame, keep_text: bool = False) -> DataFrame:
     )
 
 
-def typed_delivery_columns(p: Column) -> dict[str, Column]:
-    """The nine API delivery fields typed by name; NULL where absent or unconvertible."""
-    return {
+def typed_delivery_columns(p: Column, address: bool = True) -> dict[str, Column]:
+    """The API delivery fields typed by name; NULL where absent or unconvertible."""
+    typed = {
         "order_id": as_string(p["order_id"]),
         "order_ts": as_timestamp(p["order_ts"]),
         "delivery_id": as_string(p["delivery_id"]),
         "courier_id": as_string(p["courier_id"]),
-        "address": as_string(p["address"]),
         "delivery_ts": as_timestamp(p["delivery_ts"]),
         "rate": as_rating(p["rate"]),
         "sum": as_money(p["sum"]),
         "tip_sum": as_money(p["tip_sum"]),
     }
+    if address:
+        typed["address"] = as_string(p["address"])
+    return typed
 
 
 FACT_FIELDS = ("delivery_id", "courier_id", "order_id", "order_ts", "delivery_ts",
@@ -167,25 +181,19 @@ def parse_deliveries(log: DataFrame, keep_address: bool = False,
     ``update_ts`` (and ``address`` when asked).  ``valid`` needs all eight fields
     non-null and ``rate > 0``; a rating above 5 is accepted.
     """
-    keys = DELIVERY_KEYS if keep_address else tuple(k for k in DELIVERY_KEYS if k != "address")
-    p = payload_structs(F.col("object_value"), keys)
-    parsed = log.select("id", "update_ts", "object_value", F.explode(p).alias("p"))
-    pc = F.col("p")
-    readable = is_readable(pc)
-    typed = typed_delivery_columns(pc)
-    present = [is_present(pc[k]) for k in DELIVERY_REQUIRED]
-    status = _status(readable, present, [typed[k] for k in DELIVERY_REQUIRED],
-                     typed["rate"] > F.lit(0))
-    cols = [F.col("id")]
-    for k in FACT_FIELDS:
-        cols.append(F.when(readable, typed[k]).alias(k))
-    if keep_address:
-        cols.append(F.when(readable, typed["address"]).alias("address"))
-    cols += [(status == F.lit(STATUS_OK)).alias("valid"), status.alias("status"),
-             readable.alias("readable"), F.col("update_ts")]
-    if keep_text:
-        cols.append(F.col("object_value"))
-    return parsed.select(*cols)
+    keys = DELIVERY_KEYS if keep_address else DELIVERY_REQUIRED
+    parsed = typed_once(log, keys, DELIVERY_REQUIRED, lambda p: typed_delivery_columns(p, keep_address))
+    status = _status(DELIVERY_REQUIRED, F.col("t.rate") > F.lit(0))
+    return parsed.select(
+        "id",
+        *[F.col(f"t.{k}").alias(k) for k in FACT_FIELDS],
+        *([F.col("t.address").alias("address")] if keep_address else []),
+        (status == F.lit(STATUS_OK)).alias("valid"),
+        status.alias("status"),
+        F.col("t.readable").alias("readable"),
+        "update_ts",
+        *(["object_value"] if keep_text else []),
+    )
 
 
 def readable_courier_keys(log: DataFrame) -> DataFrame:

@@ -108,3 +108,24 @@ def test_filtered_parse_reads_each_payload_once(spark):
     log = spark.createDataFrame([], "id long, object_value string, update_ts timestamp_ntz")
     plan = P.parse_deliveries(log).where("valid")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_each_field_is_typed_once(spark):
+    log = spark.createDataFrame([], "id long, object_value string, update_ts timestamp_ntz")
+    plan = P.parse_deliveries(log).where("valid")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("variant_get(") == len(P.DELIVERY_REQUIRED)
+
+
+def test_ratings_are_rounded_once(spark):
+    import json
+    # made-up ratings beside the borders
+    rates = {"5.4999999": 5, "4.5000001": 5, "4.5": 4, "5.5": 6, '"3.50000000001"': 4}
+    texts = [json.dumps(GOOD).replace('"rate": 5', f'"rate": {r}') for r in rates]
+    got = P.parse_deliveries(log_df(spark, list(enumerate(texts)))).orderBy("id").collect()
+    assert [r["rate"] for r in got] == list(rates.values())
+
+
+def test_numbers_that_are_not_json_make_a_payload_unreadable(spark):
+    texts = ['{"_id": "a", "name": "b", "x": %s}' % x for x in ("NaN", "Infinity", "-INF", "1")]
+    got = P.parse_couriers(log_df(spark, list(enumerate(texts)))).orderBy("id").collect()
+    assert [r["status"] for r in got] == ["corrupt"] * 3 + ["ok"]
