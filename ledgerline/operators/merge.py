@@ -50,19 +50,24 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> Da
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, keys: list[str],
-                  id_col: str = "id") -> DataFrame:
+                  id_col: str = "id", version_col: str | None = None) -> DataFrame:
     """Insert new keys and overwrite matched keys, keeping the target's surrogate id.
 
     ``batch`` carries the same columns as ``target``; its ``id_col`` is the id a
     new key receives.  A match is detected with marker columns, so a real NULL in
-    a value column is copied faithfully.
+    a value column is copied faithfully.  With ``version_col``, a matched row is only
+    overwritten by one of the same or a larger version, so a late re-read never brings back
+    older values.
     """
-    value_cols = [c for c in target.columns if c not in keys and c != id_col]
     t = target.withColumn(_MATCH_L, F.lit(True)).alias("t")
     b = batch.withColumn(_MATCH_R, F.lit(True)).alias("b")
     j = t.join(b, on=keys, how="full_outer")
     in_b = F.col(f"b.{_MATCH_R}").isNotNull()
     in_t = F.col(f"t.{_MATCH_L}").isNotNull()
+    wins = in_b
+    if version_col:
+        stale = F.col(f"b.{version_col}") < F.col(f"t.{version_col}")
+        wins = in_b & ~F.coalesce(stale, F.lit(False))
     out = []
     for c in target.columns:
         if c in keys:
@@ -70,7 +75,7 @@ def upsert_latest(target: DataFrame, batch: DataFrame, keys: list[str],
         elif c == id_col:
             out.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
         else:
-            out.append(F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            out.append(F.when(wins, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
     return j.select(*out)
 
 

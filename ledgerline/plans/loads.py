@@ -46,6 +46,10 @@ FACT_SCHEMA = T.StructType([
     T.StructField("tip_sum", P.MONEY),
 ])
 
+# The stored facts also keep the log id that each row's values came from.
+VERSION = "version_id"
+STORED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(VERSION, T.LongType())])
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("reason", T.StringType()),
@@ -121,7 +125,8 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame | None
     later rows wait.  Earlier unreadable or invalid rows are quarantined.  Per
     delivery the largest-id accepted row gives every value; an existing fact keeps
     its surrogate id.  The checkpoint is the largest id below the blocker.
-    ``facts=None`` loads into an empty table (no merge join is planned).
+    ``facts=None`` loads into an empty table (no merge join is planned).  Facts that
+    carry a ``version_id`` keep values of a later log row.
 
     With ``persist`` the typed batch is kept (memory, spilling to disk) so that
     facts and quarantine, written as separate tables, parse the log only once;
@@ -147,10 +152,13 @@ def load_deliveries(raw: DataFrame, couriers: DataFrame, facts: DataFrame | None
     accepted = parsed.where("valid")
     value_cols = [c for c in P.FACT_FIELDS if c != "delivery_id"]
     latest = merge.latest_by_key(accepted, "delivery_id", "id", value_cols)
-    batch_facts = latest.select(F.col("first_id").alias("id"), "delivery_id", *value_cols)
-    new_facts = (batch_facts if facts is None else
-                 merge.upsert_latest(facts.select(*FACT_SCHEMA.fieldNames()),
-                                     batch_facts, ["delivery_id"]))
+    batch_facts = latest.select(F.col("first_id").alias("id"), "delivery_id", *value_cols,
+                                F.col("last_id").alias(VERSION))
+    new_facts = batch_facts
+    if facts is not None:
+        new_facts = merge.upsert_latest(facts, batch_facts, ["delivery_id"],
+                                        version_col=VERSION if VERSION in facts.columns else None)
+    new_facts = new_facts.select(*FACT_SCHEMA.fieldNames())
     quarantine = parsed.where(~F.col("valid")).select(
         "id", F.col("status").alias("reason"), "object_value", "update_ts")
     counted = typed if typed is not None else batch

@@ -9,10 +9,12 @@ checkpoint never runs ahead of the stored rows and a replay is harmless.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import payloads as P
 from ledgerline.operators import gate, merge
@@ -42,13 +44,6 @@ def fact_partition():
     return F.date_format("order_ts", "yyyy-MM-dd")
 
 
-def _run_part(rows: DataFrame, start: int) -> PartReplace:
-    """Rows of one load run, appended as their own partition (keyed by the run's
-    start checkpoint, so a replayed run replaces its own rows instead of adding
-    them twice)."""
-    return PartReplace(rows, F.lit(f"from-{start}"), [f"from-{start}"])
-
-
 class WarehouseLoader:
     """Runs the raw-to-typed loads of one warehouse against a folder of raw tables."""
 
@@ -74,7 +69,11 @@ class WarehouseLoader:
         return self._table(DIM_COURIERS, L.COURIER_DIM_SCHEMA)
 
     def facts(self) -> DataFrame:
-        return self._table(FCT_DELIVERIES, L.FACT_SCHEMA)
+        return self.stored_facts().select(*L.FACT_SCHEMA.fieldNames())
+
+    def stored_facts(self) -> DataFrame:
+        """The facts with the log id of each row's values."""
+        return self._table(FCT_DELIVERIES, L.STORED_FACT_SCHEMA)
 
     def run_couriers(self) -> L.CourierLoad:
         settings = self.settings()
@@ -84,8 +83,8 @@ class WarehouseLoader:
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.COURIERS_WORKFLOW: res.checkpoint})
-        self.wh.commit(tables, parts={COURIER_QUARANTINE: _run_part(res.quarantine, start)},
-                       meta={"couriers_checkpoint": res.checkpoint})
+        self.wh.append(COURIER_QUARANTINE, res.quarantine, f"from-{start}")
+        self.wh.commit(tables, meta={"couriers_checkpoint": res.checkpoint})
         return res
 
     def run_deliveries(self, max_rows: int | None = None, also: Callable | None = None) -> L.DeliveryLoad:
@@ -101,7 +100,7 @@ class WarehouseLoader:
             upper = (raw.where(F.col("id") > F.lit(start)).select("id")
                      .orderBy("id").limit(max_rows).agg(F.max("id")).first()[0])
             raw = raw.where(F.col("id") <= F.lit(upper)) if upper is not None else raw.limit(0)
-        facts = self.facts()
+        facts = self.stored_facts()
         res = L.load_deliveries(raw, self.couriers(), facts, start, persist=True)
         report = self.spark.createDataFrame(
             [(res.blocker.id, res.blocker.key, res.waiting_rows, res.checkpoint)],
@@ -110,14 +109,14 @@ class WarehouseLoader:
         if res.checkpoint != start:
             tables[SETTINGS] = C.store_checkpoints(self.spark, settings,
                                                    {C.DELIVERIES_WORKFLOW: res.checkpoint})
-        parts = {FCT_DELIVERIES: self.fact_days(facts, res.batch),
-                 DELIVERY_QUARANTINE: _run_part(res.quarantine, start)}
+        parts = {FCT_DELIVERIES: self.fact_days(facts, res.batch)}
         meta = {"deliveries_checkpoint": res.checkpoint, "blocker_id": res.blocker.id,
                 "waiting_rows": res.waiting_rows}
         try:
             if also is not None:
                 more_tables, more_meta = also(res, facts, parts[FCT_DELIVERIES])
                 tables, meta = tables | more_tables, meta | more_meta
+            self.wh.append(DELIVERY_QUARANTINE, res.quarantine, f"from-{start}")
             self.wh.commit(tables, parts=parts, meta=meta)
         finally:
             res.release()
@@ -138,8 +137,8 @@ class WarehouseLoader:
                   .unionByName(before.select(fact_partition().alias("m"))).distinct())
         touched = sorted(r["m"] for r in months.collect())
         old = (self.wh.read_parts(FCT_DELIVERIES, touched) if self.wh.has(FCT_DELIVERIES)
-               else L.empty(self.spark, L.FACT_SCHEMA))
-        rows = merge.upsert_latest(old.select(*L.FACT_SCHEMA.fieldNames()), batch, ["delivery_id"])
+               else L.empty(self.spark, L.STORED_FACT_SCHEMA))
+        rows = merge.upsert_latest(old, batch, ["delivery_id"], version_col=L.VERSION)
         return PartReplace(rows, fact_partition(), touched)
 
 
@@ -164,7 +163,7 @@ def courier_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Courier rows the dimension load set aside, with their reason."""
     w = WarehouseLoader(spark, root)
     w.run_couriers()
-    return w.wh.read(COURIER_QUARANTINE)
+    return w.wh.read_log(COURIER_QUARANTINE, L.QUARANTINE_SCHEMA)
 
 
 def delivery_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +171,7 @@ def delivery_quarantine(spark: SparkSession, root: str) -> DataFrame:
     w = WarehouseLoader(spark, root)
     w.run_couriers()
     w.run_deliveries()
-    return w.wh.read(DELIVERY_QUARANTINE)
+    return w.wh.read_log(DELIVERY_QUARANTINE, L.QUARANTINE_SCHEMA)
 
 
 def workflow_checkpoint_update(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +277,11 @@ def lookback_versions(log: DataFrame, as_of: _dt.datetime, days: int = 7) -> Dat
 
 def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOKBACK_AS_OF,
                       days: int = 7) -> DataFrame:
-    """Re-read the last ``days`` days of orders and upsert them into the facts."""
+    """Re-read the last ``days`` days of orders and upsert them into the facts.
+
+    The latest version within these days need not be the latest of all: a correction may have moved an
+    order out of them.  So a stored fact only gives way to a later version.
+    """
     w = WarehouseLoader(spark, root)
     # rows landed later would be newer than what is read again here
     w.courier_log = w.courier_log.where(F.col("update_ts") < F.lit(as_of))
@@ -287,7 +290,7 @@ def lookback_reingest(spark: SparkSession, root: str, as_of: _dt.datetime = LOOK
     w.run_deliveries()
     reread = lookback_versions(w.delivery_log, as_of, days)
     batch = reread.select(F.col("source_id").alias("id"), "delivery_id",
-                          *[c for c in P.FACT_FIELDS if c != "delivery_id"])
+                          *[c for c in P.FACT_FIELDS if c != "delivery_id"], F.col("source_id").alias(L.VERSION))
     w.wh.commit({}, parts={FCT_DELIVERIES: w.fact_days(w.facts(), batch)})
     return reread
 
@@ -329,20 +332,28 @@ def fact_changes_between(spark: SparkSession, root: str, t1: _dt.datetime = CHAN
 
 # -- landing -------------------------------------------------------------------
 
-def land_pages(wh: Warehouse, pages: DataFrame, endpoint: str, table: str) -> None:
-    """Append the records of ``pages`` to raw log ``table``; ids continue the log.
+RAW_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("object_value", T.StringType()),
+    T.StructField("update_ts", T.TimestampNTZType()),
+])
 
-    Each landing adds its own partition, so earlier landings are never rewritten.
-    """
-    start = (wh.read(table).agg(F.max("id")).first()[0] or 0) if wh.has(table) else 0
-    rows = A.land_records(pages, endpoint, start_id=start)
-    wh.commit({}, parts={table: PartReplace(rows, F.lit(f"after-{start}"), [f"after-{start}"])})
+
+def last_id(log: DataFrame) -> int:
+    """The largest id of a raw log, 0 if it is empty."""
+    return log.agg(F.max("id")).first()[0] or 0
+
+
+def land_pages(wh: Warehouse, pages: DataFrame, endpoint: str, table: str) -> None:
+    """Append the records of ``pages`` to raw log ``table``; ids continue the log."""
+    start = last_id(wh.read_log(table, RAW_SCHEMA))
+    wh.append(table, A.land_records(pages, endpoint, start_id=start), f"after-{start}")
 
 
 def _land(spark: SparkSession, root: str, endpoint: str, table: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     land_pages(wh, TB.read_table(spark, root, TB.API_PAGES), endpoint, table)
-    return wh.read(table)
+    return wh.read_log(table, RAW_SCHEMA)
 
 
 def land_courier_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -357,27 +368,28 @@ def land_delivery_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def land_typed_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Append typed delivery records of successful pages to the typed staging table."""
-    pages = TB.read_table(spark, root, TB.API_PAGES)
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    run = f"run-{wh.version() + 1}"
-    wh.commit({}, parts={STG_DELIVERIES: PartReplace(A.typed_records(pages), F.lit(run), [run])})
-    return wh.read(STG_DELIVERIES)
+    rows = A.typed_records(TB.read_table(spark, root, TB.API_PAGES))
+    wh.append(STG_DELIVERIES, rows, uuid.uuid4().hex)
+    return wh.read_log(STG_DELIVERIES, rows.schema)
+
+
+def _staged_day(ts: str = "order_ts") -> Column:
+    return F.coalesce(F.to_date(ts).cast("string"), F.lit("none"))
 
 
 def reload_typed_range(spark: SparkSession, target: DataFrame, pages: DataFrame,
                        start: _dt.date, end: _dt.date) -> DataFrame:
     """Replace staged deliveries ordered in ``[start, end]`` by a fresh fetch of the range.
 
-    The batch is fetched and stored in full first; only then is the merged table
-    committed, so a failed fetch leaves the staging table as it was.
+    Staged deliveries are stored by day, and only the days of the range are written.  They are
+    published together once all are written, so a failed fetch leaves the table as it was.
     """
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.commit({STG_DELIVERIES: target})
-    batch = A.typed_records(pages)
-    wh.commit({"stg_delivery_batch": batch})
-    merged = merge.reload_date_range(wh.read(STG_DELIVERIES), wh.read("stg_delivery_batch"),
-                                     "order_ts", start, end)
-    wh.commit({STG_DELIVERIES: merged})
+    wh.commit({}, parts={STG_DELIVERIES: PartReplace(target, _staged_day(), [])})
+    days = [str(start + _dt.timedelta(days=d)) for d in range((end - start).days + 1)]
+    batch = A.typed_records(pages).where(merge.in_date_range(F.col("order_ts"), start, end))
+    wh.commit({}, parts={STG_DELIVERIES: PartReplace(batch.select(*target.columns), _staged_day(), days)})
     return wh.read(STG_DELIVERIES)
 
 

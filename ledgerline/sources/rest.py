@@ -19,7 +19,7 @@ rows actually received, so a short page does not skip records.  A status other t
 200, or a body that is not a JSON array, fails the read.
 
 Each row is ``(endpoint, page_offset, position, object_value, fetched_at)`` where
-``object_value`` is the record as JSON text.
+``object_value`` is the record's JSON text as the API sent it, so numbers keep their digits.
 """
 
 from __future__ import annotations
@@ -47,6 +47,22 @@ class PageError(RuntimeError):
     """The API answered with an error status or a body that is not a JSON array."""
 
 
+def array_texts(body: str) -> list[str]:
+    """The text of each element of a JSON array; fails for any other text."""
+    if not isinstance(json.loads(body), list):
+        raise ValueError("not an array")
+    decoder, space, texts = json.JSONDecoder(), " \t\n\r", []
+    at = body.index("[") + 1
+    while True:
+        while body[at] in space or body[at] == ",":
+            at += 1
+        if body[at] == "]":
+            return texts
+        _, end = decoder.raw_decode(body, at)
+        texts.append(body[at:end])
+        at = end
+
+
 def http_fetch(url: str, params: dict, headers: dict) -> tuple[int, str]:
     full = f"{url}?{urllib.parse.urlencode(params)}" if params else url
     req = urllib.request.Request(full, headers=headers)
@@ -83,18 +99,15 @@ class RestPagesReader(DataSourceReader):
     def partitions(self):
         return [_Stride(i, self.n) for i in range(self.n)]
 
-    def _page(self, fetch, offset: int) -> list:
+    def _page(self, fetch, offset: int) -> list[str]:
         params = dict(self.params, limit=self.limit, offset=offset)
         status, body = fetch(self.url + self.endpoint, params, self.headers)
         if status != 200:
             raise PageError(f"{self.endpoint} offset {offset}: HTTP {status}")
         try:
-            records = json.loads(body)
+            return array_texts(body)
         except ValueError as exc:
-            raise PageError(f"{self.endpoint} offset {offset}: body is not JSON") from exc
-        if not isinstance(records, list):
-            raise PageError(f"{self.endpoint} offset {offset}: body is not a JSON array")
-        return records
+            raise PageError(f"{self.endpoint} offset {offset}: body is not a JSON array") from exc
 
     def read(self, partition: _Stride):
         fetch = _resolve(self.fetcher_spec)
@@ -108,7 +121,7 @@ class RestPagesReader(DataSourceReader):
                 return
             at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             for pos, rec in enumerate(records):
-                yield (self.endpoint, offset, pos, json.dumps(rec, ensure_ascii=False), at)
+                yield (self.endpoint, offset, pos, rec, at)
             if self.n > 1:
                 page_no += self.n
             else:
@@ -132,12 +145,12 @@ def register(spark) -> None:
     spark.dataSource.register(RestPagesDataSource)
 
 
-def as_raw_log(pages, start_id: int = 0):
-    """Raw log rows ``id, object_value, update_ts`` from a ``rest_pages`` read.
+def as_raw_log(pages, start_id: int = 0, *more: str):
+    """Raw log rows ``id, object_value, update_ts`` from a ``rest_pages`` read, with ``more`` of its columns.
 
     A record's place in the sorted collection is its page offset plus its
     position, so ids follow the collection order without a sort or a shuffle.
     """
     return pages.select(
         (F.lit(start_id) + F.col("page_offset") + F.col("position") + 1).cast("long").alias("id"),
-        "object_value", F.col("fetched_at").alias("update_ts"))
+        "object_value", F.col("fetched_at").alias("update_ts"), *more)

@@ -3,9 +3,9 @@
 Each commit writes every changed table to a fresh folder, then publishes a new
 numbered manifest that maps every table name to its current folder.  The manifest
 is written under another name and then renamed without overwriting, so a writer that
-dies leaves no half-written version, two writers cannot both publish the same one, and readers always see a set of tables that
-was committed together: both marts or neither, facts together with their
-checkpoint.  A table is never overwritten in place, so a plan may read a table and
+dies leaves no half-written version, two writers cannot both publish the same one, and
+readers always see a set of tables that was committed together: both marts or neither, facts
+together with their checkpoint.  Logs, which only grow, are plain partitioned datasets beside them.  A table is never overwritten in place, so a plan may read a table and
 write its successor in the same job.
 """
 
@@ -105,9 +105,9 @@ class Warehouse:
             return self.spark.read.parquet(f"{self.root}/{entry}")
         return self._read_parts(entry, list(entry["parts"]))
 
-    def read_parts(self, name: str, values: list[str]) -> DataFrame:
+    def read_parts(self, name: str, values: list[str], manifest: dict | None = None) -> DataFrame:
         """Only the named partitions of a partitioned table (pruned in the manifest)."""
-        entry = self.manifest()["tables"][name]
+        entry = (manifest or self.manifest())["tables"][name]
         return self._read_parts(entry, [v for v in values if v in entry["parts"]])
 
     def _read_parts(self, entry: dict, values: list[str]) -> DataFrame:
@@ -131,6 +131,10 @@ class Warehouse:
             out = df if out is None else out.unionByName(df)
         return out
 
+    def written(self, name: str) -> int:
+        """The version that last wrote ``name``; 0 if none did."""
+        return self.manifest().get("written", {}).get(name, 0)
+
     def partitions(self, name: str) -> list[str]:
         entry = self.manifest()["tables"].get(name)
         return [] if entry is None or isinstance(entry, str) else sorted(entry["parts"])
@@ -178,7 +182,8 @@ class Warehouse:
         merged_meta = dict(base["meta"])
         merged_meta.update(meta or {})
         version = latest + 1
-        doc = json.dumps({"version": version, "tables": folders, "meta": merged_meta},
+        written = base.get("written", {}) | {name: version for name in [*tables, *(parts or {})]}
+        doc = json.dumps({"version": version, "tables": folders, "meta": merged_meta, "written": written},
                          sort_keys=True)
         target = self._Path(f"{self.root}/{_MANIFESTS}/{version:012d}.json")
         draft = self._Path(f"{self.root}/{_MANIFESTS}/{uuid.uuid4().hex}.draft")
@@ -201,27 +206,21 @@ class Warehouse:
         except Exception as exc:
             raise CommitConflict(f"{target.getName()} already exists") from exc
 
-    def compact(self, name: str) -> int:
-        """Rewrite every live partition of ``name`` into one new commit folder.
+    # -- logs --------------------------------------------------------------------
+    def append(self, name: str, rows: DataFrame, run: str) -> None:
+        """Add rows to a log: one Parquet dataset with a partition for each run.
 
-        Runs that replace a few partitions each leave many folders behind; reads
-        then list and union one folder per run.  Compaction publishes the same rows
-        from a single folder in one commit (readers see the old or the new layout,
-        never a mix) and returns the new version.
+        A run that is repeated replaces its own rows.  Nothing is added if the job fails.
         """
-        entry = self.manifest()["tables"][name]
-        values = sorted(entry["parts"])
-        if len({f.rpartition("/")[0] for f in entry["parts"].values()}) <= 1:
-            return self.version()
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        with_part = T.StructType(schema.fields + [T.StructField(_PART, T.StringType())])
-        rows = None
-        for folder in sorted({f.rpartition("/")[0] for f in entry["parts"].values()}):
-            live = [v for v in values if entry["parts"][v].rpartition("/")[0] == folder]
-            df = (self.spark.read.schema(with_part).parquet(f"{self.root}/{folder}")
-                  .where(F.col(_PART).isin(live)))
-            rows = df if rows is None else rows.unionByName(df)
-        return self.commit({}, parts={name: PartReplace(rows, F.col(_PART), values)})
+        (rows.withColumn(_PART, F.lit(run)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_PART).parquet(f"{self.root}/{name}"))
+
+    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+        """All rows of a log; none if nothing was added yet."""
+        if not self._fs.exists(self._Path(f"{self.root}/{name}")):
+            return self.spark.createDataFrame([], schema)
+        with_part = T.StructType([*schema.fields, T.StructField(_PART, T.StringType())])
+        return self.spark.read.schema(with_part).parquet(f"{self.root}/{name}").drop(_PART)
 
     def _unescape(self, text: str) -> str:
         jvm = self.spark.sparkContext._jvm

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions import payloads as P
 from ledgerline.plans import loads as L
@@ -25,11 +24,7 @@ from ledgerline.session import scratch_path
 from ledgerline.sources import tables as TB
 from ledgerline.sources.warehouse import PartReplace, Warehouse
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("object_value", T.StringType()),
-    T.StructField("update_ts", T.TimestampNTZType()),
-])
+LOG_SCHEMA = WJ.RAW_SCHEMA
 
 LEDGER_MONTHLY = "dm_courier_ledger"
 LEDGER_LIFETIME = "dm_courier_ledger_lifetime"
@@ -77,9 +72,8 @@ def courier_dimension_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame,
     dim = wh.read(WJ.DIM_COURIERS) if wh.has(WJ.DIM_COURIERS) else L.empty(spark, L.COURIER_DIM_SCHEMA)
     res = L.load_couriers(rows, dim, -1)
     stored = int(wh.meta().get("couriers_checkpoint", -1))
-    # quarantined rows of each micro-batch are appended as their own partition
-    part = PartReplace(res.quarantine, F.lit(f"batch-{batch_id}"), [f"batch-{batch_id}"])
-    wh.commit({WJ.DIM_COURIERS: res.dimension}, parts={WJ.COURIER_QUARANTINE: part},
+    wh.append(WJ.COURIER_QUARANTINE, res.quarantine, f"batch-{batch_id}")
+    wh.commit({WJ.DIM_COURIERS: res.dimension},
               meta={f"stream:{stream}": batch_id,
                     "couriers_checkpoint": max(stored, res.checkpoint)})
 
@@ -174,54 +168,52 @@ def refresh_ledgers(wh: Warehouse, fresh_days: PartReplace, couriers: DataFrame,
     rows are rebuilt from them, and the lifetime rows of a touched courier from
     its month aggregates -- a few rows per courier, never a rescan of its facts.
     ``fresh_days`` is the new content of the fact days that the same commit will store.
+
+    If another job stored facts since the aggregates were written, or there are none yet, both
+    ledgers are built from all facts.
     """
+    if wh.written(WJ.FCT_DELIVERIES) != wh.written(MONTH_TOTALS) or not wh.has(MONTH_TOTALS):
+        others = [d for d in wh.partitions(WJ.FCT_DELIVERIES) if d not in set(fresh_days.touched)]
+        facts = fresh_days.rows.unionByName(wh.read_parts(WJ.FCT_DELIVERIES, others)) if others else fresh_days.rows
+        totals = M.courier_months(facts, with_tier_payouts=True)
+        return {MONTH_TOTALS: totals,
+                LEDGER_MONTHLY: M.monthly_from_months(totals, couriers).select(*M.LEDGER_COLUMNS),
+                LEDGER_LIFETIME: M.lifetime_from_months(totals, couriers)}
     months = _affected_months(changed)
     couriers_hit = months.select("courier_id").distinct()
     # the fact table is stored by day: read only the days of the touched months
     # (the month values are few and read on the driver)
     touched = {r["m"] for r in changed.select(F.date_format("order_ts", "yyyy-MM").alias("m"))
                .distinct().collect()}
-    first = not wh.has(MONTH_TOTALS)  # then every stored fact is aggregated once
     days = [d for d in wh.partitions(WJ.FCT_DELIVERIES)
-            if (first or d[:7] in touched) and d not in set(fresh_days.touched)]
+            if d[:7] in touched and d not in set(fresh_days.touched)]
     month_facts = fresh_days.rows
     if days:
         month_facts = month_facts.unionByName(wh.read_parts(WJ.FCT_DELIVERIES, days))
     keys = list(M.LEDGER_KEYS)
-    totals = M.courier_months(month_facts, with_tier_payouts=True)
-    fresh = totals.join(months, keys, "left_semi")
-    if not first:
-        totals = wh.read(MONTH_TOTALS).join(months, keys, "left_anti").unionByName(fresh)
+    fresh = M.courier_months(month_facts, with_tier_payouts=True).join(months, keys, "left_semi")
+    totals = wh.read(MONTH_TOTALS).join(months, keys, "left_anti").unionByName(fresh)
     part_monthly = M.monthly_from_months(fresh, couriers).select(*M.LEDGER_COLUMNS)
     part_life = M.lifetime_from_months(totals.join(couriers_hit, "courier_id", "left_semi"),
                                        couriers)
     out = {MONTH_TOTALS: totals}
     for name, part, drop in ((LEDGER_MONTHLY, part_monthly, months),
                              (LEDGER_LIFETIME, part_life, couriers_hit)):
-        if wh.has(name):
-            old = wh.read(name)
-            on = keys if name == LEDGER_MONTHLY else ["courier_id"]
-            out[name] = old.join(drop, on, "left_anti").unionByName(part)
-        else:
-            out[name] = part
+        on = keys if name == LEDGER_MONTHLY else ["courier_id"]
+        out[name] = wh.read(name).join(drop, on, "left_anti").unionByName(part)
     return out
 
 
 def warehouse_batch(spark: SparkSession, wh: Warehouse, rows: DataFrame, batch_id: int,
                     root: str, with_ledgers: bool = True) -> None:
     """Apply one micro-batch of both raw logs: land, load couriers, then deliveries."""
-    if not _done(wh, "land", batch_id):
-        # raw logs are append-only: each micro-batch adds one partition, nothing is rewritten
-        parts = {}
-        for log_name, table in (("courier", WJ.RAW_COURIERS), ("delivery", WJ.RAW_DELIVERIES)):
-            part = rows.where(F.col("log") == F.lit(log_name)).drop("log")
-            parts[table] = PartReplace(part, F.lit(str(batch_id)), [str(batch_id)])
-        wh.commit({}, parts=parts, meta={"stream:land": batch_id})
     if _done(wh, "load", batch_id):
         return
-    loader = WJ.WarehouseLoader(spark, root, warehouse_root=wh.root,
-                                courier_log=wh.read(WJ.RAW_COURIERS),
-                                delivery_log=wh.read(WJ.RAW_DELIVERIES))
+    logs = []
+    for log_name, table in (("courier", WJ.RAW_COURIERS), ("delivery", WJ.RAW_DELIVERIES)):
+        wh.append(table, rows.where(F.col("log") == F.lit(log_name)).drop("log"), f"batch-{batch_id}")
+        logs.append(wh.read_log(table, LOG_SCHEMA))
+    loader = WJ.WarehouseLoader(spark, root, warehouse_root=wh.root, courier_log=logs[0], delivery_log=logs[1])
     loader.run_couriers()
 
     def ledgers(res: L.DeliveryLoad, old_facts: DataFrame, days: PartReplace):
@@ -261,8 +253,8 @@ def run_warehouse(spark: SparkSession, root: str, warehouse_root: str,
 
 def streaming_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Courier dimension and delivery facts kept current from both raw streams."""
-    wh = run_warehouse(spark, root, scratch_path(spark, "warehouse"))
-    return wh.read(WJ.FCT_DELIVERIES)
+    wh = run_warehouse(spark, root, scratch_path(spark, "warehouse"), with_ledgers=False)
+    return wh.read(WJ.FCT_DELIVERIES).select(*L.FACT_SCHEMA.fieldNames())
 
 
 def streaming_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:

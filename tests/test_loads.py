@@ -144,15 +144,37 @@ def test_checkpoint_upsert_keeps_other_settings(spark):
     assert C.read_checkpoint(C.store_checkpoints(spark, settings, {}), "deliveries_raw_to_dds") == -1
 
 
-def test_compaction_keeps_rows_in_one_folder(spark):
-    from ledgerline.sources.warehouse import PartReplace, Warehouse
-    wh = Warehouse(spark, scratch_path(spark, "wh-compact"))
-    for i, m in enumerate(["a", "b", "c", "b"]):
-        rows = spark.createDataFrame([(i, m)], "id bigint, m string")
-        wh.commit({}, parts={"t": PartReplace(rows, F.col("m"), [m])})
-    before = sorted(tuple(r) for r in wh.read("t").collect())
-    wh.compact("t")
-    folders = {f.rpartition("/")[0] for f in wh.manifest()["tables"]["t"]["parts"].values()}
-    assert len(folders) == 1
-    assert sorted(tuple(r) for r in wh.read("t").collect()) == before == [(0, "a"), (2, "c"), (3, "b")]
-    assert wh.read("t").columns == ["id", "m"]
+def test_a_log_keeps_every_run_once(spark):
+    from ledgerline.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch_path(spark, "wh-log"))
+    schema = spark.range(1).schema
+    assert wh.read_log("log", schema).count() == 0
+    for run, n in (("a", 2), ("b", 3), ("b", 3)):
+        wh.append("log", spark.range(n), run)
+    assert sorted(r["id"] for r in wh.read_log("log", schema).collect()) == [0, 0, 1, 1, 2]
+
+
+def test_reading_again_never_makes_a_fact_older(spark):
+    """A made-up order whose correction moved it out of the days that are read again."""
+    root = scratch_path(spark, "look-back")
+    as_of = dt.datetime(2026, 7, 1)
+    clog = log_df(spark, [(1, courier_json("c1", "A"), dt.datetime(2026, 6, 1))])
+    dlog = log_df(spark, [(1, delivery_json("d1", "c1", "100", order_ts="2026-06-28 10:00:00"), dt.datetime(2026, 6, 28)),
+                          (2, delivery_json("d1", "c1", "999", order_ts="2026-06-01 10:00:00"), dt.datetime(2026, 6, 29))])
+    settings = spark.createDataFrame([(1, "couriers_raw_to_dds", '{"last_loaded_id": -1}')],
+                                     "id long, workflow_key string, workflow_settings string")
+    for name, table in ((TB.COURIER_LOG, clog), (TB.DELIVERY_LOG, dlog), (TB.WORKFLOW_SETTINGS, settings)):
+        table.write.parquet(TB.table_path(root, name))
+    stored = []
+    loader = WJ.WarehouseLoader
+    class Watched(loader):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            stored.append(self)
+    WJ.WarehouseLoader = Watched
+    try:
+        rows = WJ.lookback_reingest(spark, root, as_of).collect()
+    finally:
+        WJ.WarehouseLoader = loader
+    assert [(r["delivery_id"], r["source_id"], int(r["sum"])) for r in rows] == [("d1", 1, 100)]
+    assert [int(r["sum"]) for r in stored[0].facts().collect()] == [999]

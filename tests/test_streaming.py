@@ -39,7 +39,7 @@ def test_stream_with_restarts_equals_batch_load(spark, small_root):
 
     run()
     wh = run()  # a restart finds nothing new and changes nothing
-    streamed = {r["delivery_id"]: r for r in wh.read(WJ.FCT_DELIVERIES).collect()}
+    streamed = {r["delivery_id"]: r for r in wh.read(WJ.FCT_DELIVERIES).drop(L.VERSION).collect()}
     batch = {r["delivery_id"]: r for r in L.delivery_facts(spark, small_root).collect()}
     assert set(streamed) == set(batch)
     for k, r in batch.items():
@@ -77,22 +77,25 @@ def test_stream_lifetime_ledger_equals_batch(spark, small_root):
     assert got == expect
 
 
-@pytest.mark.parametrize("stopped_at", [2, 3])
+@pytest.mark.parametrize("stopped_at", [2, 4, 6])
 def test_stream_stopped_within_a_trigger_loses_nothing(spark, small_root, monkeypatch, stopped_at):
     root = scratch_path(spark, "stream-stop")
     rows = None
     for name, log in (("courier", TB.COURIER_LOG), ("delivery", TB.DELIVERY_LOG)):
         part = TB.read_table(spark, small_root, log).withColumn("log", F.lit(name))
         rows = part if rows is None else rows.unionByName(part)
-    commit, calls = Warehouse.commit, []
-
-    def stop_once(self, *args, **kwargs):
-        calls.append(1)
-        if len(calls) == stopped_at:
-            raise RuntimeError("stopped")
-        return commit(self, *args, **kwargs)
-
-    monkeypatch.setattr(Warehouse, "commit", stop_once)
+    calls = []
+
+    def stop_once(write):
+        def run(*args, **kwargs):
+            calls.append(1)
+            if len(calls) == stopped_at:
+                raise RuntimeError("stopped")
+            return write(*args, **kwargs)
+        return run
+
+    for name in ("append", "commit"):
+        monkeypatch.setattr(Warehouse, name, stop_once(getattr(Warehouse, name)))
     wh = Warehouse(spark, root)
     with pytest.raises(RuntimeError, match="stopped"):
         SR.warehouse_batch(spark, wh, rows, 0, small_root)
@@ -117,3 +120,28 @@ def test_a_dead_writer_does_not_block_the_warehouse(spark):
     wh._fs.create(wh._Path(f"{root}/_manifests/{2:012d}.json"), False).close()
     wh.commit({"t": spark.range(3)})
     assert wh.read("t").count() == 3
+
+
+def test_a_stream_on_a_loaded_warehouse_gives_full_ledgers(spark, small_root):
+    """Facts that batch jobs stored, before or between triggers, reach both ledgers."""
+    logs = [TB.read_table(spark, small_root, t) for t in (TB.COURIER_LOG, TB.DELIVERY_LOG)]
+    top = logs[1].agg(F.max("id")).first()[0]
+    wh = Warehouse(spark, scratch_path(spark, "stream-loaded"))
+
+    def load(share):
+        loader = WJ.WarehouseLoader(spark, small_root, wh.root, *logs[:1], logs[1].where(F.col("id") <= top * share))
+        loader.run_couriers()
+        loader.run_deliveries()
+
+    def trigger(batch, low, high):
+        rows = logs[1].where(F.col("id").between(int(top * low) + 1, int(top * high))).withColumn("log", F.lit("delivery"))
+        SR.warehouse_batch(spark, wh, rows, batch, small_root)
+
+    load(0.3)
+    trigger(0, 0.3, 0.5)
+    load(0.8)
+    trigger(1, 0.8, 1)
+    for name, expect in ((SR.LEDGER_MONTHLY, LJ.monthly_ledger), (SR.LEDGER_LIFETIME, LJ.lifetime_ledger)):
+        ledger = wh.read(name)
+        assert {tuple(r) for r in ledger.collect()} == {
+            tuple(r) for r in expect(spark, small_root).select(*ledger.columns).collect()}
