@@ -15,3 +15,13 @@ def fetch(url, params, headers):
     off, lim = int(params["offset"]), int(params["limit"])
     recs = [{"_id": "id%04d" % i, "name": "Имя %d" % i} for i in range(off, min(n, off + lim))]
     return 200, json.dumps(recs, ensure_ascii=False)
+
+
+def recent(url, params, headers):
+    """Made-up deliveries; the second page fails as the header ``mode`` says."""
+    bad = {"status": (500, "[]"), "object": (200, "{}"), "text": (200, "busy")}
+    if params["offset"] == 50 and headers["mode"] in bad:
+        return bad[headers["mode"]]
+    records = ['{"delivery_id": "d%03d", "from": "%s", "sum": 12345678901234567.10}' % (i, params["from"])
+               for i in range(params["offset"], min(120, params["offset"] + params["limit"]))]
+    return 200, "[" + ",".join(records) + "]"
