@@ -212,15 +212,32 @@ class Warehouse:
 
         A run that is repeated replaces its own rows.  Nothing is added if the job fails.
         """
+        self._write_log(rows, run, self._log_folder(name))
+
+    def _log_folder(self, name: str) -> str:
+        return f"{self.root}/{self.meta().get(f'log:{name}', name)}"
+
+    def _write_log(self, rows: DataFrame, run: str, folder: str) -> None:
         (rows.withColumn(_PART, F.lit(run)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(_PART).parquet(f"{self.root}/{name}"))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_PART).parquet(folder))
+
+    def replace_logs(self, logs: dict[str, DataFrame]) -> int:
+        """Replace the rows of several logs, all at once; rows appended meanwhile are not kept.
+
+        The new rows are written beside the old ones first, so a stop midway leaves every log as it was.
+        """
+        folders = {f"log:{name}": f"{name}-{uuid.uuid4().hex}" for name in logs}
+        for name, rows in logs.items():
+            self._write_log(rows, "rewritten", f"{self.root}/{folders[f'log:{name}']}")
+        return self.commit({}, meta=folders)
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows of a log; none if nothing was added yet."""
-        if not self._fs.exists(self._Path(f"{self.root}/{name}")):
+        folder = self._log_folder(name)
+        if not self._fs.exists(self._Path(folder)):
             return self.spark.createDataFrame([], schema)
         with_part = T.StructType([*schema.fields, T.StructField(_PART, T.StringType())])
-        return self.spark.read.schema(with_part).parquet(f"{self.root}/{name}").drop(_PART)
+        return self.spark.read.schema(with_part).parquet(folder).drop(_PART)
 
     def _unescape(self, text: str) -> str:
         jvm = self.spark.sparkContext._jvm
