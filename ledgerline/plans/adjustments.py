@@ -63,10 +63,15 @@ def payout_adjustments(versions: DataFrame, couriers: DataFrame) -> DataFrame:
             .where("adjustment != 0"))
 
 
-def courier_payout_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    """Payouts changed by deliveries that landed or were corrected after their month."""
-    couriers = L.courier_dimension(spark, root)
+def accepted_versions(spark: SparkSession, root: str, couriers: DataFrame) -> DataFrame:
+    """Every version of a delivery that the fact load accepts, with its log id and landing time."""
     start = C.read_checkpoint(TB.read_table(spark, root, TB.WORKFLOW_SETTINGS), C.DELIVERIES_WORKFLOW)
     log = TB.read_log(spark, root, TB.DELIVERY_LOG).where(F.col("id") > F.lit(start))
     blocker = gate.find_blocker(P.readable_courier_keys(log).where("readable"), couriers, "courier_id")
-    return payout_adjustments(P.parse_deliveries(gate.before(log, blocker)).where("valid"), couriers)
+    return P.parse_deliveries(gate.before(log, blocker)).where("valid")
+
+
+def courier_payout_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Payouts changed by deliveries that landed or were corrected after their month."""
+    couriers = L.courier_dimension(spark, root)
+    return payout_adjustments(accepted_versions(spark, root, couriers), couriers)

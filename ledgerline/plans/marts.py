@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -84,12 +84,23 @@ def ledger_monthly(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     return monthly_from_months(courier_months(facts, with_tier_payouts=True), couriers)
 
 
-def monthly_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Monthly ledger rows from courier-month aggregates (with tier payouts)."""
+def tier_payout() -> Column:
+    """The payout of a courier-month aggregate under the tier that its mean rating gives."""
     idx = PO.tier_index(F.col("rate_sum"), F.col("n"))
     order_sum = F.lit(None).cast(PAYOUT)
     for i in range(len(PO.TIERS)):
         order_sum = F.when(idx == i, F.col(f"pay{i}").cast(PAYOUT)).otherwise(order_sum)
+    return order_sum
+
+
+def reward(order_sum: Column, tips: Column) -> Column:
+    """What a courier gets for a month: the payout and the tips less their commission."""
+    return PO.money(order_sum + tips * PO.lit_dec(PO.TIP_PAYOUT))
+
+
+def monthly_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Monthly ledger rows from courier-month aggregates (with tier payouts)."""
+    order_sum = tier_payout()
     out = m.select(
         "courier_id", "settlement_year", "settlement_month",
         F.col("n").cast("int").alias("orders_count"),
@@ -98,7 +109,7 @@ def monthly_from_months(m: DataFrame, couriers: DataFrame) -> DataFrame:
         PO.money(F.col("total") * PO.lit_dec(PO.PROCESSING_FEE)).alias("order_processing_fee"),
         PO.money(order_sum).alias("courier_order_sum"),
         PO.money(F.col("tips")).alias("courier_tips_sum"),
-        PO.money(order_sum + F.col("tips") * PO.lit_dec(PO.TIP_PAYOUT)).alias("courier_reward_sum"),
+        reward(order_sum, F.col("tips")).alias("courier_reward_sum"),
         F.col("rate_sum"), F.col("n"),
     )
     return _with_names(out, couriers).select(*LEDGER_COLUMNS, "rate_sum", "n")

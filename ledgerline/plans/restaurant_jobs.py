@@ -202,6 +202,20 @@ def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("bonus_payment").cast("decimal(29,5)").alias("bonus_paid")))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of products in one closed order: how often, and how much more often than by chance."""
+    closed = TB.read_table(spark, root, TB.ORDER_HEADS).where("order_status = 'CLOSED'").select(F.col("id").alias("order_id"))
+    baskets = TB.read_table(spark, root, TB.ORDER_LINES).join(closed, "order_id").select("order_id", "product_id").distinct()
+    orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    a, b = (baskets.select("order_id", F.col("product_id").alias(p)) for p in ("product_a", "product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_together") * F.lit(float(orders)) / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 AS_OF_INSTANT = _dt.datetime(2025, 9, 1, 0, 0, 0)
 
 
@@ -319,6 +333,18 @@ WHERE o.order_status = 'CLOSED'
 GROUP BY ALL
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT l.order_id, l.product_id FROM order_lines l JOIN order_heads o ON o.id = l.order_id
+                 WHERE o.order_status = 'CLOSED'),
+counts AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(ca.orders) AS orders_a, any_value(cb.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(ca.orders) * any_value(cb.orders)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts ca ON ca.product_id = a.product_id JOIN counts cb ON cb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
 RESTAURANT_AS_OF_SQL = """
 SELECT id AS restaurant_id, restaurant_id AS restaurant_key, restaurant_name
 FROM restaurant_versions

@@ -178,3 +178,18 @@ def test_reading_again_never_makes_a_fact_older(spark):
         WJ.WarehouseLoader = loader
     assert [(r["delivery_id"], r["source_id"], int(r["sum"])) for r in rows] == [("d1", 1, 100)]
     assert [int(r["sum"]) for r in stored[0].facts().collect()] == [999]
+
+
+def test_lookup_finds_stored_couriers_only(spark, small_root):
+    dim = {r["courier_id"]: r["courier_name"] for r in L.courier_dimension(spark, small_root).collect()}
+    first, last = dt.date(2025, 3, 1), dt.date(2025, 6, 30)
+    named = set()
+    for _, text, landed in TB.read_table(spark, small_root, TB.DELIVERY_LOG).collect():
+        key = brute.parse_delivery(text)[1]["courier_id"]
+        if first <= landed.date() <= last and key is not None:
+            named.add(key)
+    got = {tuple(r) for r in WJ.courier_lookup(spark, small_root, first, last).collect()}
+    assert got == {(k, k in dim, dim.get(k)) for k in named}
+    keys = spark.createDataFrame([("none such",), (next(iter(dim)),)], "courier_id string")
+    assert {(r["found"], r["courier_name"]) for r in WJ.lookup_couriers(keys, L.courier_dimension(spark, small_root)).collect()} == {
+        (False, None), (True, dim[next(iter(dim))])}

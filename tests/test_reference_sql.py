@@ -7,6 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from ledgerline.plans import fetch_gaps as FG
 from ledgerline.plans import restaurant_jobs as RJ
 from ledgerline.plans import warehouse_jobs as WJ
 
@@ -19,6 +20,8 @@ CASES = [
     (RJ.orders_without_lines, RJ.ORDERS_WITHOUT_LINES_SQL),
     (RJ.duplicate_order_lines, RJ.DUPLICATE_ORDER_LINES_SQL),
     (RJ.product_monthly_revenue, RJ.PRODUCT_MONTHLY_REVENUE_SQL),
+    (RJ.products_bought_together, RJ.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (FG.delivery_fetch_gaps, FG.DELIVERY_FETCH_GAPS_SQL),
     (RJ.restaurant_as_of, RJ.RESTAURANT_AS_OF_SQL),
     (RJ.order_version_check, RJ.ORDER_VERSION_CHECK_SQL),
     (WJ.resume_from_checkpoint, WJ.RESUME_FROM_CHECKPOINT_SQL),
