@@ -10,7 +10,7 @@ gives its components by inverse iteration, in whole numbers of many digits.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb, isqrt
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
