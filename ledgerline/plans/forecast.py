@@ -1,8 +1,8 @@
 """How many deliveries to expect in each hour of the coming week.
 
-Orders follow the hours of the week, so an hour's forecast is its mean over the last weeks.
-Few weeks follow a trend, many smooth out chance.  The number of weeks is the one that would have
-forecast the past best.
+Orders follow the hours of the week, so an hour's forecast is its median over the last weeks, which
+a single burst of orders does not move.  Few weeks follow a trend, many smooth out chance.  The
+number of weeks is the one that would have forecast the past best.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerline.plans import loads as L
 
 WEEK_HOURS = 168
 START = _dt.datetime(2026, 6, 1)
-# The numbers of past weeks that a mean may cover, and the weeks of history that are looked at.
+# The numbers of past weeks that a median may cover, and the weeks of history that are looked at.
 SPANS = [1, 2, 3, 4, 6, 8, 13, 26, 52]
 HISTORY_WEEKS = 104
 
@@ -43,12 +43,12 @@ def demand_forecast(facts: DataFrame, start: _dt.datetime = START) -> DataFrame:
     grid = (spark.range(WEEK_HOURS).select(F.col("id").alias("slot"), F.explode(F.sequence(F.lit(first), F.lit(0))).alias("week"))
             .join(counts, ["week", "slot"], "left").select("week", "slot", F.coalesce("n", F.lit(0)).alias("n")))
     weeks = Window.partitionBy("slot").orderBy("week")
-    means = grid.select("*", *[F.avg("n").over(weeks.rowsBetween(-k, -1)).alias(f"mean{k}") for k in SPANS]).persist()
-    errors = means.where("week < 0").agg(*[F.sum((F.col(f"mean{k}") - F.col("n")) ** 2).alias(str(k)) for k in SPANS]).first()
-    best = min(SPANS, key=lambda k: errors[str(k)] or 0)
-    return means.where("week = 0").select(
+    usual = grid.select("*", *[F.percentile("n", 0.5).over(weeks.rowsBetween(-k, -1)).alias(f"usual{k}") for k in SPANS]).persist()
+    errors = usual.where("week < 0").agg(*[F.sum(F.abs(F.col(f"usual{k}") - F.col("n"))).alias(str(k)) for k in SPANS]).first()
+    best = min(reversed(SPANS), key=lambda k: errors[str(k)] or 0)
+    return usual.where("week = 0").select(
         (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("slot").cast("int"))).alias("hour_start"),
-        F.coalesce(F.col(f"mean{best}"), F.lit(0.0)).alias("forecast"), F.col("n").alias("actual"))
+        F.coalesce(F.col(f"usual{best}"), F.lit(0.0)).alias("forecast"), F.col("n").alias("actual"))
 
 
 def delivery_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

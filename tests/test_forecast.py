@@ -22,12 +22,17 @@ def _forecast(spark, hours):
 def test_steady_hours_are_averaged_and_a_new_level_is_followed(spark):
     steady = [-168 * w + 5 for w in range(1, 13) for _ in range(4 + (-1) ** w)]
     forecast, actual = _forecast(spark, steady + [5, 5, 200])
-    assert abs(forecast[5] - 4) < 0.5 and sum(forecast) == forecast[5]
+    assert 3 <= forecast[5] <= 5 and sum(forecast) == forecast[5]
     assert actual[5] == 2 and sum(actual) == 2
     growing = [-168 * w + 7 for w in range(1, 13) for _ in range(3 * (13 - w))]
     assert _forecast(spark, growing)[0][7] == 36
 
 
+def test_a_burst_does_not_last(spark):
+    steady = [-168 * w + 9 for w in range(1, 13) for _ in range(4)]
+    assert _forecast(spark, steady + [9 - 168] * 300)[0][9] == 4
+
+
 def test_later_orders_do_not_change_the_forecast(spark):
     past = [-1, -1, -168, -169, -400]
     assert _forecast(spark, past)[0] == _forecast(spark, past + [0, 0, 3, 167, 168])[0]
