@@ -2,13 +2,15 @@
 
 Each distinct vector starts with neighbours from random-hyperplane buckets; rounds of
 neighbours-of-neighbours joins improve the lists.  Edges at the threshold link vectors.
-A list is short, so a vector with many links may miss some.  Such vectors are searched
-again for neighbours outside their component until no components join; then every link
-within a component is counted.
+A list is short, so a vector with many links may miss some.  Such saturated lists are enlarged
+with neighbours from outside the vector's component until no components join; then every link
+within a component is counted, and an audit against brute force tells how many were found.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +27,15 @@ from ledgerline.sources.tables import read_table
 THRESHOLD = 0.98
 NEIGHBOURS = 8
 ROUNDS = 2
-TABLES = 12
+# Tables of random buckets: as many as lose at most this share of the pairs at the threshold.
+TABLES, LOST = 12, 0.005
 # Vectors that a bucket holds on average, and that one block comparison holds at most.
 BUCKET, TILE = 16, 1024
 MAX_BITS = 30
-# Vectors whose links are also counted by brute force, and the share that must be found.
-AUDIT, RECALL, TRIES = 200, 0.95, 3
+# Angular steps, for one reach of a link, by which a large component is divided.
+STEPS = 8
+# An audit draws vectors until so many have links, in these draws at most; the share that must be found.
+AUDIT, DRAWS, RECALL, TRIES = 200, (500, 2000, 8000), 0.98, 3
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -100,14 +105,27 @@ def _grouped(rows: DataFrame, key: list[str], neighbours: int) -> DataFrame:
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(_nearest_in_groups(key, neighbours), EDGES)
 
 
-def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
+def bucket_bits(vectors: float) -> int:
+    """Hyperplanes that split so many vectors into buckets of ``BUCKET``."""
+    return min(MAX_BITS, max(0, math.ceil(math.log2(max(vectors, 1) / BUCKET))))
+
+
+def tables_needed(bits: int, threshold: float) -> int:
+    """Tables in which all but ``LOST`` of the pairs at the threshold share a bucket at least once."""
+    together = (1 - math.acos(threshold) / math.pi) ** bits
+    return max(TABLES, math.ceil(math.log(LOST) / math.log1p(-together)) if together < 1 else 0)
+
+
+def first_neighbours(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
     """Edges between vectors of one label on the same side of random hyperplanes.
 
-    The number of planes grows with the label's vectors, so buckets stay small; a bucket
-    of near copies is split at random, and later rounds join its parts.
+    The number of planes grows with the label's vectors, so buckets stay small, and the number of
+    tables with the planes, so pairs are not lost.  A bucket of near copies is split at random, and
+    later rounds join its parts.
     """
     sizes = nodes.groupBy("label").count()
     bits = F.greatest(F.lit(0), F.least(F.lit(MAX_BITS), F.ceil(F.log2(F.col("count") / BUCKET)))).cast("int")
+    tables = tables_needed(bucket_bits(sizes.agg(F.max("count")).first()[0] or 0), threshold)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -116,8 +134,8 @@ def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
             for unit in batch.column("unit").to_pylist():
                 x = np.frombuffer(unit, float)
                 if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng((seed, len(x))).normal(size=(TABLES * MAX_BITS, len(x)))
-                side = (planes[len(x)] @ x > 0).reshape(TABLES, MAX_BITS)
+                    planes[len(x)] = np.random.default_rng((seed, len(x))).normal(size=(tables * MAX_BITS, len(x)))
+                side = (planes[len(x)] @ x > 0).reshape(tables, MAX_BITS)
                 codes.append((side @ (1 << np.arange(MAX_BITS)) | len(x) << 32).tolist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
@@ -151,9 +169,10 @@ def descend(graph: DataFrame, nodes: DataFrame, known: DataFrame | None = None)
     return best(graph.union(found))
 
 
-def search(nodes: DataFrame, seed: int, graph: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+def search(nodes: DataFrame, threshold: float, seed: int, graph: DataFrame | None = None,
+           known: DataFrame | None = None) -> DataFrame:
     """The nearest neighbours of each of ``nodes`` outside its ``component``; improves ``graph`` if given."""
-    start = first_neighbours(nodes, seed)
+    start = first_neighbours(nodes, threshold, seed)
     graph = best(graph.union(start) if graph else start).checkpoint()
     for _ in range(ROUNDS):
         graph = descend(graph, nodes, known).checkpoint()
@@ -165,9 +184,10 @@ def join_components(graph: DataFrame, nodes: DataFrame, links: DataFrame, thresh
 
     A link is left out of the lists only where both vectors have ``NEIGHBOURS // 2`` nearer
     ones, which link too.  So only vectors with that many links can have one to another
-    component that no list holds.
+    component that no list holds.  Their lists get ``NEIGHBOURS`` more places, for vectors of other
+    components: those of their own are all compared later.
     """
-    found = links
+    lists, found = graph, links
     while True:
         components = connected_components(links, "src", "dst").checkpoint()
         crowded = found.groupBy("src").count().where(F.col("count") >= NEIGHBOURS // 2)
@@ -176,24 +196,77 @@ def join_components(graph: DataFrame, nodes: DataFrame, links: DataFrame, thresh
         if again.groupBy("label").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").isEmpty():
             return links, components
         seed += TRIES
-        found = search(again, seed, known=graph).where(F.col("sim") >= threshold)
+        more = search(again, threshold, seed, known=lists)
+        lists, found = lists.union(more), more.where(F.col("sim") >= threshold)
         if found.isEmpty():
             return links, components
         links = links.union(found)
 
 
+def _with_angles(members: DataFrame) -> DataFrame:
+    """``members`` with each vector's ``angle`` to the middle of its component.
+
+    Any direction would do as the middle, so it is the mean of a few members.
+    """
+    few = Window.partitionBy("component").orderBy(F.xxhash64("id"), "id")
+    middles = (members.select("component", "id", "unit").withColumn("place", F.row_number().over(few)).where("place <= 64")
+               .groupBy("component").agg(F.collect_list("unit").alias("some")))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            angles, means = [], {}
+            for component, unit, some in zip(batch.column("component").to_pylist(), batch.column("unit").to_pylist(), batch.column("some")):
+                if component not in means:
+                    mean = np.mean([np.frombuffer(u, float) for u in some.as_py()], axis=0)
+                    means[component] = mean / max(np.linalg.norm(mean), 1e-300)
+                angles.append(math.acos(max(-1.0, min(1.0, float(means[component] @ np.frombuffer(unit, float))))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(angles, pa.float64())],
+                                             ["component", "id", "n", "unit", "angle"])
+
+    return members.select("component", "id", "n", "unit").join(middles, "component").mapInArrow(
+        measure, "component long, id long, n long, unit binary, angle double")
+
+
+def _divide(large: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links of large components that angles settle, and the rows whose links must be compared.
+
+    Vectors are divided into rings by their angle to the component's middle.  Two rings whose
+    angles differ by more than a link's reach hold no link; if their sum is within reach, all pairs link.
+    """
+    reach, margin = math.acos(threshold), 1e-6
+    ringed = _with_angles(large).withColumn("ring", F.floor(F.col("angle") * (STEPS / max(reach, margin)))).checkpoint()
+    rings = ringed.groupBy("component", "ring").agg(
+        F.min("angle").alias("low"), F.max("angle").alias("high"), F.sum("n").alias("total"), F.ceil(F.count("*") / TILE).alias("tiles"))
+    pairs = (rings.alias("a").join(rings.alias("b"), "component")
+             .where(F.greatest(F.col("a.low") - F.col("b.high"), F.col("b.low") - F.col("a.high")) <= reach + margin)
+             .select("component", F.col("a.ring").alias("ring"), F.col("a.tiles").alias("tiles"), F.col("b.ring").alias("ring2"),
+                     F.col("b.tiles").alias("tiles2"), F.col("b.total").alias("total"),
+                     (F.col("a.high") + F.col("b.high") <= reach - margin).alias("all")))
+    settled = pairs.where("all").groupBy("component", "ring").agg(
+        F.sum("total").alias("total"), F.max(F.col("ring") == F.col("ring2")).alias("itself"))
+    links = ringed.join(settled, ["component", "ring"]).select(
+        "id", (F.col("total") - F.when(F.col("itself"), F.col("n")).otherwise(0)).alias("links"))
+    tile = F.shiftleft(F.col("ring"), 32) + F.pmod(F.xxhash64("id"), F.col("tiles"))
+    rows = (ringed.join(pairs.where("not all"), ["component", "ring"])
+            .select("component", tile.alias("own"), "id", "n", "unit", "ring2", F.explode(F.sequence(F.lit(0), F.col("tiles2") - 1)).alias("part"))
+            .select("component", "own", (F.shiftleft(F.col("ring2"), 32) + F.col("part")).alias("other"), "id", "n", "unit"))
+    return links, rows
+
+
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
     """``id, links``: for ``component, id, n, unit``, other vectors of the component in reach.
 
     A large component is compared tile against tile, each pair of tiles in a group of its
-    own; only counts leave a group.
+    own, where angles do not settle the matter; only counts leave a group.
     """
-    tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    rows = (members.join(tiles, "component")
-            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .select("component", F.least("own", "other").alias("t1"), F.greatest("own", "other").alias("t2"),
-                    "own", "id", "n", "unit"))
+    sizes = members.groupBy("component").agg((F.count("*") > TILE).alias("large"))
+    sized = members.join(sizes, "component")
+    rows = sized.where("not large").select("component", F.lit(0).cast("long").alias("own"), F.lit(0).cast("long").alias("other"), "id", "n", "unit")
+    settled = None
+    if not sizes.where("large").isEmpty():
+        settled, compared = _divide(sized.where("large"), threshold)
+        rows = rows.union(compared)
+    rows = rows.select("component", F.least("own", "other").alias("t1"), F.greatest("own", "other").alias("t2"), "own", "id", "n", "unit")
     key = ["component", "t1", "t2"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,32 +283,52 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
                 links[s:e] = near @ n[s:e]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["id", "links"])
 
-    return (rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(count, "id long, links long")
-            .groupBy("id").agg(F.sum("links").alias("links")))
+    counted = rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(count, "id long, links long")
+    return (counted.union(settled) if settled else counted).groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def recall(nodes: DataFrame, links: DataFrame, threshold: float, queries: int = AUDIT) -> float:
-    """Share of the links of a few vectors, found by brute force, that ``links`` has too."""
-    chosen = nodes.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "label", "unit").toPandas()
-    if not len(chosen):
-        return 1.0
-    units = [np.frombuffer(u, float) for u in chosen["unit"]]
-    labels, own = chosen["label"].to_numpy(), chosen["id"].to_numpy()
+def true_links(nodes: DataFrame, asked: DataFrame, threshold: float) -> DataFrame:
+    """``id, every``: links of the few vectors ``asked``, by comparing them with all ``nodes``."""
+    queries = defaultdict(list)
+    for r in asked.select("id", "label", "unit").collect():
+        queries[r["label"], len(r["unit"])].append((r["id"], bytes(r["unit"])))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(own), "i8")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, int] = defaultdict(int)
         for batch in batches:
-            label, ids = np.array(batch.column("label").to_pylist()), batch.column("id").to_numpy()
-            n, x = batch.column("n").to_numpy(), [np.frombuffer(u, float) for u in batch.column("unit").to_pylist()]
-            for i, unit in enumerate(units):
-                at = [j for j in np.flatnonzero((label == labels[i]) & (ids != own[i])) if len(x[j]) == len(unit)]
-                if at:
-                    total[i] += n[at][np.array([x[j] for j in at]) @ unit >= threshold].sum()
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total)], ["id", "links"])
-
-    true = nodes.select("id", "label", "unit", "n").mapInArrow(search, "id long, links long").groupBy("id").agg(F.sum("links").alias("true"))
-    row = true.join(links, "id", "left").agg(F.sum("true"), F.sum(F.coalesce("links", F.lit(0)))).first()
-    return row[1] / row[0] if row[0] else 1.0
+            ids, n, units = batch.column("id").to_numpy(), batch.column("n").to_numpy(), batch.column("unit").to_pylist()
+            places = defaultdict(list)
+            for i, label in enumerate(batch.column("label").to_pylist()):
+                places[label, len(units[i])].append(i)
+            for kind, at in places.items():
+                x = np.array([np.frombuffer(units[i], float) for i in at])
+                for start in range(0, len(queries.get(kind, ())), 256):
+                    own, unit = zip(*queries[kind][start:start + 256])
+                    near = np.array([np.frombuffer(u, float) for u in unit]) @ x.T >= threshold
+                    near &= np.array(own)[:, None] != ids[at]
+                    for i, links in zip(own, (near @ n[at]).tolist()):
+                        total[i] += links
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], ["id", "every"])
+
+    return (nodes.select("id", "label", "unit", "n").mapInArrow(compare, "id long, every long")
+            .groupBy("id").agg(F.sum("every").alias("every")))
+
+
+def recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float | None:
+    """Mean share of a vector's links that ``links`` has too, over vectors drawn at random that have any.
+
+    Each vector counts alike, so large groups do not hide lost pairs.  None if no vector drawn has a link.
+    """
+    n = drawn = 0
+    found = 0.0
+    for size in DRAWS:
+        asked = nodes.orderBy(F.xxhash64("id"), "id").offset(drawn).limit(size)
+        row = (true_links(nodes, asked, threshold).where("every > 0").join(links, "id", "left")
+               .agg(F.count("*"), F.sum(F.coalesce("links", F.lit(0)) / F.col("every"))).first())
+        n, found, drawn = n + row[0], found + (row[1] or 0), drawn + size
+        if n >= AUDIT:
+            break
+    return found / n if n else None
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -257,13 +350,13 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     graph = edges = None
     for attempt in range(TRIES):
-        graph = search(nodes, attempt, graph)
+        graph = search(nodes, threshold, attempt, graph)
         near = graph.where(F.col("sim") >= threshold)
         edges, components = join_components(graph, nodes, edges.union(near) if edges else near, threshold, attempt)
         members = components.join(nodes.drop("component"), components.node == F.col("id")).select("component", "id", "n", "unit")
         links = count_links(members, threshold).checkpoint()
         share = recall(nodes, links, threshold)
-        if share >= RECALL:
+        if share is None or share >= RECALL:
             break
     else:
         raise RuntimeError(f"only {share:.1%} of the audited links were found in {TRIES} searches")

@@ -99,6 +99,35 @@ def test_embedding_groups_join_across_full_neighbour_lists(spark):
     assert {(r["component_id"], r["n_links"]) for r in got} == {(0, 23)}
 
 
+def _pairs_and_groups():
+    """Isolated pairs at cosine 0.98 to 0.99, a tight group, and a loose one in which not all vectors link."""
+    rng = np.random.default_rng(11)
+
+    def around(x, sine):
+        x = x / np.linalg.norm(x, axis=1)[:, None]
+        side = rng.normal(size=x.shape)
+        side -= (side * x).sum(1)[:, None] * x
+        return x * np.sqrt(1 - sine ** 2)[:, None] + side / np.linalg.norm(side, axis=1)[:, None] * sine[:, None]
+
+    one = rng.normal(size=(1500, 32))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    tight, loose = (np.repeat(rng.normal(size=(1, 32)), n, axis=0) for n in (1500, 1300))
+    return np.concatenate([one, around(one, rng.uniform(0.142, 0.198, 1500)),
+                           around(tight, rng.uniform(0, 0.12, 1500)), around(loose, rng.uniform(0, 0.25, 1300))])
+
+
+def test_isolated_pairs_are_found_beside_large_groups(spark, monkeypatch):
+    x = _pairs_and_groups()
+    # As many hyperplanes as for a billion vectors.
+    monkeypatch.setattr(embedding_dedup, "BUCKET", len(x) / 2 ** 26)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = np.array([r["n_links"] for r in embedding_dedup.near_duplicates(df).orderBy("vec_id").collect()])
+    true = (x @ x.T >= 0.98).sum(1) - 1
+    assert (got <= true).all()
+    assert (got[:3000] == true[:3000]).mean() >= 0.98
+    assert (got[3000:] == true[3000:]).mean() >= 0.98
+
+
 def test_embedding_search_fails_if_links_stay_missing(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "recall", lambda *_: 0.5)
     df = spark.createDataFrame([(i, [1.0, i / 100], 0) for i in range(3)], "vec_id long, embedding array<double>, label int")
