@@ -133,3 +133,8 @@ def test_embedding_search_fails_if_links_stay_missing(spark, monkeypatch):
     df = spark.createDataFrame([(i, [1.0, i / 100], 0) for i in range(3)], "vec_id long, embedding array<double>, label int")
     with pytest.raises(RuntimeError, match="50.0%"):
         embedding_dedup.near_duplicates(df)
+
+
+def test_no_embeddings_give_no_rows(spark):
+    df = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert embedding_dedup.near_duplicates(df).count() == 0
