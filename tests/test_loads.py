@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerline.plans import checkpoints as C
 from ledgerline.plans import loads as L
 from ledgerline.plans import warehouse_jobs as WJ
 from ledgerline.session import scratch_path
@@ -193,3 +194,21 @@ def test_lookup_finds_stored_couriers_only(spark, small_root):
     keys = spark.createDataFrame([("none such",), (next(iter(dim)),)], "courier_id string")
     assert {(r["found"], r["courier_name"]) for r in WJ.lookup_couriers(keys, L.courier_dimension(spark, small_root)).collect()} == {
         (False, None), (True, dim[next(iter(dim))])}
+
+
+def test_backfill_runs_do_not_rewrite_stored_facts(spark, tmp_path, monkeypatch):
+    # made-up rows: d0 is corrected in a later run, c9 is unknown, so that rows 8 and 9 wait
+    t = dt.datetime(2025, 1, 1)
+    clog = log_df(spark, [(1, courier_json("c1", "A"), t)])
+    dlog = log_df(spark, [(i, delivery_json(f"d{i % 5}", "c9" if i == 8 else "c1", str(100 + i)), t) for i in range(10)])
+    clog.write.parquet(str(tmp_path / "courier_log.parquet"))
+    dlog.write.parquet(str(tmp_path / "delivery_log.parquet"))
+    spark.createDataFrame([], C.SETTINGS_SCHEMA).write.parquet(str(tmp_path / "workflow_settings.parquet"))
+    upserts, batches = [], []
+    fact_days, load = WJ.WarehouseLoader.fact_days, L.load_deliveries
+    monkeypatch.setattr(WJ.WarehouseLoader, "fact_days", lambda *a: upserts.append(1) or fact_days(*a))
+    monkeypatch.setattr(L, "load_deliveries", lambda *a, **k: batches.append(load(*a, **k)) or batches[-1])
+    rows = {r["delivery_id"]: (r["id"], int(r["sum"])) for r in WJ.incremental_backfill(spark, str(tmp_path), run_rows=3).collect()}
+    assert rows == {"d0": (0, 105), "d1": (1, 106), "d2": (2, 107), "d3": (3, 103), "d4": (4, 104)}
+    assert [(b.start, b.checkpoint) for b in batches] == [(-1, 2), (2, 5), (5, 7), (7, 7)]
+    assert len(upserts) == 1
