@@ -35,6 +35,9 @@ SPLIT = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r
 RUN_OF_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
 LONG_WORD = 300
+# Distinct words whose ids a worker remembers, about 250 bytes each.  Texts in several languages
+# hold more words than fit a small memory, which would then be encoded again and again.
+REMEMBERED_WORDS = 400_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -126,12 +129,12 @@ class WordEncoder:
     ``encode`` takes a text and returns its ids in any form that the caller can
     concatenate.  Texts are cut before each blank, which is always a word boundary
     unless the blank stands within a longer run of white space; such texts are cut
-    by the split pattern.
+    by the split pattern.  ``remembered`` bounds the words kept of either kind.
     """
 
-    def __init__(self, encode):
-        self.words = Memo(encode)
-        self.after_blank = Memo(lambda w: encode(" " + w))
+    def __init__(self, encode, remembered: int = 100_000):
+        self.words = Memo(encode, remembered)
+        self.after_blank = Memo(lambda w: encode(" " + w), remembered)
 
     def __call__(self, text: str) -> list:
         if not text:
@@ -147,8 +150,9 @@ class WordEncoder:
 def _codec(content: bytes) -> tuple[WordEncoder, dict[int, bytes]]:
     """Encoder and decoding table of a rank file; kept while a worker process lives."""
     ranks = ranks_of(content)
-    merged = Memo(lambda word: merge_ranked(word.encode("utf-8"), ranks))
-    encoder = WordEncoder(lambda text: tuple(chain.from_iterable(map(merged.__getitem__, SPLIT.findall(text)))))
+    merged = Memo(lambda word: merge_ranked(word.encode("utf-8"), ranks), REMEMBERED_WORDS)
+    encoder = WordEncoder(lambda text: tuple(chain.from_iterable(map(merged.__getitem__, SPLIT.findall(text)))),
+                          REMEMBERED_WORDS)
     return encoder, {i: piece for piece, i in ranks.items()}
 
 

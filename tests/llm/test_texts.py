@@ -28,6 +28,15 @@ def test_bpe_equals_the_public_library_and_decodes(odd_texts, tokenizers):
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == texts
 
 
+def test_bpe_merges_each_of_many_words_once(monkeypatch):
+    """The words, made up for this test, come twice; each is merged the first time only."""
+    merged = []
+    monkeypatch.setattr(byte_bpe, "merge_ranked", lambda word, ranks: merged.append(word) or (0,))
+    encoder, _ = byte_bpe._codec(b"YQ== 0")
+    text = " ".join("w" + "".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(150_000))
+    assert encoder(text) == encoder(text) and len(merged) == len(set(merged)) == 150_000
+
+
 def test_packing_places_every_token_once_without_padding(odd_texts, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
