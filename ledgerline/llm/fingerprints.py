@@ -19,6 +19,8 @@ from ledgerline.sources.tables import read_table
 SAMPLES = 64
 # Documents that are handled together, in id order.
 BLOCK_DOCS = 1000
+# Neighbouring documents whose texts, two of each, share the samples of their common terms.
+SET_DOCS = 31
 
 
 def _uniform(bits: Column, shift: int, width: int) -> Column:
@@ -44,22 +46,38 @@ def _sample(term: Column, log_weight: Column, k: int) -> Column:
     return F.shiftleft(rank, 32).bitwiseOR(identity)
 
 
-def sample_terms(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``samples`` (array of long) for each row of ``texts``, by its ``text``.
+def shared_terms(texts: DataFrame) -> DataFrame:
+    """``block, set, term, w, holders``: each term of a set once for every count it has there.
 
-    Rows must differ in ``keys``.  If ``texts`` is partitioned by some of the keys,
-    nothing is shuffled.  A text without words has null samples.
+    ``texts`` has ``block, set, no, text``; ``no`` is below 63 and unique in a set.  ``w`` is the count's
+    logarithm, and bit ``no`` of ``holders`` tells whether that text holds the term so often.  If ``texts``
+    is partitioned by block, nothing is shuffled.  A text without words has a null term.
     """
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
-    terms = (texts.select(*keys, F.explode(words).alias("word"))
-             .select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
-             .groupBy(*keys, "term").agg(F.log(F.count("term").cast("double")).alias("w")))
+    return (texts.select("block", "set", "no", F.explode(words).alias("word"))
+            .select("block", "set", "no", F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
+            .groupBy("block", "set", "no", "term").agg(F.count("term").alias("n"))
+            .groupBy("block", "set", "term", "n").agg(F.bit_or(F.expr("shiftleft(1L, no)")).alias("holders"))
+            .select("block", "set", "term", F.log(F.col("n").cast("double")).alias("w"), "holders"))
+
+
+def sample_terms(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """``block, set, no`` and ``samples`` (array of long) for each row of ``texts``, as for ``shared_terms``.
+
+    A candidate is costly, so it is computed once for all texts of a set that hold its term equally
+    often: first the least of each group of terms with the same holders, then the least of each text.
+    A text without words has null samples.
+    """
     # Without a term the count is zero, so weight and samples are null.  A condition around
     # a sample would have Spark compute its shared parts again at each place of use.
-    least = [F.min(_sample(F.col("term"), F.col("w"), k)).alias(f"s{k}") for k in range(samples)]
+    names = [f"s{k}" for k in range(samples)]
+    least = shared_terms(texts).groupBy("block", "set", "holders").agg(
+        *[F.min(_sample(F.col("term"), F.col("w"), k)).alias(s) for k, s in enumerate(names)])
+    held = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda no: F.getbit("holders", no) == 1)
     low = F.lit((1 << 32) - 1)
-    return terms.groupBy(*keys).agg(*least).select(
-        *keys, F.array(*[F.col(f"s{k}").bitwiseAND(low) for k in range(samples)]).alias("samples"))
+    return (least.select("block", "set", F.explode(held).alias("no"), *names)
+            .groupBy("block", "set", "no").agg(*[F.min(s).alias(s) for s in names])
+            .select("block", "set", "no", F.array(*[F.col(s).bitwiseAND(low) for s in names]).alias("samples")))
 
 
 def as_text(samples: Column) -> Column:
@@ -114,29 +132,32 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     characters, in order of ``doc_id``; after the last document comes the first.  Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint`` and the likeness
     of the fingerprint to the edited text's and to the next document's.  A null text
-    counts as empty.  Rows that share an id follow each other in any order, and rows
+    counts as empty.  Rows that share an id follow each other in order of their texts, and rows
     without an id come first.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("block").orderBy("guest", "doc_id")
+    # Places are computed twice, so rows that share an id need an order too.
+    order = Window.partitionBy("block").orderBy("guest", "doc_id", "text")
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half),
                       F.substring(F.coalesce("next", F.lit("")), F.lit(1), half))
     both = F.array(F.struct(F.lit(0).alias("kind"), F.col("text")), F.struct(F.lit(1).alias("kind"), edited.alias("text")))
-    keys = ["block", "place", "guest", "doc_id", "kind", "n_chars", "edited_sha256"]
-    versions = (in_blocks(texts).withColumns({"next": F.lead("text").over(order), "place": F.row_number().over(order)})
-                .select("block", "place", "guest", "doc_id", n.cast("long").alias("n_chars"),
-                        F.sha2(edited, 256).alias("edited_sha256"), F.explode(both).alias("v"))
-                .select(*keys[:4], "v.kind", *keys[5:], "v.text"))
-    follow = Window.partitionBy("block").orderBy("place", "kind")
-    return (sample_terms(versions, keys)
-            .withColumn("edited", F.lead("samples", 1).over(follow)).withColumn("next", F.lead("samples", 2).over(follow))
-            .where("kind = 0 and not guest")
-            .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("samples")).alias("fingerprint"),
-                    as_text(F.col("edited")).alias("edited_fingerprint"),
-                    likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
-                    likeness(F.col("samples"), F.col("next")).alias("near_next")))
+    placed = in_blocks(texts).withColumns({"next": F.lead("text").over(order), "place": F.row_number().over(order)})
+    versions = (placed.select("block", "place", F.explode(both).alias("v"))
+                .select("block", F.floor(F.col("place") / SET_DOCS).alias("set"),
+                        (F.col("place") % SET_DOCS * 2 + F.col("v.kind")).alias("no"), "v.text"))
+    follow = Window.partitionBy("block").orderBy("set", "no")
+    found = (sample_terms(versions)
+             .withColumn("edited", F.lead("samples", 1).over(follow)).withColumn("next", F.lead("samples", 2).over(follow))
+             .where("no % 2 = 0")
+             .select("block", (F.col("set") * SET_DOCS + F.col("no") / 2).cast("int").alias("place"),
+                     as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
+                     likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
+                     likeness(F.col("samples"), F.col("next")).alias("near_next")))
+    return (placed.where("not guest")
+            .select("block", "place", "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"))
+            .join(found, ["block", "place"]).drop("block", "place"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -170,6 +170,14 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert got[20]["fingerprint"] == got[21]["fingerprint"]
 
 
+def test_texts_of_a_set_share_the_terms_that_they_hold_equally_often(spark):
+    """A sample's candidate is computed for each of these rows, so common words cost little."""
+    rows = [(0, 0, 0, "the end"), (0, 0, 1, "The end, the"), (0, 0, 62, "the start"), (0, 1, 0, "the end"), (0, 1, 3, "...")]
+    texts = spark.createDataFrame(rows, "block int, set long, no int, text string")
+    found = collections.Counter((r["set"], r["holders"]) for r in fingerprints.shared_terms(texts).collect())
+    assert found == {(0, 1 | 1 << 62): 1, (0, 2): 1, (0, 3): 1, (0, 1 << 62): 1, (1, 1): 2, (1, 8): 1}
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, repeated_text.remove_repeats, fingerprints.fingerprint_with_edits])
 def test_empty_tables_give_no_rows(odd_texts, operator):
     assert operator(odd_texts.limit(0).withColumn("score", F.lit(1))).count() == 0
