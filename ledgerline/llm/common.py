@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows with whole texts that a Python worker handles at a time.
+SLICE_ROWS = 500
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1`` for a document id; null without an id."""
@@ -95,16 +98,23 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[
         yield pa.Table.from_batches(held)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that few texts are Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def keep_rows(docs: DataFrame, columns: list[str], keep: Callable[[pa.RecordBatch], np.ndarray],
               done: Callable[[], None] = lambda: None) -> DataFrame:
     """The rows of ``docs`` for which ``keep`` is true, with all their columns.
 
-    ``keep`` gets batches of ``columns`` as strings.  Rows pass through as they are, so filtering
+    ``keep`` gets small batches of ``columns`` as strings.  Rows pass through as they are, so filtering
     by a model needs no join.  ``done`` is called at the end of each task.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             row = batch.column(0)
             seen = pa.RecordBatch.from_arrays([row.field(c).cast(pa.string()) for c in columns], columns)
             yield pa.RecordBatch.from_arrays([row.filter(pa.array(keep(seen), pa.bool_()))], ["row"])

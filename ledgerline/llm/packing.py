@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import SPLIT_PATTERN, WordEncoder, ranks_from_json, read_ranks
+from ledgerline.llm.common import SLICE_ROWS
 from ledgerline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -86,17 +87,19 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, sequence_tokens: int =
         next_id = TaskContext.get().partitionId() << 36
         ids, data, held = [], [], 0
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal next_id
             lengths = [len(d) // 4 for d in data]
             rows = assign(lengths, sequence_tokens)
             doc, start, length, sequence, offset = (np.array(c, "i8") for c in zip(*rows))
             size = np.bincount(sequence, length).astype("i8")
-            pieces = pa.array((data[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows), pa.binary())
-            columns = [pa.array(ids, pa.int64()).take(pa.array(doc)), start, length, pieces, np.array(lengths, "i8")[doc],
-                       next_id + sequence, offset, size[sequence]]
+            numbers = [pa.array(c) for c in (start, length, np.array(lengths, "i8")[doc], next_id + sequence, offset, size[sequence])]
+            numbers.insert(0, pa.array(ids, pa.int64()).take(pa.array(doc)))
             next_id += len(size)
-            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
+            for at in range(0, len(rows), SLICE_ROWS):
+                pieces = pa.array((data[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows[at:at + SLICE_ROWS]), pa.binary())
+                columns = [c.slice(at, SLICE_ROWS) for c in numbers]
+                yield pa.RecordBatch.from_arrays([*columns[:3], pieces, *columns[3:]], names)
 
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded_length"]
         for batch in batches:
@@ -105,10 +108,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, sequence_tokens: int =
                 data.append(b"".join(encoder(text.as_py() or "")) + end)
                 held += len(data[-1]) // 4
                 if held >= group_tokens:
-                    yield packed()
+                    yield from packed()
                     ids, data, held = [], [], 0
         if data:
-            yield packed()
+            yield from packed()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PACKED_SCHEMA)
 

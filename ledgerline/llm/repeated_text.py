@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.common import group_starts, whole_groups
+from ledgerline.llm.common import group_starts, in_slices, whole_groups
 from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
@@ -303,26 +303,30 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _cut_repeats(docs: DataFrame) -> DataFrame:
-    """``row, n_bytes, n_removed, n_spans, kept`` (binary) for every row of ``docs``."""
+def _cut_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """``row, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
+
+    ``kept`` is binary, or with ``as_text`` a string without the bytes of parted characters.
+    """
     texts = _numbered(docs)
     spans = (repeated_spans(texts.select(F.col("place").alias("doc_id"), "text")).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text, found in zip(batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode("utf-8")
                 kept, stretches = keep_first(data, [(s["start"], s["stop"]) for s in found.as_py() or ()])
-                rows.append((len(data), len(data) - len(kept), stretches, kept))
-            n, removed, stretches, kept = zip(*rows) if rows else ((),) * 4
+                rows.append((len(data), len(data) - len(kept), stretches, kept.decode("utf-8", "ignore") if as_text else kept))
+            n, removed, stretches, kept = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(stretches, pa.int64()), pa.array(kept, pa.binary())], schema.names)
+                 pa.array(stretches, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())], schema.names)
 
     schema = (T.StructType([T.StructField("row", docs.drop("text").schema)])
-              .add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
+              .add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+              .add("kept", "string" if as_text else "binary"))
     return (texts.join(spans, texts.place == spans.doc_id, "left").select("row", "text", "spans")
             .mapInArrow(cut, schema))
 
@@ -343,15 +347,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Where a cut parts a character, its other bytes go too.  A null text becomes empty.
     """
-    rest = docs.drop("text").schema
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array((k.as_py().decode("utf-8", "ignore") for k in batch.column(1)), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["row", "text"])
-
-    cut = (_cut_repeats(docs).select("row", "kept")
-           .mapInArrow(decode, T.StructType([T.StructField("row", rest)]).add("text", "string")))
+    cut = _cut_repeats(docs, as_text=True).select("row", F.col("kept").alias("text"))
     anew = {"text": F.col("text"), "n_chars": F.length("text")}
     return cut.select(*[anew.get(c, F.col("row")[c]).cast(t).alias(c) for c, t in docs.dtypes])
 

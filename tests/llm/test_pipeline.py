@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm import common, repeated_text
 from ledgerline.session import scratch_path
 
 
@@ -39,3 +41,23 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, docs, labels):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).dtypes == docs.dtypes
     assert corpus_pipeline.run(spark, root).count() == 0
+
+
+def test_filters_handle_few_texts_at_a_time(spark):
+    """A Python worker's memory then depends on the texts, not on how many of them arrive together."""
+    docs = spark.range(0, 3001, 1, 1).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    kept = common.keep_rows(docs, ["text"], lambda batch: np.full(batch.num_rows, batch.num_rows <= 1000))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(3001))
+
+
+def test_cutting_repeats_needs_one_python_worker_a_task(docs):
+    """Workers stay after a task, so two steps in Python one after the other would keep twice as many."""
+    plan = repeated_text.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Join")[0].count("MapInArrow") == 1
+
+
+def test_characters_parted_by_a_cut_go_whole(spark):
+    """The second text, made up for this test, shares all but the last byte of the first one's last character."""
+    shared = "".join(chr(0x4e00 + 37 * i) for i in range(60))
+    docs = spark.createDataFrame([(1, shared + "\u00e9"), (2, shared + "\u00e8")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in repeated_text.without_repeats(docs).collect()} == {1: shared + "\u00e9", 2: ""}
